@@ -57,7 +57,7 @@ def late_fetches(fetches: DataFrame, min_delay_seconds: int = 3600) -> DataFrame
     delay_us = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     return (
         distinct_records(fetches)
-        .where(delay_us > F.lit(min_delay_seconds) * 1_000_000)
+        .where(delay_us > F.lit(int(min_delay_seconds) * 1_000_000).cast("bigint"))
         .select("fetch_id", "run_id", "run_date", "fetched_at", "landed_at",
                 F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
     )
