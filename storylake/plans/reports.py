@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storylake.operators import profiles, reports, sketches
+from storylake.operators import breakout, profiles, reports, reposts, sketches
 from storylake.session import read_table
 
 
@@ -398,3 +398,38 @@ def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_top_domains(_stories(spark, tables_dir))
+
+
+def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reposts.repost_groups(_stories(spark, tables_dir))
+
+
+# Components by reachability over star edges (each id to its key's least id and back); the
+# recursive union stops once no new (id, label) pair appears.
+REPOST_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+    SELECT DISTINCT id, 'url' AS k, url AS v FROM story_snapshots WHERE id IS NOT NULL AND url <> ''
+    UNION
+    SELECT DISTINCT id, 'title', title FROM story_snapshots WHERE id IS NOT NULL AND title <> ''
+), hubs AS (
+    SELECT k, v, MIN(id) AS hub FROM links GROUP BY k, v
+), edges AS (
+    SELECT l.id AS src, h.hub AS dst FROM links l JOIN hubs h USING (k, v)
+    UNION
+    SELECT h.hub, l.id FROM links l JOIN hubs h USING (k, v)
+), reach(id, label) AS (
+    SELECT DISTINCT id, id FROM links
+    UNION
+    SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.id
+), comp AS (
+    SELECT id, MIN(label) AS group_id FROM reach GROUP BY id
+), sizes AS (
+    SELECT group_id, COUNT(*) AS group_size FROM comp GROUP BY group_id
+)
+SELECT c.id, c.group_id, CAST(s.group_size AS BIGINT) AS group_size
+FROM comp c JOIN sizes s USING (group_id) WHERE s.group_size >= 2
+"""
+
+
+def breakout_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakout.breakout_stories(_stories(spark, tables_dir))
