@@ -77,8 +77,12 @@ def add_partitions(spark: SparkSession, qualified: str, partitions: DataFrame) -
 
 
 def infer_data_schema(spark: SparkSession, paths: list[str], sampling_ratio: float = 1.0) -> T.StructType:
-    """Schema of the JSON data columns found in ``paths`` (partition folders are not inferred)."""
-    return (spark.read.option("samplingRatio", sampling_ratio)
+    """Schema of the JSON data columns found in ``paths`` (partition folders are not inferred).
+
+    Fields that are null or empty arrays everywhere carry no type information and are left out,
+    so an always-empty ``kids`` does not look like a change to ``array<string>``.
+    """
+    return (spark.read.option("samplingRatio", sampling_ratio).option("dropFieldIfAllNull", "true")
             .option("inferTimestamp", "false").option("prefersDecimal", "false")
             .json(paths).schema)
 
