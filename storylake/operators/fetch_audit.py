@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, functions as F
 from storylake.functions.items import is_object, parse_body, raw_type, top_level_keys
 from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct_records, fetch_items, top_ids
 from storylake.schemas import RAW_KEYS
+from storylake.session import spread_for_cpu
 
 
 def fetch_failures(fetches: DataFrame) -> DataFrame:
     """Per run: distinct fetch records, failures (null body), timeouts, server errors, failure rate."""
+    records = distinct_records(
+        fetches.select("fetch_id", "run_id", "run_date", F.col("body").isNull().alias("failed"),
+                       F.coalesce(F.col("error").startswith("ReadTimeout"), F.lit(False)).alias("timeout"),
+                       F.coalesce(F.col("http_status").between(500, 599), F.lit(False)).alias("server_error")))
     return (
-        distinct_records(fetches)
-        .groupBy("run_id")
+        records.groupBy("run_id")
         .agg(F.max("run_date").alias("run_date"), F.count(F.lit(1)).alias("records"),
-             F.count_if(F.col("body").isNull()).alias("failed"),
-             F.count_if(F.coalesce(F.col("error").startswith("ReadTimeout"), F.lit(False))).alias("timeouts"),
-             F.count_if(F.col("http_status").between(500, 599)).alias("server_errors"))
+             F.count_if("failed").alias("failed"), F.count_if("timeout").alias("timeouts"),
+             F.count_if("server_error").alias("server_errors"))
         .withColumn("failure_rate", F.col("failed").cast("double") / F.col("records"))
     )
 
@@ -27,12 +30,13 @@ def item_type_counts(fetches: DataFrame) -> DataFrame:
 
     Counts every record whose body is a JSON object with at least one key, mistyped ones included.
     """
-    v = parse_body("body")
+    parsed = spread_for_cpu(fetches).select("fetch_id", "run_date", parse_body("body").alias("_v"))
+    typed = parsed.select("fetch_id", "run_date", is_object(F.col("_v")).alias("is_object"),
+                          raw_type(F.col("_v")).alias("item_type"))
     return (
-        distinct_records(fetches)
-        .select("run_date", v.alias("_v"))
-        .where(is_object(F.col("_v")))
-        .groupBy("run_date", raw_type(F.col("_v")).alias("item_type"))
+        distinct_records(typed)
+        .where("is_object")
+        .groupBy("run_date", "item_type")
         .agg(F.count(F.lit(1)).alias("records"))
     )
 
@@ -43,9 +47,10 @@ def unknown_fields(fetches: DataFrame) -> DataFrame:
     One row per key (exact case) with the records holding it and their first and last run date.
     """
     known = F.array(*[F.lit(k) for k in RAW_KEYS])
+    keys = spread_for_cpu(fetches).select("fetch_id", "run_date",
+                          F.explode(F.array_except(top_level_keys(parse_body("body")), known)).alias("field"))
     return (
-        distinct_records(fetches)
-        .select("run_date", F.explode(F.array_except(top_level_keys(parse_body("body")), known)).alias("field"))
+        distinct_records(keys)
         .groupBy("field")
         .agg(F.count(F.lit(1)).alias("records"), F.min("run_date").alias("first_run_date"),
              F.max("run_date").alias("last_run_date"))
@@ -56,10 +61,10 @@ def late_fetches(fetches: DataFrame, min_delay_seconds: int = 3600) -> DataFrame
     """Records that reached the landing area more than ``min_delay_seconds`` after the fetch."""
     delay_us = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     return (
-        distinct_records(fetches)
-        .where(delay_us > F.lit(int(min_delay_seconds) * 1_000_000).cast("bigint"))
+        fetches.where(delay_us > F.lit(int(min_delay_seconds) * 1_000_000).cast("bigint"))
         .select("fetch_id", "run_id", "run_date", "fetched_at", "landed_at",
                 F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
+        .distinct()
     )
 
 
@@ -94,3 +99,26 @@ def run_yield(rank_lists: DataFrame, fetches: DataFrame, n: int = DEFAULT_TOP_N)
                 F.coalesce("fetched_ok", F.lit(0)).cast("bigint").alias("fetched_ok"),
                 F.coalesce("stories", F.lit(0)).cast("bigint").alias("stories"))
     )
+
+
+def run_fetch_throughput(rank_lists: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Per run: how long the item fetches took and how fast they went.
+
+    ``fetch_seconds`` spans the first to the last item answer of the run; ``items_per_second`` is
+    records over that span (null for a zero span); ``start_delay_seconds`` runs from the ranked-list
+    fetch to the first item answer. Records count once per fetch_id, all attempts together.
+    """
+    span_us = F.unix_micros(F.col("last_fetch_at")) - F.unix_micros(F.col("first_fetch_at"))
+    records = distinct_records(fetches.select(
+        "fetch_id", "run_id", "fetched_at",
+        (F.col("body").isNotNull() & F.coalesce(F.col("http_status") == 200, F.lit(False))).alias("ok")))
+    per_run = records.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("ok_records"),
+        F.min("fetched_at").alias("first_fetch_at"), F.max("fetched_at").alias("last_fetch_at"))
+    lists = rank_lists.select("run_id", "run_date", F.col("fetched_at").alias("list_fetched_at"))
+    return lists.join(per_run, "run_id").select(
+        "run_id", "run_date", "records", "ok_records", "first_fetch_at", "last_fetch_at",
+        (span_us / 1e6).alias("fetch_seconds"),
+        F.when(span_us > 0, F.col("records") / (span_us / 1e6)).alias("items_per_second"),
+        ((F.unix_micros(F.col("first_fetch_at")) - F.unix_micros(F.col("list_fetched_at"))) / 1e6)
+        .alias("start_delay_seconds"))

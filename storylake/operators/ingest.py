@@ -9,15 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from storylake.functions.items import body_kind, item_fields, parse_body
+from storylake.functions.items import REJECT_REASONS, body_kind, item_fields, parse_body
 from storylake.functions.text import root_domain, strip_ws
+from storylake.schemas import RAW_KEYS
+from storylake.session import spread_for_cpu
 
 DEFAULT_TOP_N = 200
+# Every kind a fetch record can have: the reject reasons, then a loadable story.
+KINDS = [*REJECT_REASONS, "story"]
 
 
-def distinct_records(fetches: DataFrame) -> DataFrame:
-    """One row per ``fetch_id``; copies of a record are identical, so any one is kept."""
-    return fetches.dropDuplicates(["fetch_id"])
+def distinct_records(fetches: DataFrame, *columns) -> DataFrame:
+    """One row per fetch record, keeping only ``columns`` (all by default).
+
+    Copies of a record are identical, so de-duplicating whole projected rows equals keeping one
+    row per ``fetch_id``. Projecting first keeps the shuffle narrow, and ``distinct`` runs as a
+    hash aggregate combined map-side (a per-key ``first`` over strings would need a sort).
+    """
+    cols = list(columns) or fetches.columns
+    if "fetch_id" not in cols:
+        cols = ["fetch_id", *cols]
+    return fetches.select(*cols).distinct()
 
 
 def top_ids(rank_lists: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -33,8 +45,32 @@ def top_ids(rank_lists: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``kind`` (see ``functions.items.body_kind``) and the parsed body ``_v`` to fetch records."""
-    return records.withColumn("_v", parse_body("body")).withColumn("kind", body_kind("body", F.col("_v")))
+    """Add ``kind`` (see ``functions.items.body_kind``) and the ten typed item fields to fetch records.
+
+    The body is parsed once into a VARIANT column that both the kind and the fields read. Filters on
+    ``kind`` should come after an aggregate or a write (see ``unique_classified``): a filter pushed
+    below this projection would parse the body once per reference instead of once per row.
+    """
+    parsed = spread_for_cpu(records).withColumn("_v", parse_body("body"))
+    return parsed.select(*records.columns, body_kind("body", F.col("_v")).alias("kind"), *item_fields(F.col("_v")))
+
+
+def unique_classified(fetches: DataFrame) -> DataFrame:
+    """Classified records without the body, one row per ``fetch_id``.
+
+    Records are classified before they are de-duplicated, and the kind travels through the
+    de-duplicating aggregate as a small integer taken with ``max`` (copies are identical, so the max
+    is the kind). Being an aggregate value rather than a grouping key, it keeps every later filter
+    on ``kind`` above the aggregate, where the kind is read once instead of the body being parsed
+    again for each test of the filter. The shuffle carries typed fields, not raw JSON text.
+    """
+    classified = classify_records(fetches).drop("body", "error", "fetched_at", "landed_at")
+    keys = [c for c in classified.columns if c != "kind"]
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    return (
+        classified.groupBy(*keys).agg(F.max(F.array_position(kinds, F.col("kind"))).alias("_kind"))
+        .select(*keys, F.element_at(kinds, F.col("_kind").cast("int")).alias("kind"))
+    )
 
 
 def fetch_items(rank_lists: DataFrame, fetches: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -68,9 +104,9 @@ def parse_items(fetches: DataFrame) -> DataFrame:
     are reported by ``reject_items``.
     """
     return (
-        classify_records(distinct_records(fetches))
+        unique_classified(fetches)
         .where(F.col("kind").isin("story", "not_story"))
-        .select("fetch_id", "run_id", "run_date", *item_fields(F.col("_v")))
+        .select("fetch_id", "run_id", "run_date", *RAW_KEYS)
     )
 
 
@@ -121,7 +157,7 @@ def reject_items(fetches: DataFrame) -> DataFrame:
     distinct ``fetch_id`` is either here or among the ``filter_stories`` rows, never both.
     """
     return (
-        classify_records(distinct_records(fetches))
+        unique_classified(fetches)
         .where(F.col("kind") != "story")
         .select("fetch_id", "run_id", "run_date", "item_id", F.col("kind").alias("reason"))
     )

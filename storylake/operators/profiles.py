@@ -181,3 +181,21 @@ __all__ = [
     "author_summary", "daily_feed", "dedupe_snapshots", "domain_daily_counts", "lake_rule_violations",
     "reply_edges", "same_day_duplicates", "score_changes", "story_lifecycle", "top_stories_per_day",
 ]
+
+
+def rank_movement(stories: DataFrame) -> DataFrame:
+    """Day-over-day movement of each story in the ranked list, between consecutive dates it was ranked.
+
+    The rank of a story on a date is its best (least) non-null rank there; ``rank_change`` is
+    previous rank minus rank, so a climb is positive. Dates without a rank are skipped.
+    """
+    w = Window.partitionBy("id").orderBy("run_date")
+    daily = (stories.where(F.col("id").isNotNull() & F.col("rank").isNotNull())
+             .groupBy("id", "run_date").agg(F.min("rank").alias("rank")))
+    return (
+        daily.select("id", "run_date", "rank", F.lag("run_date").over(w).alias("prev_run_date"),
+                     F.lag("rank").over(w).alias("prev_rank"))
+        .where(F.col("prev_run_date").isNotNull())
+        .select("id", "run_date", "rank", "prev_run_date", "prev_rank",
+                (F.col("prev_rank") - F.col("rank")).alias("rank_change"))
+    )

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct_records, story_rows, top_ids
-from storylake.functions.items import item_fields
 from storylake.functions.text import day_path
 from storylake.plans.ingest import DEFAULT_RUN_TS, NORMALIZE_STORIES_SQL
-from storylake.schemas import FETCH_RECORD_SCHEMA, PARTITION_COLUMNS, STORY_COLUMNS
+from storylake.schemas import PARTITION_COLUMNS, STORY_COLUMNS
 from storylake.session import read_table, work_dir
 from storylake.sources import catalog, lake
 
@@ -61,20 +60,20 @@ def _run_records(fetches: DataFrame, runs: DataFrame, n: int) -> DataFrame:
 
 
 def _land(records: DataFrame, landing: str) -> DataFrame:
-    """Persist the fetched records once and continue from the landed copy."""
+    """Persist the fetched records once, already classified, and continue from the landed copy.
+
+    Later steps read the landed kind and typed fields; nothing fetches or parses a body again.
+    """
     spark = records.sparkSession
-    (records.select(*[f.name for f in FETCH_RECORD_SCHEMA.fields]).hint("rebalance", "run_date")
+    classified = classify_records(records)
+    (classified.hint("rebalance", "run_date")
      .write.mode("overwrite").partitionBy("run_date").parquet(landing))
-    return spark.read.schema(FETCH_RECORD_SCHEMA).parquet(landing).select(
-        *[f.name for f in FETCH_RECORD_SCHEMA.fields])
+    return spark.read.schema(classified.schema).parquet(landing)
 
 
 def _split(landed: DataFrame, run_ts: str) -> tuple[DataFrame, DataFrame]:
-    classified = classify_records(landed)
-    stories = story_rows(
-        classified.where(F.col("kind") == "story").select("fetch_id", "run_id", "run_date", *item_fields(F.col("_v"))),
-        run_ts).drop("fetch_id")
-    rejects = classified.where(F.col("kind") != "story").select(
+    stories = story_rows(landed.where(F.col("kind") == "story"), run_ts).drop("fetch_id")
+    rejects = landed.where(F.col("kind") != "story").select(
         "fetch_id", "run_id", "run_date", "item_id", F.col("kind").alias("reason"))
     return stories, rejects
 
@@ -109,17 +108,18 @@ def ingest_run(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, r
     stories, rejects = _split(landed, run_ts)
     _quarantine(rejects, layout.quarantine_root)
 
-    totals = Observation("run_totals")
-    observed = stories.observe(totals, F.count(F.lit(1)).alias("record_count"),
-                               F.coalesce(F.max("score"), F.lit(0).cast("bigint")).alias("top_score"))
-    lake.replace_day(observed, layout.lake_root, run_date)
+    lake.replace_day(stories, layout.lake_root, run_date)
     dates = spark.range(1).select(F.lit(run_date).alias("run_date"))
     _register(spark, layout, dates)
 
-    got = totals.get
-    manifest = dates.select("run_date", day_path(layout.lake_root, F.col("run_date")).alias("s3_path"),
-                            F.lit(int(got.get("record_count", 0))).cast("bigint").alias("record_count"),
-                            F.lit(int(got.get("top_score", 0))).cast("bigint").alias("top_score"))
+    # The manifest describes what landed: totals are read back from the date's folder alone.
+    y, m, d = run_date.split("-")
+    written = lake.read_lake(spark, layout.lake_root).where(
+        (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+    manifest = written.agg(F.count(F.lit(1)).alias("record_count"),
+                           F.coalesce(F.max("score"), F.lit(0).cast("bigint")).alias("top_score")).select(
+        F.lit(run_date).alias("run_date"), day_path(layout.lake_root, F.lit(run_date)).alias("s3_path"),
+        "record_count", "top_score")
     lake.write_manifests(manifest, layout.manifest_root)
     return lake.read_lake(spark, layout.lake_root).where(F.col("run_date") == run_date).select(
         *STORY_COLUMNS, *PARTITION_COLUMNS)

@@ -275,3 +275,25 @@ SELECT r.run_id, r.run_date, CAST(COALESCE(c.listed, 0) AS BIGINT) AS listed,
 FROM rank_lists r LEFT JOIN counts c USING (run_id) LEFT JOIN found f USING (run_id)
 WHERE r.ids IS NOT NULL
 """
+
+
+def run_fetch_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_audit.run_fetch_throughput(_lists(spark, tables_dir), _fetches(spark, tables_dir))
+
+
+RUN_FETCH_THROUGHPUT_SQL = """
+WITH records AS (SELECT DISTINCT ON (fetch_id) * FROM item_fetches),
+per_run AS (
+    SELECT run_id, COUNT(*) AS records,
+           SUM(CASE WHEN body IS NOT NULL AND http_status = 200 THEN 1 ELSE 0 END) AS ok_records,
+           MIN(fetched_at) AS first_fetch_at, MAX(fetched_at) AS last_fetch_at
+    FROM records GROUP BY run_id
+)
+SELECT l.run_id, l.run_date, CAST(p.records AS BIGINT) AS records, CAST(p.ok_records AS BIGINT) AS ok_records,
+       p.first_fetch_at, p.last_fetch_at,
+       (epoch_us(p.last_fetch_at) - epoch_us(p.first_fetch_at)) / 1e6 AS fetch_seconds,
+       CASE WHEN epoch_us(p.last_fetch_at) > epoch_us(p.first_fetch_at)
+            THEN p.records / ((epoch_us(p.last_fetch_at) - epoch_us(p.first_fetch_at)) / 1e6) END AS items_per_second,
+       (epoch_us(p.first_fetch_at) - epoch_us(l.fetched_at)) / 1e6 AS start_delay_seconds
+FROM rank_lists l JOIN per_run p USING (run_id)
+"""

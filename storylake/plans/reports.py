@@ -433,3 +433,22 @@ FROM comp c JOIN sizes s USING (group_id) WHERE s.group_size >= 2
 
 def breakout_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakout.breakout_stories(_stories(spark, tables_dir))
+
+
+def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.rank_movement(_stories(spark, tables_dir))
+
+
+RANK_MOVEMENT_SQL = """
+WITH d AS (
+    SELECT id, run_date, MIN(rank) AS rank FROM story_snapshots
+    WHERE id IS NOT NULL AND rank IS NOT NULL GROUP BY id, run_date
+), l AS (
+    SELECT id, run_date, rank,
+           LAG(run_date) OVER (PARTITION BY id ORDER BY run_date) AS prev_run_date,
+           LAG(rank) OVER (PARTITION BY id ORDER BY run_date) AS prev_rank
+    FROM d
+)
+SELECT id, run_date, rank, prev_run_date, prev_rank, prev_rank - rank AS rank_change
+FROM l WHERE prev_run_date IS NOT NULL
+"""

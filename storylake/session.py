@@ -33,3 +33,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy per-row work (JSON parsing).
+
+    A large input already scans as many splits as the cluster has cores, and is left as it is, so
+    no shuffle is added where it would cost. A small file scans as one split; repartitioning it
+    (a few megabytes) lets every core parse instead of one.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

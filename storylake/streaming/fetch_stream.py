@@ -9,13 +9,11 @@ landing time only moves forward in the stream, however late a record was fetched
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from storylake.functions.items import item_fields
 from storylake.operators.ingest import classify_records, story_rows
 from storylake.operators.partitions import lake_data_files
-from storylake.schemas import FETCH_RECORD_SCHEMA
+from storylake.schemas import FETCH_RECORD_SCHEMA, RAW_KEYS
 
 # How long a fetch_id is remembered for deduplication, in landing time.
 DEDUPE_HORIZON = "7 days"
@@ -43,8 +41,8 @@ def unique_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFra
 
 def classified_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
     """Unique records with their kind and, for stories, the normalised story row fields."""
-    c = classify_records(unique_records(records, horizon))
-    return c.select("fetch_id", "run_id", "run_date", "item_id", "kind", *item_fields(F.col("_v")))
+    c = unique_records(classify_records(records), horizon)
+    return c.select("fetch_id", "run_id", "run_date", "item_id", "kind", *RAW_KEYS)
 
 
 def _story_rows(classified: DataFrame, run_ts) -> DataFrame:
@@ -138,6 +136,9 @@ def start_fetch_windows(records: DataFrame, out: str, checkpoint: str, lateness:
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
+_ANNOUNCED_SCHEMA = "year string, month string, day string, location string, first_file_at timestamp, batch_id long"
+
+
 def start_new_partitions(listing: DataFrame, catalog: DataFrame, root: str, out: str, checkpoint: str,
                          **trigger) -> StreamingQuery:
     """Announce each unregistered date folder once, when its first data file appears in the listing.
@@ -152,15 +153,16 @@ def start_new_partitions(listing: DataFrame, catalog: DataFrame, root: str, out:
     location = F.concat(F.lit(root.rstrip("/") + "/year="), F.col("year"), F.lit("/month="), F.col("month"),
                         F.lit("/day="), F.col("day"))
 
+    spark = listing.sparkSession
+    # Create the sink if it is missing (an empty append leaves existing announcements alone).
+    spark.createDataFrame([], _ANNOUNCED_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(out)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         firsts = batch.groupBy(*keys).agg(F.min("modified_at").alias("first_file_at"))
-        try:
-            earlier = spark.read.parquet(out).where(F.col("batch_id") < batch_id).select(*keys)
-            firsts = firsts.join(earlier, keys, "left_anti")
-        except AnalysisException:
-            pass  # nothing announced yet
-        (firsts.select(*keys, location.alias("location"), "first_file_at", F.lit(batch_id).alias("batch_id"))
+        earlier = (batch.sparkSession.read.schema(_ANNOUNCED_SCHEMA).parquet(out)
+                   .where(F.col("batch_id") < batch_id).select(*keys))
+        (firsts.join(earlier, keys, "left_anti")
+         .select(*keys, location.alias("location"), "first_file_at", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
 
     return (files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -168,4 +170,4 @@ def start_new_partitions(listing: DataFrame, catalog: DataFrame, root: str, out:
 
 
 def read_announced_partitions(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("year", "month", "day", "location", "first_file_at")
+    return spark.read.schema(_ANNOUNCED_SCHEMA).parquet(out).select("year", "month", "day", "location", "first_file_at")

@@ -21,6 +21,7 @@ CASES = [
     (I.late_fetches, I.LATE_FETCHES_SQL),
     (I.rank_summary, I.RANK_SUMMARY_SQL),
     (I.run_yield, I.RUN_YIELD_SQL),
+    (I.run_fetch_throughput, I.RUN_FETCH_THROUGHPUT_SQL),
 ]
 
 

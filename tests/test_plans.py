@@ -21,8 +21,14 @@ def test_day_report_prunes_lake_partitions(spark, sf001):
     root = work_dir(spark, "plan")
     stories = read_table(spark, sf001, "story_snapshots")
     lake.write_lake(lake.with_partitions(stories.drop("year", "month", "day")), root)
-    plan = _plan(OR.top_stories(lake.read_lake(spark, root)))
-    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan and "= 01)" in plan
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(OR.top_stories(lake.read_lake(spark, root)))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "= 2024)" in filters and "= 01)" in filters and "= 15)" in filters
 
 
 def test_reports_read_only_needed_columns(spark, sf001):

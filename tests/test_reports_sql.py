@@ -31,6 +31,7 @@ CASES = [
     (R.reply_edges, R.REPLY_EDGES_SQL),
     (R.dedupe_snapshots, R.DEDUPE_SNAPSHOTS_SQL),
     (R.lake_rule_violations, R.LAKE_RULE_VIOLATIONS_SQL),
+    (R.rank_movement, R.RANK_MOVEMENT_SQL),
 ]
 
 
