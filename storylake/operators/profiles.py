@@ -93,18 +93,20 @@ def top_stories_per_day(stories: DataFrame, k: int = 10) -> DataFrame:
 def same_day_duplicates(stories: DataFrame) -> DataFrame:
     """Stories stored more than once on one run date, and whether the copies are identical.
 
-    Copies are identical when the least and the greatest whole row (as a struct, with nulls
-    comparing equal) are the same, which needs no pairwise comparison.
+    Duplicated (run_date, id) keys are found first with a narrow count (a hash aggregate over two
+    columns); only their rows are then compared in full. Copies are identical when the least and the
+    greatest whole row (as a struct, nulls comparing equal) are the same, so no pairs are formed.
     """
-    cols = list(stories.columns)
-    whole = F.struct(*[F.col(c) for c in cols])
+    keys = ["run_date", "id"]
+    rows = stories.where(F.col("id").isNotNull())
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    whole = F.struct(*[F.col(c) for c in stories.columns])
     return (
-        stories.where(F.col("id").isNotNull())
-        .groupBy("run_date", "id")
+        rows.join(repeated.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("score").alias("distinct_scores"),
              F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-        .where(F.col("copies") > 1)
-        .select("run_date", "id", "copies", "distinct_scores", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .select(*keys, "copies", "distinct_scores", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
 
 
