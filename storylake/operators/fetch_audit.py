@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from storylake.functions.items import is_object, parse_body, raw_type, top_level_keys
-from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct_records, fetch_items, top_ids
+from storylake.operators.ingest import (
+    DEFAULT_TOP_N, classify_records, distinct_records, fetch_items, reject_items, top_ids,
+)
 from storylake.schemas import RAW_KEYS
 from storylake.session import spread_for_cpu
 
@@ -122,3 +124,8 @@ def run_fetch_throughput(rank_lists: DataFrame, fetches: DataFrame) -> DataFrame
         F.when(span_us > 0, F.col("records") / (span_us / 1e6)).alias("items_per_second"),
         ((F.unix_micros(F.col("first_fetch_at")) - F.unix_micros(F.col("list_fetched_at"))) / 1e6)
         .alias("start_delay_seconds"))
+
+
+def reject_summary(fetches: DataFrame) -> DataFrame:
+    """Rejected fetch records per run date and reason, to watch bad bodies over time."""
+    return reject_items(fetches).groupBy("run_date", "reason").agg(F.count(F.lit(1)).alias("records"))

@@ -201,3 +201,31 @@ def rank_movement(stories: DataFrame) -> DataFrame:
         .select("id", "run_date", "rank", "prev_run_date", "prev_rank",
                 (F.col("prev_rank") - F.col("rank")).alias("rank_change"))
     )
+
+
+def author_domains(stories: DataFrame) -> DataFrame:
+    """Per author and domain: rows, the author's rows with a domain, and the domain's share of them.
+
+    Spots single-source accounts. The per-author total is a window over the already aggregated
+    (author, domain) rows, so even the busiest author contributes one row per domain to it.
+    """
+    per_pair = (stories.where(_nonempty("by") & _nonempty("domain"))
+                .groupBy(F.col("by").alias("author"), "domain").agg(F.count(F.lit(1)).alias("rows")))
+    total = F.sum("rows").over(Window.partitionBy("author"))
+    return per_pair.select("author", "domain", "rows", total.alias("author_rows"),
+                           (F.col("rows") / total).alias("share"))
+
+
+def domain_share_trend(stories: DataFrame) -> DataFrame:
+    """Weekly share of lake rows per non-empty domain, with the change against the domain's previous
+    week present (weeks start on Monday)."""
+    week = F.date_format(F.date_trunc("week", F.to_date("run_date")), "yyyy-MM-dd")
+    per_week = (stories.where(_nonempty("domain"))
+                .groupBy(week.alias("week_start"), "domain").agg(F.count(F.lit(1)).alias("rows")))
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("week_start"))
+    shared = per_week.withColumn("share", share)
+    w = Window.partitionBy("domain").orderBy("week_start")
+    return shared.select("week_start", "domain", "rows", "share",
+                         F.lag("week_start").over(w).alias("prev_week_start"),
+                         F.lag("share").over(w).alias("prev_share")).withColumn(
+        "share_change", F.col("share") - F.col("prev_share"))

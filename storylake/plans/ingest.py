@@ -297,3 +297,14 @@ SELECT l.run_id, l.run_date, CAST(p.records AS BIGINT) AS records, CAST(p.ok_rec
        (epoch_us(p.first_fetch_at) - epoch_us(l.fetched_at)) / 1e6 AS start_delay_seconds
 FROM rank_lists l JOIN per_run p USING (run_id)
 """
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_audit.reject_summary(_fetches(spark, tables_dir))
+
+
+REJECT_SUMMARY_SQL = f"""
+WITH {CLASSIFIED_RECORDS_SQL}
+SELECT run_date, kind AS reason, CAST(COUNT(*) AS BIGINT) AS records FROM classified WHERE kind <> 'story'
+GROUP BY run_date, kind
+"""

@@ -452,3 +452,37 @@ WITH d AS (
 SELECT id, run_date, rank, prev_run_date, prev_rank, prev_rank - rank AS rank_change
 FROM l WHERE prev_run_date IS NOT NULL
 """
+
+
+def author_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.author_domains(_stories(spark, tables_dir))
+
+
+AUTHOR_DOMAINS_SQL = """
+WITH p AS (
+    SELECT "by" AS author, domain, COUNT(*) AS rows FROM story_snapshots
+    WHERE "by" <> '' AND domain <> '' GROUP BY "by", domain
+)
+SELECT author, domain, CAST(rows AS BIGINT) AS rows, CAST(SUM(rows) OVER (PARTITION BY author) AS BIGINT) AS author_rows,
+       rows / SUM(rows) OVER (PARTITION BY author) AS share
+FROM p
+"""
+
+
+def domain_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.domain_share_trend(_stories(spark, tables_dir))
+
+
+DOMAIN_SHARE_TREND_SQL = """
+WITH w AS (
+    SELECT strftime(date_trunc('week', CAST(run_date AS DATE)), '%Y-%m-%d') AS week_start, domain, COUNT(*) AS rows
+    FROM story_snapshots WHERE domain <> '' GROUP BY 1, 2
+), s AS (
+    SELECT week_start, domain, rows, rows / SUM(rows) OVER (PARTITION BY week_start) AS share FROM w
+)
+SELECT week_start, domain, CAST(rows AS BIGINT) AS rows, share,
+       LAG(week_start) OVER (PARTITION BY domain ORDER BY week_start) AS prev_week_start,
+       LAG(share) OVER (PARTITION BY domain ORDER BY week_start) AS prev_share,
+       share - LAG(share) OVER (PARTITION BY domain ORDER BY week_start) AS share_change
+FROM s
+"""

@@ -22,6 +22,7 @@ CASES = [
     (I.rank_summary, I.RANK_SUMMARY_SQL),
     (I.run_yield, I.RUN_YIELD_SQL),
     (I.run_fetch_throughput, I.RUN_FETCH_THROUGHPUT_SQL),
+    (I.reject_summary, I.REJECT_SUMMARY_SQL),
 ]
 
 

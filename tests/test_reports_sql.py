@@ -32,6 +32,8 @@ CASES = [
     (R.dedupe_snapshots, R.DEDUPE_SNAPSHOTS_SQL),
     (R.lake_rule_violations, R.LAKE_RULE_VIOLATIONS_SQL),
     (R.rank_movement, R.RANK_MOVEMENT_SQL),
+    (R.author_domains, R.AUTHOR_DOMAINS_SQL),
+    (R.domain_share_trend, R.DOMAIN_SHARE_TREND_SQL),
 ]
 
 
