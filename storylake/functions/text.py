@@ -53,3 +53,17 @@ def day_path(root: str, run_date: Column | str) -> Column:
     """``root/year=YYYY/month=MM/day=DD`` for a ``YYYY-MM-DD`` date column."""
     y, m, d = date_parts(run_date)
     return F.concat(F.lit(root.rstrip("/") + "/year="), y, F.lit("/month="), m, F.lit("/day="), d)
+
+
+def as_date(run_date: Column | str) -> Column:
+    """A ``YYYY-MM-DD`` string as a DATE (null if malformed).
+
+    ISO date strings sort like the dates they name, so ``min``/``max`` over this column agree with
+    the string order, and being fixed-width they aggregate in a hash aggregate instead of a sort.
+    """
+    return F.try_to_date(_col(run_date), "yyyy-MM-dd")
+
+
+def iso_date(d: Column | str) -> Column:
+    """A DATE back to its ``YYYY-MM-DD`` string."""
+    return F.date_format(_col(d), "yyyy-MM-dd")

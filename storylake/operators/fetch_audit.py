@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from storylake.functions.items import is_object, parse_body, raw_type, top_level_keys
+from storylake.functions.text import as_date, iso_date
 from storylake.operators.ingest import (
     DEFAULT_TOP_N, classify_records, distinct_records, fetch_items, reject_items, top_ids,
 )
@@ -19,8 +20,8 @@ def fetch_failures(fetches: DataFrame) -> DataFrame:
                        F.coalesce(F.col("error").startswith("ReadTimeout"), F.lit(False)).alias("timeout"),
                        F.coalesce(F.col("http_status").between(500, 599), F.lit(False)).alias("server_error")))
     return (
-        records.groupBy("run_id")
-        .agg(F.max("run_date").alias("run_date"), F.count(F.lit(1)).alias("records"),
+        records.groupBy("run_id", "run_date")
+        .agg(F.count(F.lit(1)).alias("records"),
              F.count_if("failed").alias("failed"), F.count_if("timeout").alias("timeouts"),
              F.count_if("server_error").alias("server_errors"))
         .withColumn("failure_rate", F.col("failed").cast("double") / F.col("records"))
@@ -54,8 +55,10 @@ def unknown_fields(fetches: DataFrame) -> DataFrame:
     return (
         distinct_records(keys)
         .groupBy("field")
-        .agg(F.count(F.lit(1)).alias("records"), F.min("run_date").alias("first_run_date"),
-             F.max("run_date").alias("last_run_date"))
+        .agg(F.count(F.lit(1)).alias("records"), F.min(as_date("run_date")).alias("_first"),
+             F.max(as_date("run_date")).alias("_last"))
+        .select("field", "records", iso_date("_first").alias("first_run_date"),
+                iso_date("_last").alias("last_run_date"))
     )
 
 
@@ -77,12 +80,14 @@ def rank_summary(rank_lists: DataFrame, n: int = 500) -> DataFrame:
     """
     per_list = (
         top_ids(rank_lists, n).where(F.col("item_id").isNotNull())
-        .groupBy("item_id", "run_id")
-        .agg(F.min("rank").alias("rank"), F.max("run_date").alias("run_date"))
+        .groupBy("item_id", "run_id", as_date("run_date").alias("d"))
+        .agg(F.min("rank").alias("rank"))
     )
     return per_list.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("lists"), F.min("rank").cast("int").alias("best_rank"),
-        F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"))
+        F.min("d").alias("_first"), F.max("d").alias("_last")).select(
+        "item_id", "lists", "best_rank", iso_date("_first").alias("first_run_date"),
+        iso_date("_last").alias("last_run_date"))
 
 
 def run_yield(rank_lists: DataFrame, fetches: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:

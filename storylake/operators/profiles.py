@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from storylake.functions.text import as_date, iso_date
 from storylake.schemas import STORY_COLUMNS
 
 
@@ -23,23 +24,30 @@ def author_summary(stories: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lake_rows"), F.count_distinct("id").alias("distinct_stories"),
              F.count_distinct("run_date").alias("days_active"), F.avg("score").alias("avg_score"),
              F.max("score").alias("best_score"), F.sum("descendants").alias("total_comments"),
-             F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"))
+             F.min(as_date("run_date")).alias("_first"), F.max(as_date("run_date")).alias("_last"))
+        .select("author", "lake_rows", "distinct_stories", "days_active", "avg_score", "best_score",
+                "total_comments", iso_date("_first").alias("first_seen"), iso_date("_last").alias("last_seen"))
     )
 
 
 def story_lifecycle(stories: DataFrame) -> DataFrame:
     """Per story: first and last date seen, dates present, rows, peak score, score on the last
-    date (the greatest there) and peak comments."""
-    last = F.max(F.struct(F.col("run_date"), F.col("score")))
+    date (the greatest there) and peak comments.
+
+    Rows are first reduced to one per (id, run_date); the score of the last date is then a
+    ``max_by`` over dates, and every aggregate is fixed-width, so both steps are hash aggregates.
+    """
+    per_day = (stories.where(F.col("id").isNotNull())
+               .groupBy("id", as_date("run_date").alias("d"))
+               .agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("score"),
+                    F.max("descendants").alias("descendants")))
     return (
-        stories.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"),
-             F.count_distinct("run_date").alias("dates_seen"), F.count(F.lit(1)).alias("lake_rows"),
-             F.max("score").alias("peak_score"), last.alias("_last"),
-             F.max("descendants").alias("peak_comments"))
-        .select("id", "first_seen", "last_seen", "dates_seen", "lake_rows", "peak_score",
-                F.col("_last.score").alias("last_score"), "peak_comments")
+        per_day.groupBy("id")
+        .agg(F.min("d").alias("_first"), F.max("d").alias("_last"), F.count(F.lit(1)).alias("dates_seen"),
+             F.sum("n").alias("lake_rows"), F.max("score").alias("peak_score"),
+             F.max_by("score", "d").alias("last_score"), F.max("descendants").alias("peak_comments"))
+        .select("id", iso_date("_first").alias("first_seen"), iso_date("_last").alias("last_seen"),
+                "dates_seen", "lake_rows", "peak_score", "last_score", "peak_comments")
     )
 
 
@@ -124,16 +132,19 @@ def dedupe_snapshots(stories: DataFrame) -> DataFrame:
     """Enforce the lake grain: one row per (run_date, id), keeping the latest write.
 
     The latest ``run_ts`` wins (ISO strings of one format compare as text), then the greatest score
-    (null lowest). Rows with a null id are dropped. Picking by ``max(struct)`` is combined map-side.
+    (null lowest). Rows with a null id are dropped. Repeated keys are found with a narrow count;
+    rows whose key occurs once pass through untouched, and only the repeated ones go through the
+    whole-row pick, a ``max(struct)`` combined map-side.
     """
+    keys = ["run_date", "id"]
     cols = list(stories.columns)
+    rows = stories.where(F.col("id").isNotNull())
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*keys)
     pick = F.max(F.struct(F.col("run_ts").alias("_ts"), F.col("score").alias("_score"),
                           *[F.col(c) for c in cols]))
-    return (
-        stories.where(F.col("id").isNotNull())
-        .groupBy("run_date", "id").agg(pick.alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
-    )
+    resolved = (rows.join(repeated, keys, "left_semi").groupBy(*keys).agg(pick.alias("_r"))
+                .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
+    return rows.join(repeated, keys, "left_anti").select(*cols).unionByName(resolved)
 
 
 # Writer invariants checked by lake_rule_violations, as (rule name, predicate that breaks it).

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from storylake.functions.text import as_date, iso_date
+
 
 
 def _desc(c: str) -> Column:
@@ -233,15 +235,16 @@ def daily_top_story(stories: DataFrame, k: int = 30) -> DataFrame:
     """Title, domain and author of each run date's best-scoring row; newest ``k`` dates first.
 
     All three come from one row: the lowest id among rows with the top score (a null id loses).
-    A date whose scores are all null gives nulls.
+    A date whose scores are all null gives nulls. The top score per date is a narrow hash
+    aggregate; only rows holding their date's top score go on to the pick of the lowest id.
     """
-    order_key = F.when(F.col("score").isNotNull(),
-                       F.struct(F.col("score"), F.col("id").isNotNull().alias("has_id"),
-                                (-F.col("id")).alias("neg_id")))
-    best = F.max_by(F.struct("title", "domain", "by"), order_key)
+    tops = stories.groupBy("run_date").agg(F.max("score").alias("top_score"))
+    at_top = stories.join(tops.where(F.col("top_score").isNotNull()), "run_date").where(
+        F.col("score") == F.col("top_score"))
+    order_key = F.struct(F.col("id").isNull().alias("no_id"), F.col("id"))
+    best = at_top.groupBy("run_date").agg(F.min_by(F.struct("title", "domain", "by"), order_key).alias("b"))
     return (
-        stories.groupBy("run_date")
-        .agg(best.alias("b"), F.max("score").alias("top_score"))
+        tops.join(best, "run_date", "left")
         .orderBy(_desc("run_date"))
         .limit(k)
         .select("run_date", F.col("b.title").alias("top_story"), F.col("b.domain").alias("top_domain"),
@@ -267,15 +270,19 @@ def quality_audit(stories: DataFrame) -> DataFrame:
 def repeated_stories(stories: DataFrame, k: int = 20) -> DataFrame:
     """Story IDs present on more than one distinct run date, with first and last date and best score.
 
-    Same-day copies do not qualify. Null ids form one group, as in SQL. Ties: id ascending.
+    Same-day copies do not qualify. Null ids form one group, as in SQL. Ties: id ascending. Rows are
+    first reduced to one per (id, run_date); distinct dates are then a plain count.
     """
+    per_day = stories.groupBy("id", "run_date").agg(F.max("score").alias("score"))
     return (
-        stories.groupBy("id")
-        .agg(F.count_distinct("run_date").alias("run_dates"), F.min("run_date").alias("first_seen"),
-             F.max("run_date").alias("last_seen"), F.max("score").alias("max_score"))
+        per_day.groupBy("id")
+        .agg(F.count("run_date").alias("run_dates"), F.min(as_date("run_date")).alias("_first"),
+             F.max(as_date("run_date")).alias("_last"), F.max("score").alias("max_score"))
         .where(F.col("run_dates") > 1)
         .orderBy(_desc("run_dates"), _asc("id"))
         .limit(k)
+        .select("id", "run_dates", iso_date("_first").alias("first_seen"), iso_date("_last").alias("last_seen"),
+                "max_score")
     )
 
 
