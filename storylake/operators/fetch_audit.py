@@ -10,7 +10,6 @@ from storylake.operators.ingest import (
     DEFAULT_TOP_N, classify_records, distinct_records, fetch_items, reject_items, top_ids,
 )
 from storylake.schemas import RAW_KEYS
-from storylake.session import spread_for_cpu
 
 
 def fetch_failures(fetches: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def item_type_counts(fetches: DataFrame) -> DataFrame:
 
     Counts every record whose body is a JSON object with at least one key, mistyped ones included.
     """
-    parsed = spread_for_cpu(fetches).select("fetch_id", "run_date", parse_body("body").alias("_v"))
+    parsed = fetches.select("fetch_id", "run_date", parse_body("body").alias("_v"))
     typed = parsed.select("fetch_id", "run_date", is_object(F.col("_v")).alias("is_object"),
                           raw_type(F.col("_v")).alias("item_type"))
     return (
@@ -50,7 +49,7 @@ def unknown_fields(fetches: DataFrame) -> DataFrame:
     One row per key (exact case) with the records holding it and their first and last run date.
     """
     known = F.array(*[F.lit(k) for k in RAW_KEYS])
-    keys = spread_for_cpu(fetches).select("fetch_id", "run_date",
+    keys = fetches.select("fetch_id", "run_date",
                           F.explode(F.array_except(top_level_keys(parse_body("body")), known)).alias("field"))
     return (
         distinct_records(keys)

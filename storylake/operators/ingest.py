@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, functions as F
 from storylake.functions.items import REJECT_REASONS, body_kind, item_fields, parse_body
 from storylake.functions.text import root_domain, strip_ws
 from storylake.schemas import RAW_KEYS
-from storylake.session import spread_for_cpu
 
 DEFAULT_TOP_N = 200
 # Every kind a fetch record can have: the reject reasons, then a loadable story.
@@ -51,7 +50,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     ``kind`` should come after an aggregate or a write (see ``unique_classified``): a filter pushed
     below this projection would parse the body once per reference instead of once per row.
     """
-    parsed = spread_for_cpu(records).withColumn("_v", parse_body("body"))
+    parsed = records.withColumn("_v", parse_body("body"))
     return parsed.select(*records.columns, body_kind("body", F.col("_v")).alias("kind"), *item_fields(F.col("_v")))
 
 

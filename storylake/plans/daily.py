@@ -16,7 +16,7 @@ from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct
 from storylake.functions.text import day_path
 from storylake.plans.ingest import DEFAULT_RUN_TS, NORMALIZE_STORIES_SQL
 from storylake.schemas import PARTITION_COLUMNS, STORY_COLUMNS
-from storylake.session import read_table, work_dir
+from storylake.session import read_table, spread_for_cpu, work_dir
 from storylake.sources import catalog, lake
 
 
@@ -178,7 +178,8 @@ def _latest_run(rank_lists: DataFrame) -> int:
 
 def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the latest run with a ranked list into a fresh lake and return its date's partition."""
-    lists, fetches = read_table(spark, tables_dir, "rank_lists"), read_table(spark, tables_dir, "item_fetches")
+    lists = read_table(spark, tables_dir, "rank_lists")
+    fetches = spread_for_cpu(read_table(spark, tables_dir, "item_fetches"))
     layout = LakeLayout(work_dir(spark, "daily"), table="stories_" + work_dir(spark, "t").rsplit("-", 1)[-1])
     return ingest_run(spark, lists, fetches, _latest_run(lists), layout, DEFAULT_RUN_TS)
 
@@ -218,7 +219,8 @@ BACKFILL_DAYS_SQL = _loaded_rows_sql(f"""
 
 def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill every date of the fetch log's span into a lake first written from the story table."""
-    lists, fetches = read_table(spark, tables_dir, "rank_lists"), read_table(spark, tables_dir, "item_fetches")
+    lists = read_table(spark, tables_dir, "rank_lists")
+    fetches = spread_for_cpu(read_table(spark, tables_dir, "item_fetches"))
     layout = LakeLayout(work_dir(spark, "backfill"), table="stories_" + work_dir(spark, "t").rsplit("-", 1)[-1])
     old = read_table(spark, tables_dir, "story_snapshots").drop(*PARTITION_COLUMNS)
     lake.write_lake(lake.with_partitions(old), layout.lake_root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storylake.functions.text import WHITESPACE
 from storylake.operators import fetch_audit, ingest
-from storylake.session import read_table
+from storylake.session import read_table, spread_for_cpu
 
 # Audit stamp used when a job normalises records outside a scheduled run.
 DEFAULT_RUN_TS = "2024-03-01T06:00:00+00:00"
@@ -17,7 +17,8 @@ def _lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "item_fetches")
+    # Bodies are parsed per row; a small fetch log is spread over all cores first.
+    return spread_for_cpu(read_table(spark, tables_dir, "item_fetches"))
 
 
 # --- Reference SQL building blocks (DuckDB) -------------------------------------------------------

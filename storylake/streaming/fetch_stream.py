@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storylake.operators.ingest import classify_records, story_rows
 from storylake.operators.partitions import lake_data_files
-from storylake.schemas import FETCH_RECORD_SCHEMA, RAW_KEYS
+from storylake.functions.text import strip_ws
+from storylake.schemas import FETCH_RECORD_SCHEMA
 
 # How long a fetch_id is remembered for deduplication, in landing time.
 DEDUPE_HORIZON = "7 days"
@@ -39,12 +40,6 @@ def unique_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFra
     return records.withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["fetch_id"])
 
 
-def classified_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Unique records with their kind and, for stories, the normalised story row fields."""
-    c = unique_records(classify_records(records), horizon)
-    return c.select("fetch_id", "run_id", "run_date", "item_id", "kind", *RAW_KEYS)
-
-
 def _story_rows(classified: DataFrame, run_ts) -> DataFrame:
     return story_rows(classified.where(F.col("kind") == "story"), run_ts)
 
@@ -54,23 +49,25 @@ def start_incremental_load(records: DataFrame, out_root: str, checkpoint: str,
     """Append each micro-batch's story rows under ``out_root/stories`` and its rejects under
     ``out_root/quarantine``; the checkpoint remembers what was read.
 
+    Records are de-duplicated first, so the de-duplication shuffle also spreads the JSON parsing
+    over every partition; each batch is classified once and kept while both outputs are written.
     Every batch writes into its own ``batch_id=N`` folder with overwrite, so a batch replayed after a
     failure replaces its own output and nothing is written twice. Lake days are never touched.
     """
-    shaped = classified_records(records, horizon).withColumn("run_ts", batch_time())
+    shaped = unique_records(records, horizon).withColumn("run_ts", batch_time())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        classified = classify_records(batch).persist()
         try:
-            stories = _story_rows(batch, F.col("run_ts")).withColumn("batch_id", F.lit(batch_id))
-            rejects = batch.where(F.col("kind") != "story").select(
+            stories = _story_rows(classified, F.col("run_ts")).withColumn("batch_id", F.lit(batch_id))
+            rejects = classified.where(F.col("kind") != "story").select(
                 "fetch_id", "run_id", "run_date", "item_id", F.col("kind").alias("reason"),
                 F.lit(batch_id).alias("batch_id"))
             for df, sub in ((stories, "stories"), (rejects, "quarantine")):
                 (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id").parquet(f"{out_root}/{sub}"))
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return (shaped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -89,25 +86,39 @@ def _start_complete(agg: DataFrame, out: str, checkpoint: str, trigger: dict) ->
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _classified_unique(records: DataFrame, horizon: str) -> DataFrame:
+    # De-duplicate raw records first (its shuffle spreads the parsing), then classify. Callers
+    # aggregate with conditions on ``kind`` instead of filtering, so the body is parsed once.
+    return classify_records(unique_records(records, horizon))
+
+
 def start_run_totals(records: DataFrame, out: str, checkpoint: str, horizon: str = DEDUPE_HORIZON,
                      **trigger) -> StreamingQuery:
     """Running manifest totals per run date: distinct story records and top score (absent = 0).
 
     Totals live in checkpointed aggregation state; each batch rewrites the small per-date table.
     """
-    stories = _story_rows(classified_records(records, horizon), "")
-    agg = stories.groupBy("run_date").agg(F.count(F.lit(1)).alias("story_records"), F.max("score").alias("top_score"))
+    c = _classified_unique(records, horizon)
+    story = F.col("kind") == "story"
+    agg = (c.groupBy("run_date")
+           .agg(F.count_if(story).alias("story_records"),
+                F.max(F.when(story, F.coalesce(F.col("score"), F.lit(0).cast("bigint")))).alias("top_score"))
+           .where(F.col("story_records") > 0))
     return _start_complete(agg, out, checkpoint, trigger)
 
 
 def start_quality_audit(records: DataFrame, out: str, checkpoint: str, horizon: str = DEDUPE_HORIZON,
                         **trigger) -> StreamingQuery:
     """The per-date quality audit over normalised story rows, maintained as records stream in."""
-    s = _story_rows(classified_records(records, horizon), "")
-    agg = s.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("url") == "").alias("missing_url"),
-        F.count_if(F.col("by") == "").alias("missing_author"), F.count_if(F.col("title") == "").alias("missing_title"),
-        F.count_if(F.col("score") == 0).alias("zero_score"))
+    c = _classified_unique(records, horizon)
+    story = F.col("kind") == "story"
+    agg = (c.groupBy("run_date")
+           .agg(F.count_if(story).alias("total"),
+                F.count_if(story & (F.coalesce(F.col("url"), F.lit("")) == "")).alias("missing_url"),
+                F.count_if(story & (F.coalesce(F.col("by"), F.lit("")) == "")).alias("missing_author"),
+                F.count_if(story & (F.coalesce(strip_ws("title"), F.lit("")) == "")).alias("missing_title"),
+                F.count_if(story & (F.coalesce(F.col("score"), F.lit(0)) == 0)).alias("zero_score"))
+           .where(F.col("total") > 0))
     return _start_complete(agg, out, checkpoint, trigger)
 
 
