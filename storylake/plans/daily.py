@@ -185,7 +185,7 @@ def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _loaded_rows_sql(runs_sql: str) -> str:
-    """Reference SQL: the normalised story rows of the given runs, as the lake holds them after a load."""
+    """Check SQL: the normalised story rows of the given runs, as the lake holds them after a load."""
     run_fetches = f"""(
         SELECT f.* FROM item_fetches f
         WHERE f.run_id IN (SELECT run_id FROM runs)

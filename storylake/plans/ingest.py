@@ -1,4 +1,4 @@
-"""Ingest and fetch-log jobs over ``rank_lists`` and ``item_fetches``, with reference SQL for each."""
+"""Ingest and fetch-log jobs over ``rank_lists`` and ``item_fetches``, with check SQL for each."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_for_cpu(read_table(spark, tables_dir, "item_fetches"))
 
 
-# --- Reference SQL building blocks (DuckDB) -------------------------------------------------------
+# --- Check SQL building blocks (DuckDB) -------------------------------------------------------
 
 _WS_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 

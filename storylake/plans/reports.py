@@ -1,4 +1,4 @@
-"""Report jobs over the ``story_snapshots`` lake table, with reference SQL for each."""
+"""Report jobs over the ``story_snapshots`` lake table, with check SQL for each."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""End-to-end loads against reference SQL, plus the load's side effects."""
+"""End-to-end loads against check SQL, plus the load's side effects."""
 
 from __future__ import annotations
 

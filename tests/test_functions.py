@@ -62,8 +62,8 @@ def test_strip_matches_python(spark, values):
 @given(st.lists(st.tuples(st.sampled_from(["http", "https", "ftp", "", "1x"]),
                           st.text(alphabet="abc.:@-", max_size=10), st.sampled_from(["", "/p", "?q=.", "#.f"])),
                 min_size=1, max_size=15))
-def test_root_domain_matches_reference_rule(spark, parts):
-    # Reference rule written out in Python: authority after '//' (at the start or after a scheme).
+def test_root_domain_matches_rule_written_in_python(spark, parts):
+    # The rule written out in plain Python: authority after '//' (at the start or after a scheme).
     import re
 
     def expect(url):

@@ -1,4 +1,4 @@
-"""Fetch-log and ingest jobs against their reference SQL, on sf0.01 and on the odd-rows tables."""
+"""Fetch-log and ingest jobs against their check SQL, on sf0.01 and on the odd-rows tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Lake round-trip jobs against their reference SQL."""
+"""Lake round-trip jobs against their check SQL."""
 
 from __future__ import annotations
 

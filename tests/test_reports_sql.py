@@ -1,4 +1,4 @@
-"""Every report job against its reference SQL, on the sf0.01 tables and on the odd-rows tables."""
+"""Every report job against its check SQL, on the sf0.01 tables and on the odd-rows tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Repost groups: against a brute-force union-find on built rows, and against reference SQL."""
+"""Repost groups: against a brute-force union-find on built rows, and against check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Streaming jobs: final results against reference SQL, and stop/restart without loss or duplicates."""
+"""Streaming jobs: final results against check SQL, and stop/restart without loss or duplicates."""
 
 from __future__ import annotations
 
