@@ -87,7 +87,10 @@ def fetch_items(rank_lists: DataFrame, fetches: DataFrame, n: int = DEFAULT_TOP_
     pick = F.max(F.struct(
         F.col("attempt"), (-F.col("fetch_id")).alias("neg_fetch_id"),
         "fetch_id", "http_status", "error", "body"))
-    best = fetches.groupBy("run_id", F.col("item_id")).agg(pick.alias("r")).select(
+    # Only records of listed items matter; the listed keys (runs x n) are small, so this semi-join
+    # prunes the fetch log before any body is sorted or shuffled.
+    wanted = fetches.join(listed.select("run_id", "item_id"), ["run_id", "item_id"], "left_semi")
+    best = wanted.groupBy("run_id", F.col("item_id")).agg(pick.alias("r")).select(
         "run_id", "item_id", "r.fetch_id", "r.http_status", "r.error", "r.body")
     return listed.join(best, ["run_id", "item_id"], "inner").select(
         "run_id", "run_date", "item_id", "fetch_id", "http_status", "error", "body",
