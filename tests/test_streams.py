@@ -20,8 +20,12 @@ from tests.compare import assert_same
     (S.stream_quality_audit, S.STREAM_QUALITY_AUDIT_SQL),
     (S.stream_new_partitions, S.STREAM_NEW_PARTITIONS_SQL),
 ], ids=["run_totals", "quality_audit", "new_partitions"])
-def test_stream_matches_sql(spark, sf001, job, sql):
-    assert assert_same(job(spark, sf001), sf001, sql) > 0
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_matches_sql(spark, request, folder, job, sql):
+    tables_dir = request.getfixturevalue(folder)
+    n = assert_same(job(spark, tables_dir), tables_dir, sql)
+    if folder == "sf001":
+        assert n > 0
 
 
 def test_incremental_load_equals_batch_normalisation(spark, sf001):
