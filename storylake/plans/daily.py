@@ -18,6 +18,7 @@ from storylake.plans.ingest import DEFAULT_RUN_TS, NORMALIZE_STORIES_SQL
 from storylake.schemas import PARTITION_COLUMNS, STORY_COLUMNS
 from storylake.session import read_table, spread_for_cpu, work_dir
 from storylake.sources import catalog, lake
+from storylake.sources.fetch import Fetcher, fetch_listed
 
 
 class RunFailed(RuntimeError):
@@ -91,12 +92,26 @@ def _register(spark: SparkSession, layout: LakeLayout, dates: DataFrame) -> None
     catalog.add_partitions(spark, qualified, parts)
 
 
-def ingest_run(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, run_id: int, layout: LakeLayout,
-               run_ts: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+def _live_records(run: DataFrame, fetcher: Fetcher, n: int, max_concurrency: int) -> DataFrame:
+    """Fetch the run's first ``n`` listed positions live; one record per position."""
+    listed = top_ids(run, n).where(F.col("item_id").isNotNull())
+    fetched = fetch_listed(listed, fetcher, max_concurrency=max_concurrency)
+    return fetched.select(
+        F.monotonically_increasing_id().alias("fetch_id"), "run_id", "run_date", "item_id",
+        F.lit(1).alias("attempt"), "fetched_at", F.current_timestamp().alias("landed_at"), "http_status", "error",
+        "body")
+
+
+def ingest_run(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame | None, run_id: int,
+               layout: LakeLayout, run_ts: str, n: int = DEFAULT_TOP_N, fetcher: Fetcher | None = None,
+               max_concurrency: int = 20) -> DataFrame:
     """Load one run end to end and return the lake partition of its date after the load.
 
-    Raises ``RunFailed`` (changing nothing) when the run's list fetch failed. With no story the
-    date's folder is still replaced, leaving it empty, and the manifest records 0 and 0.
+    Items come from the fetch log ``fetches`` (the run's highest attempt), or, with a ``fetcher``,
+    are fetched live with at most ``max_concurrency`` calls in flight; either way the records are
+    landed once before anything else reads them. Raises ``RunFailed`` (changing nothing) when the
+    run's list fetch failed. With no story the date's folder is still replaced, leaving it empty,
+    and the manifest records 0 and 0.
     """
     run = rank_lists.where(F.col("run_id") == run_id)
     found = run.select("run_date", F.col("ids").isNull().alias("failed")).take(1)
@@ -104,7 +119,8 @@ def ingest_run(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, r
         raise RunFailed(f"run {run_id}: no ranked list to load")
     run_date = found[0]["run_date"]
 
-    landed = _land(_run_records(fetches, run, n), f"{layout.landing_root}/run_id={run_id}")
+    records = _live_records(run, fetcher, n, max_concurrency) if fetcher else _run_records(fetches, run, n)
+    landed = _land(records, f"{layout.landing_root}/run_id={run_id}")
     stories, rejects = _split(landed, run_ts)
     _quarantine(rejects, layout.quarantine_root)
 
