@@ -52,7 +52,6 @@ def _land_in_waves(spark, sf001, landing, waves):
 def test_incremental_restart_has_no_gap_or_duplicate(spark, sf001):
     base = work_dir(spark, "restart")
     landing = f"{base}/landing"
-    os.makedirs(landing, exist_ok=True)
     _land_in_waves(spark, sf001, landing, 1)
     stream = lambda: fs.read_fetch_stream(spark, landing + "/*", max_files_per_trigger=1)
     fs.start_incremental_load(stream(), f"{base}/out", f"{base}/ck").awaitTermination()
@@ -68,7 +67,6 @@ def test_incremental_restart_has_no_gap_or_duplicate(spark, sf001):
 def test_run_totals_restart_keeps_counts(spark, sf001):
     base = work_dir(spark, "totals")
     landing = f"{base}/landing"
-    os.makedirs(landing, exist_ok=True)
     _land_in_waves(spark, sf001, landing, 1)
     stream = lambda: fs.read_fetch_stream(spark, landing + "/*", max_files_per_trigger=1)
     fs.start_run_totals(stream(), f"{base}/out", f"{base}/ck").awaitTermination()
