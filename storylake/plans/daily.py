@@ -1,9 +1,10 @@
 """End-to-end loads: one run (``ingest_run``) or a range of dates at once (``backfill``).
 
-A load cuts the run's ranked list, takes the run's fetch records from the fetch log, lands them
-(so no later action fetches again), normalises the stories, quarantines the rest, replaces the
-date folders in the lake, registers the partitions in the catalog and writes the manifests last.
-Loads are deterministic for a given ``run_ts``: rerunning one gives the same lake.
+A load cuts the run's ranked list, takes the run's fetch records from the fetch log (or fetches
+them live through ``sources.fetch``), lands them classified (so no later action fetches or parses
+again), normalises the stories, quarantines the rest, replaces the date folders in the lake,
+registers the partitions in the catalog and writes the manifests last. Loads from the fetch log are
+deterministic for a given ``run_ts``: rerunning one gives the same lake.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct_records, story_rows, top_ids
 from storylake.functions.text import day_path
+from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct_records, story_rows, top_ids
 from storylake.plans.ingest import DEFAULT_RUN_TS, NORMALIZE_STORIES_SQL
 from storylake.schemas import PARTITION_COLUMNS, STORY_COLUMNS
 from storylake.session import read_table, spread_for_cpu, work_dir
