@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -74,3 +75,40 @@ def test_run_totals_restart_keeps_counts(spark, sf001):
     fs.start_run_totals(stream(), f"{base}/out", f"{base}/ck").awaitTermination()
     assert_same(spark.read.parquet(f"{base}/out").select("run_date", "story_records", "top_score"), sf001,
                 S.STREAM_RUN_TOTALS_SQL)
+
+
+def _batch_windows(records, closed_before):
+    outcome = fs.fetch_outcome()
+    return {
+        (r["window_start"], r["outcome"]): r["fetches"]
+        for r in (records.dropDuplicates(["fetch_id"])
+                  .groupBy(F.window("fetched_at", "1 hour").alias("w"), outcome.alias("outcome"))
+                  .agg(F.count(F.lit(1)).alias("fetches"))
+                  .where(F.col("w.end") <= F.lit(closed_before))
+                  .select(F.col("w.start").alias("window_start"), "outcome", "fetches").collect())
+    }
+
+
+def test_fetch_windows_match_batch_counts_for_closed_windows(spark, sf001):
+    records = read_table(spark, sf001, "item_fetches")
+    got = {(r["window_start"], r["outcome"]): r["fetches"] for r in S.stream_fetch_windows(spark, sf001).collect()}
+    newest = records.agg(F.max("fetched_at")).first()[0]
+    closed_before = newest - dt.timedelta(hours=6)
+    assert got and got == _batch_windows(records, closed_before)
+
+
+def test_fetch_windows_drop_records_past_the_cutoff(spark, sf001):
+    base = work_dir(spark, "windows")
+    records = read_table(spark, sf001, "item_fetches")
+    newer = records.where(F.col("run_date") >= "2024-02-01")
+    older = records.where(F.col("run_date") < "2024-01-01")
+    newer.coalesce(1).write.parquet(f"{base}/landing/wave=0")
+    stream = fs.read_fetch_stream(spark, f"{base}/landing/*", max_files_per_trigger=1)
+    fs.start_fetch_windows(stream, f"{base}/out", f"{base}/ck").awaitTermination()
+    older.coalesce(1).write.parquet(f"{base}/landing/wave=1")
+    fs.start_fetch_windows(fs.read_fetch_stream(spark, f"{base}/landing/*", max_files_per_trigger=1),
+                           f"{base}/out", f"{base}/ck").awaitTermination()
+    out = spark.read.parquet(f"{base}/out")
+    # The second wave was fetched weeks before the watermark: none of its windows is counted.
+    assert out.where(F.col("window_start") < "2024-01-01").count() == 0
+    assert out.where(F.col("window_start") >= "2024-02-01").count() > 0
