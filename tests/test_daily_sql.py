@@ -48,3 +48,30 @@ def test_empty_rerun_clears_day_and_failed_list_raises(spark, sf001):
     failed = spark.createDataFrame([(1, "2024-01-01", None)], "run_id long, run_date string, ids array<bigint>")
     with pytest.raises(D.RunFailed):
         D.ingest_run(spark, failed, fetches, 1, layout, "T3")
+
+
+def test_backfill_rerun_gives_same_lake_and_keeps_other_dates(spark, sf001):
+    lists, fetches = read_table(spark, sf001, "rank_lists"), read_table(spark, sf001, "item_fetches")
+    layout = D.LakeLayout(work_dir(spark, "t"), table="backfill_rerun")
+    outside = spark.createDataFrame(
+        # A made-up story row on a date outside the backfill range.
+        [(1, "kept", "", "", "a", 1, 0, 0, [], "", 1, "story", "2023-11-30", "old")],
+        "id long, title string, url string, domain string, by string, score long, descendants long, "
+        "kids_count long, kids array<bigint>, text string, time long, type string, run_date string, run_ts string")
+    lake.write_lake(outside, layout.lake_root)
+
+    def snapshot():
+        return sorted(lake.read_lake(spark, layout.lake_root).drop("kids").collect(), key=repr)
+
+    D.backfill(spark, lists, fetches, "2023-12-01", "2024-02-29", layout, "T")
+    first = snapshot()
+    D.backfill(spark, lists, fetches, "2023-12-01", "2024-02-29", layout, "T")
+    assert snapshot() == first
+    assert [r for r in first if r["run_date"] == "2023-11-30"]
+    loaded_dates = {r["run_date"] for r in lists.where(F.col("ids").isNotNull()).select("run_date").collect()}
+    manifests = lake.read_manifests(spark, layout.manifest_root).collect()
+    assert {m["run_date"] for m in manifests} == loaded_dates
+    counts = {}
+    for r in first:
+        counts[r["run_date"]] = counts.get(r["run_date"], 0) + 1
+    assert all(m["record_count"] == counts.get(m["run_date"], 0) for m in manifests)

@@ -112,3 +112,26 @@ def test_fetch_windows_drop_records_past_the_cutoff(spark, sf001):
     # The second wave was fetched weeks before the watermark: none of its windows is counted.
     assert out.where(F.col("window_start") < "2024-01-01").count() == 0
     assert out.where(F.col("window_start") >= "2024-02-01").count() > 0
+
+
+def test_new_partitions_announced_once_across_restarts(spark, sf001):
+    base = work_dir(spark, "announce")
+    listing = read_table(spark, sf001, "lake_files")
+    catalog = read_table(spark, sf001, "catalog_partitions")
+    micros = listing.withColumn("m", F.unix_micros("modified_at").cast("double"))
+    cut = micros.approxQuantile("m", [0.5], 0.0)[0]
+    first = micros.where(F.col("m") <= cut).drop("m")
+    second = micros.where(F.col("m") > cut).drop("m")
+    schema = "path string, bytes bigint, modified_at timestamp"
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/landing/*")
+        fs.start_new_partitions(stream, catalog, S.LAKE_ROOT, f"{base}/out", f"{base}/ck").awaitTermination()
+
+    first.coalesce(1).write.parquet(f"{base}/landing/wave=0")
+    run()
+    second.coalesce(1).write.parquet(f"{base}/landing/wave=1")
+    run()
+    got = fs.read_announced_partitions(spark, f"{base}/out")
+    assert got.count() == got.select("year", "month", "day").distinct().count()
+    assert_same(got, sf001, S.STREAM_NEW_PARTITIONS_SQL)
