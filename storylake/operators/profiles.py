@@ -233,8 +233,11 @@ def domain_share_trend(stories: DataFrame) -> DataFrame:
     week = F.date_format(F.date_trunc("week", F.to_date("run_date")), "yyyy-MM-dd")
     per_week = (stories.where(_nonempty("domain"))
                 .groupBy(week.alias("week_start"), "domain").agg(F.count(F.lit(1)).alias("rows")))
-    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("week_start"))
-    shared = per_week.withColumn("share", share)
+    # Week totals are one row per week: joining them back keeps every domain's share computation
+    # spread over all tasks instead of gathering each week's domains into one window partition.
+    totals = per_week.groupBy("week_start").agg(F.sum("rows").alias("_week_rows"))
+    shared = per_week.join(totals, "week_start").withColumn("share", F.col("rows") / F.col("_week_rows")).drop(
+        "_week_rows")
     w = Window.partitionBy("domain").orderBy("week_start")
     return shared.select("week_start", "domain", "rows", "share",
                          F.lag("week_start").over(w).alias("prev_week_start"),
