@@ -133,3 +133,16 @@ def run_fetch_throughput(rank_lists: DataFrame, fetches: DataFrame) -> DataFrame
 def reject_summary(fetches: DataFrame) -> DataFrame:
     """Rejected fetch records per run date and reason, to watch bad bodies over time."""
     return reject_items(fetches).groupBy("run_date", "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+def run_duplicate_ids(rank_lists: DataFrame, n: int = 500) -> DataFrame:
+    """Per run, the IDs listed more than once within its first ``n`` positions, with every position.
+
+    Each listed copy is fetched and loaded, so these IDs give a run's date repeated rows.
+    """
+    return (
+        top_ids(rank_lists, n).where(F.col("item_id").isNotNull())
+        .groupBy("run_id", "run_date", "item_id")
+        .agg(F.count(F.lit(1)).alias("times"), F.sort_array(F.collect_list("rank")).alias("positions"))
+        .where(F.col("times") > 1)
+    )

@@ -243,3 +243,19 @@ def domain_share_trend(stories: DataFrame) -> DataFrame:
                          F.lag("week_start").over(w).alias("prev_week_start"),
                          F.lag("share").over(w).alias("prev_share")).withColumn(
         "share_change", F.col("share") - F.col("prev_share"))
+
+
+def story_reappearances(stories: DataFrame) -> DataFrame:
+    """Stories that leave the lake and come back: each return after one or more missing dates.
+
+    One row per (id, back_date) where the previous date the story was seen lies more than one day
+    earlier; ``gap_days`` counts the calendar days between the two dates.
+    """
+    w = Window.partitionBy("id").orderBy("d")
+    seen = stories.where(F.col("id").isNotNull()).select("id", as_date("run_date").alias("d")).distinct()
+    return (
+        seen.select("id", "d", F.lag("d").over(w).alias("prev"))
+        .where(F.datediff("d", "prev") > 1)
+        .select("id", iso_date("prev").alias("left_date"), iso_date("d").alias("back_date"),
+                F.datediff("d", "prev").alias("gap_days"))
+    )

@@ -309,3 +309,18 @@ WITH {CLASSIFIED_RECORDS_SQL}
 SELECT run_date, kind AS reason, CAST(COUNT(*) AS BIGINT) AS records FROM classified WHERE kind <> 'story'
 GROUP BY run_date, kind
 """
+
+
+def run_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch_audit.run_duplicate_ids(_lists(spark, tables_dir))
+
+
+RUN_DUPLICATE_IDS_SQL = """
+WITH pos AS (
+    SELECT run_id, run_date, generate_subscripts(ids[1:500], 1) AS rank, unnest(ids[1:500]) AS item_id
+    FROM rank_lists WHERE ids IS NOT NULL
+)
+SELECT run_id, run_date, item_id, CAST(COUNT(*) AS BIGINT) AS times, list_sort(list(CAST(rank AS INTEGER))) AS positions
+FROM pos WHERE item_id IS NOT NULL
+GROUP BY run_id, run_date, item_id HAVING COUNT(*) > 1
+"""

@@ -486,3 +486,16 @@ SELECT week_start, domain, CAST(rows AS BIGINT) AS rows, share,
        share - LAG(share) OVER (PARTITION BY domain ORDER BY week_start) AS share_change
 FROM s
 """
+
+
+def story_reappearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.story_reappearances(_stories(spark, tables_dir))
+
+
+STORY_REAPPEARANCES_SQL = """
+WITH seen AS (SELECT DISTINCT id, CAST(run_date AS DATE) AS d FROM story_snapshots WHERE id IS NOT NULL),
+l AS (SELECT id, d, LAG(d) OVER (PARTITION BY id ORDER BY d) AS prev FROM seen)
+SELECT id, strftime(prev, '%Y-%m-%d') AS left_date, strftime(d, '%Y-%m-%d') AS back_date,
+       CAST(date_diff('day', prev, d) AS INTEGER) AS gap_days
+FROM l WHERE date_diff('day', prev, d) > 1
+"""

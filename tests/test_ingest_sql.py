@@ -23,6 +23,7 @@ CASES = [
     (I.run_yield, I.RUN_YIELD_SQL),
     (I.run_fetch_throughput, I.RUN_FETCH_THROUGHPUT_SQL),
     (I.reject_summary, I.REJECT_SUMMARY_SQL),
+    (I.run_duplicate_ids, I.RUN_DUPLICATE_IDS_SQL),
 ]
 
 
@@ -31,5 +32,5 @@ CASES = [
 def test_ingest_job_matches_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     n = assert_same(job(spark, tables_dir), tables_dir, sql)
-    if folder == "sf001":
+    if folder == "sf001" and job is not I.run_duplicate_ids:  # no list repeats an ID at this scale
         assert n > 0

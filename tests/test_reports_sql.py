@@ -33,6 +33,7 @@ CASES = [
     (R.lake_rule_violations, R.LAKE_RULE_VIOLATIONS_SQL),
     (R.rank_movement, R.RANK_MOVEMENT_SQL),
     (R.author_domains, R.AUTHOR_DOMAINS_SQL),
+    (R.story_reappearances, R.STORY_REAPPEARANCES_SQL),
     (R.domain_share_trend, R.DOMAIN_SHARE_TREND_SQL),
 ]
 

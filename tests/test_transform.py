@@ -70,3 +70,14 @@ def test_top_ids_keeps_rank_nulls_and_repeats(spark):
         [(1, "d", [5, None, 5, 7]), (2, "d", None), (3, "d", [])], "run_id long, run_date string, ids array<bigint>")
     got = [(r["run_id"], r["rank"], r["item_id"]) for r in top_ids(lists, 3).orderBy("run_id", "rank").collect()]
     assert got == [(1, 1, 5), (1, 2, None), (1, 3, 5)]
+
+
+def test_run_duplicate_ids_lists_every_position(spark):
+    from storylake.operators.fetch_audit import run_duplicate_ids
+
+    lists = spark.createDataFrame(
+        [(1, "d", [5, None, 5, 7, 5, None]), (2, "d", [7, 8]), (3, "d", None)],
+        "run_id long, run_date string, ids array<bigint>")
+    got = [(r["run_id"], r["item_id"], r["times"], r["positions"]) for r in run_duplicate_ids(lists).collect()]
+    assert got == [(1, 5, 3, [1, 3, 5])]
+    assert run_duplicate_ids(lists, n=2).count() == 0
