@@ -22,8 +22,12 @@ ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
 def read_fetch_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Fetch records landing as parquet files in ``folder`` (optionally only files matching a glob)."""
+                      max_files_per_trigger: int = 1000) -> DataFrame:
+    """Fetch records landing as parquet files in ``folder`` (optionally only files matching a glob).
+
+    ``max_files_per_trigger`` caps one micro-batch, so a backlog after a stop is worked off in
+    bounded batches rather than in one batch holding everything.
+    """
     reader = spark.readStream.schema(FETCH_RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
