@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from storylake.operators.partitions import new_partitions
 from storylake.schemas import PARTITION_COLUMNS, STORY_SCHEMA
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -113,4 +114,22 @@ def evolve_schema(spark: SparkSession, qualified: str, paths: list[str], samplin
     return [f.name for f in added]
 
 
-__all__ = ["add_partitions", "evolve_schema", "register_table", "repair_table", "table_columns"]
+__all__ = ["add_partitions", "crawl_new_partitions", "evolve_schema", "register_table", "repair_table",
+           "table_columns"]
+
+
+def crawl_new_partitions(spark: SparkSession, qualified: str, listing: DataFrame, root: str) -> list[str]:
+    """Look only at date folders the table does not know yet: evolve the schema from their files and
+    register them. ``listing`` is an object listing ``(path, bytes, modified_at)`` of the lake.
+
+    Returns the locations registered. Known partitions are neither re-read nor changed.
+    """
+    db, tb = qualified.split(".", 1)
+    known = spark.sql(f"SHOW PARTITIONS {_ident(db)}.{_ident(tb)}").select(
+        *[F.regexp_extract("partition", rf"{c}=([^/]*)", 1).alias(c) for c in PARTITION_COLUMNS])
+    fresh = new_partitions(listing, known, root).collect()
+    if not fresh:
+        return []
+    evolve_schema(spark, qualified, [r["location"] for r in fresh])
+    add_partitions(spark, qualified, spark.createDataFrame(fresh))
+    return [r["location"] for r in fresh]

@@ -97,3 +97,25 @@ def test_register_is_idempotent_and_leaves_data(spark, scratch):
     catalog.register_table(spark, "storylake_test", name, root)
     assert spark.table(q).count() == 2
     assert sorted(os.listdir(os.path.join(root, "year=2024/month=01/day=05"))) == files
+
+
+def _listing(spark, root):
+    # An object listing of the lake's data files, read from the files themselves.
+    return (spark.read.text(root + "/year=*/month=*/day=*").select(F.input_file_name().alias("path")).distinct()
+            .select("path", F.lit(1).cast("long").alias("bytes"), F.current_timestamp().alias("modified_at")))
+
+
+def test_crawl_looks_only_at_new_folders(spark, scratch):
+    root = "file://" + os.path.join(scratch, "lake")
+    lake.write_lake(_rows(spark, ["2024-01-05"]), root)
+    name = "crawl_" + os.path.basename(scratch).replace("-", "_")
+    q = catalog.register_table(spark, "storylake_test", name, root)
+    first = catalog.crawl_new_partitions(spark, q, _listing(spark, root), root)
+    assert [p.rsplit("/", 3)[-3:] for p in first] == [["year=2024", "month=01", "day=05"]]
+    assert spark.table(q).count() == 2
+    lake.write_lake(_rows(spark, ["2024-01-25"]).withColumn("rank", F.lit(4).cast("long")), root)
+    second = catalog.crawl_new_partitions(spark, q, _listing(spark, root), root)
+    assert [p.rsplit("/", 1)[-1] for p in second] == ["day=25"]
+    t = spark.table(q)
+    assert "rank" in t.columns and t.count() == 4 and t.where("rank = 4").count() == 2
+    assert catalog.crawl_new_partitions(spark, q, _listing(spark, root), root) == []
