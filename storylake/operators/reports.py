@@ -55,6 +55,20 @@ def round_half_up(numerator: Column, denominator: Column, digits: int) -> Column
     return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
 
 
+def since(stories: DataFrame, bound: str, prune_partitions: bool = False) -> DataFrame:
+    """Rows with ``run_date >= bound`` (ISO strings compare as dates).
+
+    With ``prune_partitions`` the same bound is also applied to the ``year-month-day`` partition
+    values, so a partitioned lake scan skips older folders. Use it only on lakes whose folders are
+    derived from ``run_date`` (as ``sources.lake.write_lake`` does); a row filed under an older
+    folder than its run date would otherwise be skipped.
+    """
+    out = stories.where(F.col("run_date") >= bound)
+    if prune_partitions:
+        out = out.where(F.concat_ws("-", "year", "month", "day") >= bound)
+    return out
+
+
 def _date_parts(date: str) -> tuple[str, str, str]:
     y, m, d = date.split("-")
     return y.zfill(4), m.zfill(2), d.zfill(2)
@@ -98,14 +112,15 @@ def daily_summary(stories: DataFrame, year: str = "2024", months: Sequence[str]
     )
 
 
-def top_domains(stories: DataFrame, as_of: str = "2024-01-30", days: int = 7, k: int = 20) -> DataFrame:
+def top_domains(stories: DataFrame, as_of: str = "2024-01-30", days: int = 7, k: int = 20,
+                prune_partitions: bool = False) -> DataFrame:
     """Non-empty domains by total score over run dates from ``as_of - days`` on.
 
     The window has a lower bound only: dates after ``as_of`` count too. Ties: domain ascending.
+    ``prune_partitions``: see ``since``.
     """
-    since = _shift(as_of, -days)
     return (
-        stories.where(_nonempty("domain") & (F.col("run_date") >= since))
+        since(stories, _shift(as_of, -days), prune_partitions).where(_nonempty("domain"))
         .groupBy("domain")
         .agg(F.count(F.lit(1)).alias("story_count"), F.sum("score").alias("total_score"),
              F.avg("score").alias("avg_score"), F.max("score").alias("best_score"))
@@ -204,19 +219,20 @@ def score_buckets(stories: DataFrame, edges: Sequence[int] = SCORE_EDGES) -> Dat
 
 
 def domain_velocity(stories: DataFrame, as_of: str = "2024-01-30", min_stories: int = 3,
-                    k: int = 20) -> DataFrame:
+                    k: int = 20, prune_partitions: bool = False) -> DataFrame:
     """Domains gaining rows this week over last week, with this week's mean score.
 
     This week is ``run_date >= as_of - 7`` (eight dates with ``as_of`` and no upper bound), last week
     ``as_of - 14`` to ``as_of - 8``, so steady traffic shows a positive delta. Both weeks come from one
     aggregation, so the lake is scanned and shuffled once. Domains need ``min_stories`` rows this week;
     those seen only last week are absent. The mean is rounded half up to 1 decimal.
+    ``prune_partitions``: see ``since``.
     """
     this_from, last_from, last_to = _shift(as_of, -7), _shift(as_of, -14), _shift(as_of, -8)
     this_week = F.col("run_date") >= this_from
     last_week = F.col("run_date").between(last_from, last_to)
     return (
-        stories.where(_nonempty("domain") & (F.col("run_date") >= last_from))
+        since(stories, last_from, prune_partitions).where(_nonempty("domain"))
         .groupBy("domain")
         .agg(F.count_if(this_week).alias("stories_this_week"),
              F.count_if(last_week).alias("stories_last_week"),

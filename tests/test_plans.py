@@ -50,3 +50,22 @@ def test_top_k_per_day_limits_before_shuffle(spark, sf001):
 def test_no_python_in_plan(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_range_reports_prune_partitions_on_request(spark, sf001):
+    root = work_dir(spark, "plan")
+    stories = read_table(spark, sf001, "story_snapshots")
+    lake.write_lake(lake.with_partitions(stories.drop("year", "month", "day")), root)
+    lake_rows = lake.read_lake(spark, root)
+    exact = OR.top_domains(lake_rows).collect()
+    pruned = OR.top_domains(lake_rows, prune_partitions=True)
+    assert pruned.collect() == exact
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plans = [_plan(pruned), _plan(OR.domain_velocity(lake_rows, prune_partitions=True))]
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    for plan in plans:
+        assert "concat_ws(-, year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert OR.domain_velocity(lake_rows, prune_partitions=True).collect() == OR.domain_velocity(lake_rows).collect()
