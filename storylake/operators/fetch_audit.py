@@ -35,11 +35,12 @@ def item_type_counts(fetches: DataFrame) -> DataFrame:
     parsed = fetches.select("fetch_id", "run_date", parse_body("body").alias("_v"))
     typed = parsed.select("fetch_id", "run_date", is_object(F.col("_v")).alias("is_object"),
                           raw_type(F.col("_v")).alias("item_type"))
+    # Counted conditionally and filtered on the count, so no test reaches the body parse twice.
     return (
         distinct_records(typed)
-        .where("is_object")
         .groupBy("run_date", "item_type")
-        .agg(F.count(F.lit(1)).alias("records"))
+        .agg(F.count_if("is_object").alias("records"))
+        .where(F.col("records") > 0)
     )
 
 

@@ -2,7 +2,11 @@
 
 Every function here is a transformation of DataFrames; none triggers an action. A fetch record is
 a row of the fetch log (``item_fetches``); its ``fetch_id`` identifies it and repeated deliveries of
-one record are identical copies, so records are deduplicated on ``fetch_id`` first.
+one record are identical copies, so each record counts once.
+
+Bodies are parsed once per record. Catalyst pushes a filter on a de-duplication key down into the
+projection that parses the body and would parse it again for the filter, so rows are selected by
+``kind``, which leaves the de-duplication as an aggregate value, or by tests that read one.
 """
 
 from __future__ import annotations
@@ -112,6 +116,15 @@ def parse_items(fetches: DataFrame) -> DataFrame:
     )
 
 
+def story_items(fetches: DataFrame) -> DataFrame:
+    """The ``parse_items`` rows whose type is exactly ``story``, selected by kind (one parse per body)."""
+    return (
+        unique_classified(fetches)
+        .where(F.col("kind") == "story")
+        .select("fetch_id", "run_id", "run_date", *RAW_KEYS)
+    )
+
+
 def filter_stories(items: DataFrame) -> DataFrame:
     """Keep parsed items whose type is exactly ``story`` (case and white space matter)."""
     return items.where(F.col("type") == F.lit("story"))
@@ -149,7 +162,7 @@ def normalize_stories(fetches: DataFrame, run_ts: str) -> DataFrame:
     absent or null counts 0; ``kids`` keeps its order ([] when missing) and ``kids_count`` is its
     length; ``domain`` is the root domain of the URL; ``run_ts`` stamps every row of the run.
     """
-    return story_rows(filter_stories(parse_items(fetches)), run_ts)
+    return story_rows(story_items(fetches), run_ts)
 
 
 def reject_items(fetches: DataFrame) -> DataFrame:
@@ -167,7 +180,8 @@ def reject_items(fetches: DataFrame) -> DataFrame:
 
 def url_domains(stories_or_items: DataFrame) -> DataFrame:
     """One row per distinct non-null URL with its root domain."""
-    return (
-        stories_or_items.select("url").where(F.col("url").isNotNull()).distinct()
-        .select("url", root_domain("url").alias("domain"))
-    )
+    urls = stories_or_items.groupBy("url").agg(F.count(F.lit(1)).alias("_rows"))
+    # One predicate over the URL and the row count: a test on the URL alone would be pushed below
+    # the grouping, into the projection that parses item bodies.
+    has_url = F.when(F.col("url").isNull(), F.lit(0)).otherwise(F.col("_rows")) > 0
+    return urls.where(has_url).select("url", root_domain("url").alias("domain"))

@@ -118,7 +118,7 @@ FROM classified WHERE kind IN ('story', 'not_story')
 
 
 def filter_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.filter_stories(ingest.parse_items(_fetches(spark, tables_dir)))
+    return ingest.story_items(_fetches(spark, tables_dir))
 
 
 FILTER_STORIES_SQL = f"""
@@ -151,7 +151,7 @@ FROM items
 
 
 def root_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.url_domains(ingest.filter_stories(ingest.parse_items(_fetches(spark, tables_dir))))
+    return ingest.url_domains(ingest.story_items(_fetches(spark, tables_dir)))
 
 
 ROOT_DOMAIN_SQL = f"""

@@ -69,3 +69,11 @@ def test_range_reports_prune_partitions_on_request(spark, sf001):
     for plan in plans:
         assert "concat_ws(-, year" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert OR.domain_velocity(lake_rows, prune_partitions=True).collect() == OR.domain_velocity(lake_rows).collect()
+
+
+@pytest.mark.parametrize("job", [
+    ingest.parse_items, ingest.filter_stories, ingest.normalize_stories, ingest.root_domain, ingest.reject_items,
+    ingest.item_type_counts, ingest.run_yield, ingest.reject_summary, ingest.unknown_fields,
+], ids=lambda j: j.__name__)
+def test_each_body_is_parsed_once(spark, sf001, job):
+    assert _plan(job(spark, sf001)).count("parseJson") == 1
