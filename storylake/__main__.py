@@ -36,7 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     job = resolve(args.job)
-    spark = SparkSession.builder.appName(f"storylake {args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"storylake {args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = job(spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
