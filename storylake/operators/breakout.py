@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
@@ -87,3 +88,28 @@ def breakout_stories(stories: DataFrame, high_score: int = HIGH_SCORE, train_sha
         "id", "first_seen", "first_score", "later_peak_score", "broke_out",
         vector_to_array("probability")[1].alias("breakout_probability"),
         (F.col("prediction") == 1.0).alias("predicted"), "split")
+
+
+def breakout_evaluation(scored: DataFrame) -> DataFrame:
+    """Quality of ``breakout_stories`` per split: stories, breakouts, predicted breakouts, precision,
+    recall and the area under the ROC curve of the predicted probability.
+
+    Counts are one aggregation; the AUC comes from MLlib's binned evaluator, which reads the scores
+    distributed and returns one number per split.
+    """
+    spark = scored.sparkSession
+    counts = scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("stories"), F.count_if("broke_out").alias("breakouts"),
+        F.count_if("predicted").alias("predicted"), F.count_if(F.col("predicted") & F.col("broke_out")).alias("hits"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="breakout_probability", labelCol="_label")
+    labelled = scored.withColumn("_label", F.col("broke_out").cast("double"))
+    aucs = []
+    for split in ("train", "test"):
+        part = labelled.where(F.col("split") == split)
+        has_both = part.agg(F.countDistinct("_label")).first()[0] == 2
+        aucs.append((split, float(evaluator.evaluate(part)) if has_both else None))
+    auc = spark.createDataFrame(aucs, "split string, auc double")
+    return counts.join(auc, "split", "left").select(
+        "split", "stories", "breakouts", "predicted",
+        (F.col("hits") / F.nullif(F.col("predicted"), F.lit(0))).alias("precision"),
+        (F.col("hits") / F.nullif(F.col("breakouts"), F.lit(0))).alias("recall"), "auc")

@@ -499,3 +499,7 @@ SELECT id, strftime(prev, '%Y-%m-%d') AS left_date, strftime(d, '%Y-%m-%d') AS b
        CAST(date_diff('day', prev, d) AS INTEGER) AS gap_days
 FROM l WHERE date_diff('day', prev, d) > 1
 """
+
+
+def breakout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakout.breakout_evaluation(breakout.breakout_stories(_stories(spark, tables_dir)).checkpoint())

@@ -24,3 +24,11 @@ def test_held_out_auc_and_labels(spark, sf001):
     bounds = out.groupBy("split").agg(F.min("first_seen").alias("lo"), F.max("first_seen").alias("hi"))
     b = {r["split"]: r for r in bounds.collect()}
     assert b["train"]["hi"] < b["test"]["lo"]
+
+
+def test_evaluation_summarises_both_splits(spark, sf001):
+    got = {r["split"]: r for r in R.breakout_evaluation(spark, sf001).collect()}
+    assert set(got) == {"train", "test"}
+    t = got["test"]
+    assert t["stories"] > t["breakouts"] > 0 and 0 <= t["precision"] <= 1 and 0 <= t["recall"] <= 1
+    assert t["auc"] > 0.8
