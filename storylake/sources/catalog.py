@@ -31,17 +31,20 @@ def _ddl_columns(schema: T.StructType) -> str:
 
 
 def register_table(spark: SparkSession, database: str, table: str, root: str,
-                   schema: T.StructType = STORY_SCHEMA) -> str:
-    """Create the database and an external partitioned JSON table at ``root``, each only if missing.
+                   schema: T.StructType = STORY_SCHEMA, fmt: str = "json") -> str:
+    """Create the database and an external partitioned table at ``root``, each only if missing.
 
-    Running it again changes nothing; data files are never touched. Returns ``database.table``.
+    The table reads the lake's format (JSON by default). Running it again changes nothing; data
+    files are never touched. Returns ``database.table``.
     """
+    if fmt not in ("json", "parquet"):
+        raise ValueError(f"unsupported lake format: {fmt!r}")
     db, tb = _ident(database), _ident(table)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     parts = ", ".join(f"`{c}` string" for c in PARTITION_COLUMNS)
+    options = "OPTIONS (ignoreNullFields 'false', mode 'FAILFAST') " if fmt == "json" else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {db}.{tb} ({_ddl_columns(schema)}, {parts}) USING json "
-        f"OPTIONS (ignoreNullFields 'false', mode 'FAILFAST') "
+        f"CREATE TABLE IF NOT EXISTS {db}.{tb} ({_ddl_columns(schema)}, {parts}) USING {fmt} {options}"
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {_quote(root)}")
     return f"{database}.{table}"
 

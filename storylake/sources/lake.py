@@ -18,22 +18,32 @@ def with_partitions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year", y).withColumn("month", m).withColumn("day", d)
 
 
-def write_lake(rows: DataFrame, root: str, mode: str = "append") -> None:
-    """Write story rows as NDJSON under ``root/year=YYYY/month=MM/day=DD/``.
+def _writer(df: DataFrame, mode: str, fmt: str, compression: str | None):
+    w = df.write.mode(mode).format(fmt)
+    if fmt == "json":
+        w = w.option("ignoreNullFields", "false")
+    if compression:
+        w = w.option("compression", compression)
+    return w
+
+
+def write_lake(rows: DataFrame, root: str, mode: str = "append", fmt: str = "json",
+               compression: str | None = None) -> None:
+    """Write story rows under ``root/year=YYYY/month=MM/day=DD/``, as NDJSON by default.
 
     Partition values are derived from ``run_date`` when absent. Every non-partition column is
     written, nulls as explicit JSON null. ``mode='overwrite'`` replaces only the dates present in
     ``rows`` (dynamic partition overwrite); other dates are untouched. A rebalance on the partition
     columns gives each date few, evenly sized files instead of one file per task and date.
+    ``fmt='parquet'`` (and a ``compression`` such as ``zstd``) suits very large lakes: parquet
+    scans are vectorised and read only the columns a report needs.
     """
     if not set(PARTITION_COLUMNS) <= set(rows.columns):
         rows = with_partitions(rows)
-    (rows.hint("rebalance", *PARTITION_COLUMNS)
-     .write.mode(mode)
+    (_writer(rows.hint("rebalance", *PARTITION_COLUMNS), mode, fmt, compression)
      .option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false")
      .partitionBy(*PARTITION_COLUMNS)
-     .json(root))
+     .save(root))
 
 
 def day_folder(root: str, date: str) -> str:
@@ -41,24 +51,26 @@ def day_folder(root: str, date: str) -> str:
     return f"{root.rstrip('/')}/year={y}/month={m}/day={d}"
 
 
-def replace_day(rows: DataFrame, root: str, date: str) -> None:
+def replace_day(rows: DataFrame, root: str, date: str, fmt: str = "json", compression: str | None = None) -> None:
     """Replace the lake folder of one date with ``rows``, even when ``rows`` is empty.
 
     Only that folder is rewritten; every other date's files stay as they are.
     """
     data_cols = [c for c in rows.columns if c not in PARTITION_COLUMNS]
-    (rows.where(F.col("run_date") == date).select(*data_cols).hint("rebalance")
-     .write.mode("overwrite").option("ignoreNullFields", "false").json(day_folder(root, date)))
+    day = rows.where(F.col("run_date") == date).select(*data_cols).hint("rebalance")
+    _writer(day, "overwrite", fmt, compression).save(day_folder(root, date))
 
 
-def read_lake(spark: SparkSession, root: str, schema=LAKE_SCHEMA) -> DataFrame:
+def read_lake(spark: SparkSession, root: str, schema=LAKE_SCHEMA, fmt: str = "json") -> DataFrame:
     """Read the lake with its declared schema.
 
     Only files inside ``year=/month=/day=`` folders are read; names starting with '_' or '.' are
     skipped, blank lines are skipped, and a malformed line fails the read.
     """
-    return (spark.read.schema(schema).option("mode", "FAILFAST").option("basePath", root)
-            .json(f"{root.rstrip('/')}/year=*/month=*/day=*"))
+    reader = spark.read.schema(schema).format(fmt).option("basePath", root)
+    if fmt == "json":
+        reader = reader.option("mode", "FAILFAST")
+    return reader.load(f"{root.rstrip('/')}/year=*/month=*/day=*")
 
 
 def lake_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -119,3 +119,17 @@ def test_crawl_looks_only_at_new_folders(spark, scratch):
     t = spark.table(q)
     assert "rank" in t.columns and t.count() == 4 and t.where("rank = 4").count() == 2
     assert catalog.crawl_new_partitions(spark, q, _listing(spark, root), root) == []
+
+
+def test_parquet_lake_round_trip_and_table(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    rows = _rows(spark, ["2024-01-05", "2023-12-31"])
+    lake.write_lake(rows, root, fmt="parquet", compression="zstd")
+    back = lake.read_lake(spark, root, fmt="parquet")
+    assert back.count() == 3 and {r["day"] for r in back.collect()} == {"05", "31"}
+    lake.replace_day(rows.limit(0), root, "2024-01-05", fmt="parquet")
+    assert lake.read_lake(spark, root, fmt="parquet").count() == 1
+    name = "pq_" + os.path.basename(scratch).replace("-", "_")
+    q = catalog.register_table(spark, "storylake_test", name, root, fmt="parquet")
+    catalog.repair_table(spark, q)
+    assert spark.table(q).count() == 1
