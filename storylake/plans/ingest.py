@@ -74,6 +74,7 @@ _ROOT_DOMAIN_SQL = """CASE WHEN contains(regexp_extract(COALESCE({u}, ''), '^(?:
 # --- Jobs -----------------------------------------------------------------------------------------
 
 def top_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every ranked list to its first ``n`` positions, keeping the 1-based rank."""
     return ingest.top_ids(_lists(spark, tables_dir))
 
 
@@ -86,6 +87,7 @@ SELECT run_id, run_date, CAST(rank AS INTEGER) AS rank, item_id FROM (
 
 
 def fetch_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Look up each listed ID of each run in the fetch log instead of calling the live service."""
     return ingest.fetch_items(_lists(spark, tables_dir), _fetches(spark, tables_dir))
 
 
@@ -107,6 +109,7 @@ FROM listed l JOIN best b ON l.run_id = b.run_id AND l.item_id = b.item_id
 
 
 def parse_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode bodies into typed item fields, keeping only well-formed, non-empty, typed objects."""
     return ingest.parse_items(_fetches(spark, tables_dir))
 
 
@@ -118,6 +121,7 @@ FROM classified WHERE kind IN ('story', 'not_story')
 
 
 def filter_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``parse_items`` rows whose type is exactly ``story``, selected by kind (one parse per body)."""
     return ingest.story_items(_fetches(spark, tables_dir))
 
 
@@ -129,6 +133,7 @@ FROM classified WHERE kind = 'story'
 
 
 def normalize_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn raw fetch records into the fourteen-column story row, keeping ``fetch_id`` as lineage."""
     return ingest.normalize_stories(_fetches(spark, tables_dir), DEFAULT_RUN_TS)
 
 
@@ -151,6 +156,7 @@ FROM items
 
 
 def root_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct non-null URL with its root domain."""
     return ingest.url_domains(ingest.story_items(_fetches(spark, tables_dir)))
 
 
@@ -163,6 +169,7 @@ SELECT url, {_ROOT_DOMAIN_SQL.format(u="url")} AS domain FROM (
 
 
 def reject_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetch record that cannot become a story, with the first reason that applies."""
     return ingest.reject_items(_fetches(spark, tables_dir))
 
 
@@ -173,6 +180,7 @@ SELECT fetch_id, run_id, run_date, item_id, kind AS reason FROM classified WHERE
 
 
 def fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: distinct fetch records, failures (null body), timeouts, server errors, failure rate."""
     return fetch_audit.fetch_failures(_fetches(spark, tables_dir))
 
 
@@ -188,6 +196,7 @@ FROM records GROUP BY run_id
 
 
 def item_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per run date and raw ``type`` value (a JSON string as written, else null)."""
     return fetch_audit.item_type_counts(_fetches(spark, tables_dir))
 
 
@@ -203,6 +212,7 @@ GROUP BY 1, 2
 
 
 def unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level JSON keys of item bodies that the raw item schema does not know (schema drift)."""
     return fetch_audit.unknown_fields(_fetches(spark, tables_dir))
 
 
@@ -220,6 +230,7 @@ GROUP BY field
 
 
 def late_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that reached the landing area more than ``min_delay_seconds`` after the fetch."""
     return fetch_audit.late_fetches(_fetches(spark, tables_dir))
 
 
@@ -233,6 +244,7 @@ WHERE epoch_us(landed_at) - epoch_us(fetched_at) > CAST(3600 AS BIGINT) * 100000
 
 
 def rank_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed item: how many lists held it (within the first ``n`` positions) and its best rank."""
     return fetch_audit.rank_summary(_lists(spark, tables_dir))
 
 
@@ -251,6 +263,7 @@ FROM per_list GROUP BY item_id
 
 
 def run_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run with a list: IDs listed within the cut, IDs fetched successfully, stories loaded."""
     return fetch_audit.run_yield(_lists(spark, tables_dir), _fetches(spark, tables_dir))
 
 
@@ -279,6 +292,7 @@ WHERE r.ids IS NOT NULL
 
 
 def run_fetch_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: how long the item fetches took and how fast they went."""
     return fetch_audit.run_fetch_throughput(_lists(spark, tables_dir), _fetches(spark, tables_dir))
 
 
@@ -301,6 +315,7 @@ FROM rank_lists l JOIN per_run p USING (run_id)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected fetch records per run date and reason, to watch bad bodies over time."""
     return fetch_audit.reject_summary(_fetches(spark, tables_dir))
 
 
@@ -312,6 +327,7 @@ GROUP BY run_date, kind
 
 
 def run_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the IDs listed more than once within its first ``n`` positions, with every position."""
     return fetch_audit.run_duplicate_ids(_lists(spark, tables_dir))
 
 

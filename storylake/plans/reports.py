@@ -13,6 +13,7 @@ def _stories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One day's highest-scoring rows with link, author and comment counts."""
     return reports.top_stories(_stories(spark, tables_dir))
 
 
@@ -27,6 +28,7 @@ LIMIT 10
 
 
 def top_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``top_stories`` as short headlines: title, domain, author, score and comments."""
     return reports.top_headlines(_stories(spark, tables_dir))
 
 
@@ -40,6 +42,7 @@ LIMIT 10
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date in the chosen months of one year: rows, mean and best score, total comments."""
     return reports.daily_summary(_stories(spark, tables_dir))
 
 
@@ -56,6 +59,7 @@ LIMIT 30
 
 
 def top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-empty domains by total score over run dates from ``as_of - days`` on."""
     return reports.top_domains(_stories(spark, tables_dir))
 
 
@@ -71,6 +75,7 @@ LIMIT 20
 
 
 def self_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest-scoring rows without a link (null or empty URL) and ``score > min_score``."""
     return reports.self_posts(_stories(spark, tables_dir))
 
 
@@ -84,6 +89,7 @@ LIMIT 50
 
 
 def prolific_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors with the most rows scoring above ``min_score``. Ties: author ascending."""
     return reports.prolific_authors(_stories(spark, tables_dir))
 
 
@@ -100,6 +106,7 @@ LIMIT 25
 
 
 def consistent_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors present on more than ``min_days`` distinct run dates. Ties: author ascending."""
     return reports.consistent_authors(_stories(spark, tables_dir))
 
 
@@ -116,6 +123,7 @@ LIMIT 20
 
 
 def score_per_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with ``score > min_score`` and comments, by points per comment rounded to 2 decimals."""
     return reports.score_per_comment(_stories(spark, tables_dir))
 
 
@@ -130,6 +138,7 @@ LIMIT 20
 
 
 def reply_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with more than ``min_comments`` comments, by direct replies; nested = total - direct."""
     return reports.reply_structure(_stories(spark, tables_dir))
 
 
@@ -144,6 +153,7 @@ LIMIT 20
 
 
 def score_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean comments per score band, ordered by the band's least score (null-only last)."""
     return reports.score_buckets(_stories(spark, tables_dir))
 
 
@@ -159,6 +169,7 @@ ORDER BY MIN(score) ASC NULLS LAST
 
 
 def domain_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domains gaining rows this week over last week, with this week's mean score."""
     return reports.domain_velocity(_stories(spark, tables_dir))
 
 
@@ -183,6 +194,7 @@ LIMIT 20
 
 
 def daily_top_story(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, domain and author of each run date's best-scoring row; newest ``k`` dates first."""
     return reports.daily_top_story(_stories(spark, tables_dir))
 
 
@@ -202,6 +214,7 @@ LIMIT 30
 
 
 def quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, newest first: rows and counts of missing URL, author, title and zero scores."""
     return reports.quality_audit(_stories(spark, tables_dir))
 
 
@@ -218,6 +231,7 @@ ORDER BY run_date DESC
 
 
 def repeated_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Story IDs present on more than one distinct run date, with first and last date and best score."""
     return reports.repeated_stories(_stories(spark, tables_dir))
 
 
@@ -233,6 +247,7 @@ LIMIT 20
 
 
 def author_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete activity profile of every non-empty author over the whole lake."""
     return profiles.author_summary(_stories(spark, tables_dir))
 
 
@@ -248,6 +263,8 @@ GROUP BY "by"
 
 
 def story_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per story: first and last date seen, dates present, rows, peak score, score on the last date
+    (the greatest there) and peak comments."""
     return profiles.story_lifecycle(_stories(spark, tables_dir))
 
 
@@ -269,6 +286,7 @@ FROM agg JOIN last USING (id)
 
 
 def score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day score change of each story between consecutive dates it was seen."""
     return profiles.score_changes(_stories(spark, tables_dir))
 
 
@@ -288,6 +306,7 @@ FROM l WHERE prev_run_date IS NOT NULL
 
 
 def domain_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct stories and total score per non-empty domain per run date."""
     return profiles.domain_daily_counts(_stories(spark, tables_dir))
 
 
@@ -301,6 +320,7 @@ GROUP BY run_date, domain
 
 
 def top_stories_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` highest-scoring rows of every run date, ranked 1..k (score desc, then id asc)."""
     return profiles.top_stories_per_day(_stories(spark, tables_dir))
 
 
@@ -316,6 +336,7 @@ SELECT * FROM (
 
 
 def same_day_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories stored more than once on one run date, and whether the copies are identical."""
     return profiles.same_day_duplicates(_stories(spark, tables_dir))
 
 
@@ -331,6 +352,7 @@ HAVING COUNT(*) > 1
 
 
 def reply_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Story-to-reply edges: one row per distinct (run_date, story_id, position, kid_id)."""
     return profiles.reply_edges(_stories(spark, tables_dir))
 
 
@@ -343,6 +365,7 @@ SELECT DISTINCT run_date, story_id, CAST(position AS INTEGER) AS position, kid_i
 
 
 def dedupe_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enforce the lake grain: one row per (run_date, id), keeping the latest write."""
     return profiles.dedupe_snapshots(_stories(spark, tables_dir))
 
 
@@ -366,6 +389,7 @@ FROM (
 
 
 def lake_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking the writer's own invariants, per run date and rule (only rules with breaks)."""
     return profiles.lake_rule_violations(_stories(spark, tables_dir))
 
 
@@ -385,22 +409,27 @@ GROUP BY run_date, rule
 
 
 def daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON array payload of each run date's stories for a reader page, with the row count."""
     return profiles.daily_feed(_stories(spark, tables_dir))
 
 
 def approx_distinct_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact rows and an estimate of distinct non-null story IDs per run date (HyperLogLog++)."""
     return sketches.approx_distinct_stories(_stories(spark, tables_dir))
 
 
 def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of score per run date (values taken from the data)."""
     return sketches.score_quantiles(_stories(spark, tables_dir))
 
 
 def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter domains: every non-empty domain holding at least ``share`` of the rows."""
     return sketches.approx_top_domains(_stories(spark, tables_dir))
 
 
 def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per story id whose group holds at least two ids: the group's least id and its size."""
     return reposts.repost_groups(_stories(spark, tables_dir))
 
 
@@ -432,10 +461,12 @@ FROM comp c JOIN sizes s USING (group_id) WHERE s.group_size >= 2
 
 
 def breakout_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate story with its label, predicted probability and whether it was held out."""
     return breakout.breakout_stories(_stories(spark, tables_dir))
 
 
 def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day movement of each story in the ranked list, between consecutive dates it was ranked."""
     return profiles.rank_movement(_stories(spark, tables_dir))
 
 
@@ -455,6 +486,7 @@ FROM l WHERE prev_run_date IS NOT NULL
 
 
 def author_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author and domain: rows, the author's rows with a domain, and the domain's share of them."""
     return profiles.author_domains(_stories(spark, tables_dir))
 
 
@@ -470,6 +502,8 @@ FROM p
 
 
 def domain_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of lake rows per non-empty domain, with the change against the domain's previous
+    week present (weeks start on Monday)."""
     return profiles.domain_share_trend(_stories(spark, tables_dir))
 
 
@@ -489,6 +523,7 @@ FROM s
 
 
 def story_reappearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories that leave the lake and come back: each return after one or more missing dates."""
     return profiles.story_reappearances(_stories(spark, tables_dir))
 
 
@@ -502,4 +537,6 @@ FROM l WHERE date_diff('day', prev, d) > 1
 
 
 def breakout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of ``breakout_stories`` per split: stories, breakouts, predicted breakouts, precision,
+    recall and the area under the ROC curve of the predicted probability."""
     return breakout.breakout_evaluation(breakout.breakout_stories(_stories(spark, tables_dir)).checkpoint())
