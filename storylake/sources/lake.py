@@ -73,6 +73,13 @@ def read_lake(spark: SparkSession, root: str, schema=LAKE_SCHEMA, fmt: str = "js
     return reader.load(f"{root.rstrip('/')}/year=*/month=*/day=*")
 
 
+def read_day(spark: SparkSession, root: str, date: str, schema=LAKE_SCHEMA, fmt: str = "json") -> DataFrame:
+    """One date of the lake; the filter is on the partition values, so only that folder is scanned."""
+    y, m, d = date.split("-")
+    return read_lake(spark, root, schema, fmt).where(
+        (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+
+
 def lake_lines(spark: SparkSession, root: str) -> DataFrame:
     """Non-blank JSON lines per partition folder, counted from the files themselves."""
     return (

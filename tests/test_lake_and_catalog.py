@@ -133,3 +133,12 @@ def test_parquet_lake_round_trip_and_table(spark, scratch):
     q = catalog.register_table(spark, "storylake_test", name, root, fmt="parquet")
     catalog.repair_table(spark, q)
     assert spark.table(q).count() == 1
+
+
+def test_read_day_scans_one_folder(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    lake.write_lake(_rows(spark, ["2024-01-05", "2024-01-06", "2023-12-31"]), root)
+    day = lake.read_day(spark, root, "2024-01-05")
+    assert day.count() == 2 and {r["run_date"] for r in day.collect()} == {"2024-01-05"}
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
