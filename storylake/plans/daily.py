@@ -176,7 +176,11 @@ def backfill(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, dat
         lake.write_manifests(manifests, layout.manifest_root)
     finally:
         stories.unpersist()
-    return (lake.read_lake(spark, layout.lake_root).join(loaded, "run_date", "left_semi")
+    # The loaded folders were just rewritten from their dates, so joining on the partition values
+    # returns those dates' rows and lets dynamic partition pruning skip every other folder.
+    y, m, d = (F.substring("run_date", 1, 4), F.substring("run_date", 6, 2), F.substring("run_date", 9, 2))
+    folders = loaded.select(y.alias("year"), m.alias("month"), d.alias("day"))
+    return (lake.read_lake(spark, layout.lake_root).join(folders, PARTITION_COLUMNS, "left_semi")
             .select(*STORY_COLUMNS, *PARTITION_COLUMNS))
 
 
