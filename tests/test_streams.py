@@ -135,3 +135,16 @@ def test_new_partitions_announced_once_across_restarts(spark, sf001):
     got = fs.read_announced_partitions(spark, f"{base}/out")
     assert got.count() == got.select("year", "month", "day").distinct().count()
     assert_same(got, sf001, S.STREAM_NEW_PARTITIONS_SQL)
+
+
+def test_quality_audit_restart_keeps_counts(spark, sf001):
+    base = work_dir(spark, "quality")
+    landing = f"{base}/landing"
+    _land_in_waves(spark, sf001, landing, 1)
+    stream = lambda: fs.read_fetch_stream(spark, landing + "/*", max_files_per_trigger=1)
+    fs.start_quality_audit(stream(), f"{base}/out", f"{base}/ck").awaitTermination()
+    _land_in_waves(spark, sf001, landing, 2)
+    fs.start_quality_audit(stream(), f"{base}/out", f"{base}/ck").awaitTermination()
+    assert_same(spark.read.parquet(f"{base}/out").select(
+        "run_date", "total", "missing_url", "missing_author", "missing_title", "zero_score"), sf001,
+        S.STREAM_QUALITY_AUDIT_SQL)
