@@ -148,3 +148,11 @@ def test_quality_audit_restart_keeps_counts(spark, sf001):
     assert_same(spark.read.parquet(f"{base}/out").select(
         "run_date", "total", "missing_url", "missing_author", "missing_title", "zero_score"), sf001,
         S.STREAM_QUALITY_AUDIT_SQL)
+
+
+def test_incremental_load_quarantines_every_reject(spark, sf001):
+    base = work_dir(spark, "quarantine")
+    fs.start_incremental_load(fs.read_fetch_stream(spark, sf001, "item_fetches.parquet"), base,
+                              f"{base}/ck").awaitTermination()
+    got = spark.read.parquet(f"{base}/quarantine").drop("batch_id")
+    assert_same(got.select("fetch_id", "run_id", "run_date", "item_id", "reason"), sf001, I.REJECT_ITEMS_SQL)
