@@ -15,13 +15,17 @@ def shared_root(spark: SparkSession) -> str:
     a shared location on a cluster; in that case it becomes the checkpoint folder too, so that
     ``DataFrame.checkpoint`` works.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no SparkContext; use its settings
+        sc = None
+    root = sc.getCheckpointDir() if sc is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_storylake"
-        sc.setCheckpointDir(root)
+        if sc is not None:
+            sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -44,7 +48,11 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # no RDD access (Spark Connect): leave the plan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
