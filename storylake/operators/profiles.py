@@ -132,19 +132,17 @@ def dedupe_snapshots(stories: DataFrame) -> DataFrame:
     """Enforce the lake grain: one row per (run_date, id), keeping the latest write.
 
     The latest ``run_ts`` wins (ISO strings of one format compare as text), then the greatest score
-    (null lowest). Rows with a null id are dropped. Repeated keys are found with a narrow count;
-    rows whose key occurs once pass through untouched, and only the repeated ones go through the
-    whole-row pick, a ``max(struct)`` combined map-side.
+    (null lowest). Rows with a null id are dropped. The pick is one ``max(struct)`` aggregation,
+    combined map-side, so the table is shuffled once and a repeated key never travels whole.
     """
-    keys = ["run_date", "id"]
     cols = list(stories.columns)
-    rows = stories.where(F.col("id").isNotNull())
-    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*keys)
     pick = F.max(F.struct(F.col("run_ts").alias("_ts"), F.col("score").alias("_score"),
                           *[F.col(c) for c in cols]))
-    resolved = (rows.join(repeated, keys, "left_semi").groupBy(*keys).agg(pick.alias("_r"))
-                .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
-    return rows.join(repeated, keys, "left_anti").select(*cols).unionByName(resolved)
+    return (
+        stories.where(F.col("id").isNotNull())
+        .groupBy("run_date", "id").agg(pick.alias("_r"))
+        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    )
 
 
 # Writer invariants checked by lake_rule_violations, as (rule name, predicate that breaks it).
