@@ -257,3 +257,14 @@ def story_reappearances(stories: DataFrame) -> DataFrame:
         .select("id", iso_date("prev").alias("left_date"), iso_date("d").alias("back_date"),
                 F.datediff("d", "prev").alias("gap_days"))
     )
+
+
+def domain_first_seen(stories: DataFrame) -> DataFrame:
+    """The first run date each non-empty domain appears in the lake, and its rows in the seven dates
+    from then (first date included), to watch new sources arrive."""
+    rows = stories.where(_nonempty("domain")).select("domain", as_date("run_date").alias("d"))
+    first = rows.groupBy("domain").agg(F.min("d").alias("first"))
+    first_week = (rows.join(first, "domain").where(F.col("d") < F.date_add("first", 7))
+                  .groupBy("domain").agg(F.count(F.lit(1)).alias("first_week_rows")))
+    return first.join(first_week, "domain").select(
+        "domain", iso_date("first").alias("first_seen"), "first_week_rows")

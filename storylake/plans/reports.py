@@ -540,3 +540,17 @@ def breakout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of ``breakout_stories`` per split: stories, breakouts, predicted breakouts, precision,
     recall and the area under the ROC curve of the predicted probability."""
     return breakout.breakout_evaluation(breakout.breakout_stories(_stories(spark, tables_dir)).checkpoint())
+
+
+def domain_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first run date each non-empty domain appears in the lake, and its rows in its first week."""
+    return profiles.domain_first_seen(_stories(spark, tables_dir))
+
+
+DOMAIN_FIRST_SEEN_SQL = """
+WITH r AS (SELECT domain, CAST(run_date AS DATE) AS d FROM story_snapshots WHERE domain <> ''),
+f AS (SELECT domain, MIN(d) AS first FROM r GROUP BY domain)
+SELECT f.domain, strftime(f.first, '%Y-%m-%d') AS first_seen, CAST(COUNT(*) AS BIGINT) AS first_week_rows
+FROM f JOIN r ON r.domain = f.domain AND r.d < f.first + INTERVAL 7 DAY
+GROUP BY f.domain, f.first
+"""

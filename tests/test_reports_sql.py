@@ -34,6 +34,7 @@ CASES = [
     (R.rank_movement, R.RANK_MOVEMENT_SQL),
     (R.author_domains, R.AUTHOR_DOMAINS_SQL),
     (R.story_reappearances, R.STORY_REAPPEARANCES_SQL),
+    (R.domain_first_seen, R.DOMAIN_FIRST_SEEN_SQL),
     (R.domain_share_trend, R.DOMAIN_SHARE_TREND_SQL),
 ]
 
