@@ -25,19 +25,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from storylake.llm.words import KEPT_WORDS, texts_of
+from storylake.llm.words import KEPT_WORDS, spelled, texts_of
 from storylake.session import read_table
 
 ORDER = 5
 DISCOUNT = 1.5
 PASSAGE = 4
 EDGE = b"\n"
-LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
-
-
-def spelled(text: bytes) -> list[bytes]:
-    """The lower-cased words of a text, cut at everything that is no letter."""
-    return text.decode("utf-8", "replace").lower().encode().translate(LETTERS).split()
 
 
 def expressions(word: bytes) -> list[bytes]:

@@ -8,6 +8,7 @@ import xxhash
 
 KEPT_WORDS = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
+LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
 class WordHashes(dict):
@@ -33,3 +34,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def texts_of(column: pa.Array) -> list[bytes]:
     """UTF-8 of each text; a null counts as empty."""
     return column.cast(pa.binary()).fill_null(b"").to_pylist()
+
+
+def spelled(text: bytes) -> list[bytes]:
+    """The lower-cased words of a text, cut at every ASCII character that is no letter."""
+    return text.decode("utf-8", "replace").lower().encode().translate(LETTERS).split()
