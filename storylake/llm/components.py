@@ -10,7 +10,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Two steps alternate until nothing changes: every node hands its larger neighbours, then its smaller
     ones, to the least of its neighbourhood. Paths shorten by more than half each time, and the number of
-    links never grows. A hub's links are joined with one row, so adaptive execution can split them.
+    links never grows. What is joined with the links is stored first: adaptive execution can then split a hub's.
     """
     links = (links.where(F.col("node") != F.col("other"))
              .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
@@ -18,10 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while before != (now := fingerprint(links)):
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+        least = both.groupBy("node").agg(F.min("other").alias("least")).select(
+            "node", F.least("node", "least").alias("least")).checkpoint()
         larger = (both.where(F.col("other") > F.col("node")).join(least, "node")
                   .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
-        least = larger.groupBy("node").agg(F.min("other").alias("least"))
+        larger = larger.checkpoint()
+        least = larger.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
         smaller = larger.join(least, "node").select(
             F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other")).alias("node"),
             F.col("least").alias("other"))

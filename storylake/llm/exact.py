@@ -6,8 +6,8 @@ name. Together with its number of blocks that name is the text's identity. Whole
 of names are compared, never hashes, so no two different texts can share an identity.
 
 A name is the least place, over the whole input, at which its block or pair stands. Finding it is
-an aggregation that combines before the shuffle, and handing it back is a join of which adaptive
-execution splits skewed partitions, so one text may fill any share of the rows.
+an aggregation that combines before the shuffle. Handing it back is a join in which the ``FREQUENT`` most
+frequent contents are each spread over ``SPREAD`` partitions, so one text may fill any share of the rows.
 
 A null text counts as empty. Of equal texts the row with the largest doc_id stays, a null doc_id being the
 smallest; of rows repeated as a whole, one stays.
@@ -21,13 +21,22 @@ from storylake.llm.rows import keep_once, row_key, text_bytes, text_sha256
 from storylake.session import read_table, shared_root
 
 BLOCK_BYTES = 16_384
+FREQUENT = 1_000
+SPREAD = 64
 
 
 def named(parts: DataFrame, content: list[str]) -> DataFrame:
     """Add ``name`` to every part: an integer that parts share exactly when their ``content`` is equal."""
+    content_hash = F.xxhash64(*content)
+    frequent = [row.content_hash for row in parts.groupBy(content_hash.alias("content_hash")).count()
+                .where("count > 1").orderBy(F.desc("count"), "content_hash").limit(FREQUENT).collect()]
+    is_frequent = content_hash.isin(frequent)
     names = parts.select(*content, F.monotonically_increasing_id().alias("at")).groupBy(*content).agg(
         F.min("at").alias("name"))
-    return parts.join(names, content).drop(*content)
+    copies = F.when(is_frequent, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    copy = F.when(is_frequent, F.pmod(F.xxhash64("row", "place"), F.lit(SPREAD)).cast("int")).otherwise(0)
+    return parts.withColumn("copy", copy).join(
+        names.withColumn("copy", F.explode(copies)), [*content, "copy"]).drop(*content, "copy")
 
 
 def in_order(parts: DataFrame, *kept: str) -> DataFrame:
@@ -73,8 +82,9 @@ def exact_groups(documents: DataFrame) -> DataFrame:
     Columns: doc_id, keep_id, group_size, kept, text_sha256.
     """
     texts = named_texts(documents)
+    # Stored, so that the join's skewed partitions can be split.
     groups = texts.groupBy("n_blocks", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")).checkpoint()
     return texts.join(groups, ["n_blocks", "name"]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")

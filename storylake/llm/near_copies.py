@@ -152,7 +152,8 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
         groups.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
         "component", F.coalesce("component", "bits"))
     least = nodes.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return prints.join(nodes.join(least, "component").select("bits", "component_id"), "bits")
+    # Stored, so that the join's skewed partitions can be split where many documents share a fingerprint.
+    return prints.join(nodes.join(least, "component").select("bits", "component_id").checkpoint(), "bits")
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
