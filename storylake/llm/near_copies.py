@@ -33,7 +33,7 @@ from storylake.session import read_table, shared_root
 SEED = 42
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-AGREEING = 3
+AGREEING = 4
 SEGMENTS = 32
 CELL_ROWS = 4_096
 LOW_BITS = 0x5555555555555555
