@@ -33,12 +33,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings",
+                        help="a parameter of the job, e.g. --set date=2024-01-20 --set base=/data/lake")
     args = parser.parse_args(argv)
 
     job = resolve(args.job)
     spark = (SparkSession.builder.appName(f"storylake {args.job}")
              .config("spark.ui.enabled", "false").getOrCreate())
-    result = job(spark, args.tables_dir)
+    settings = dict(one.split("=", 1) for one in args.settings)
+    result = job(spark, args.tables_dir, **{k: int(v) if v.isdigit() else v for k, v in settings.items()})
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
     else:

@@ -23,9 +23,28 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Keys whose explicit null stays null in a story row, while an absent key takes a default.
+NULLABLE_KEYS = ["url", "by", "score", "descendants"]
+_END = "end"
+
+
 def parse_body(body: Column | str) -> Column:
-    """The body as VARIANT; null when the text is null or not decodable JSON."""
-    return F.try_parse_json(_c(body))
+    """The body as VARIANT; null when the text is null or not exactly one JSON value.
+
+    The parser stops at the end of the first value it finds. So the body is parsed as the first element of
+    an array with an end mark: text after the body then leaves the array broken or with other elements.
+    """
+    def alone(framed: Column) -> Column:
+        complete = (F.try_variant_get(framed, "$[1]", "string") == _END) & F.try_variant_get(framed, "$[2]", "variant").isNull()
+        return F.when(complete, F.try_variant_get(framed, "$[0]", "variant"))
+
+    framed = F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit(f',"{_END}"]')))
+    return F.get(F.transform(F.array(framed), alone), F.lit(0))  # the lambda reads one parse several times
+
+
+def null_keys(v: Column) -> Column:
+    """Which of ``NULLABLE_KEYS`` the body sets to null."""
+    return F.array_compact(F.array(*(F.when(_json_type(v, k) == "VOID", F.lit(k)) for k in NULLABLE_KEYS)))
 
 
 def _value(v: Column, key: str) -> Column:

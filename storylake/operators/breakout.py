@@ -1,10 +1,9 @@
-"""Breakout prediction: from a story's first-day row, will it later reach a high score?
+"""Breakout prediction: from a story's first-day row, will it reach a high score within the next days?
 
-Each story is described by its first run date in the lake (its best row that day) and labelled by
-the best score it reaches on any later date. Stories already at the bar on day one are left out:
-they have nothing left to break out to. A logistic regression (Spark MLlib, trained distributed in
-the JVM) learns from stories first seen before a cut-off date and is judged on those first seen
-on or after it, so the evaluation never looks into the future of the training rows.
+Stories already at the bar on day one are left out: they have nothing left to break out to. A logistic regression
+(Spark MLlib, trained distributed in the JVM) learns from stories that were followed to the end before a cut-off
+date and is judged on those first seen on or after it. Stories in between, whose outcome was not known at the cut-off, are
+scored but belong to neither part.
 """
 
 from __future__ import annotations
@@ -17,40 +16,45 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 HIGH_SCORE = 300
+FOLLOW_DAYS = 7
 FEATURES = ["log_score", "log_comments", "log_replies", "score_per_hour", "age_hours", "has_rank", "rank_value",
             "title_chars", "is_self_post", "log_text_chars"]
 
 
-def first_day_rows(stories: DataFrame, high_score: int = HIGH_SCORE) -> DataFrame:
-    """One row per story: its first-day features, the best later score and the breakout label."""
-    s = stories.where(F.col("id").isNotNull())
-    first_seen = s.groupBy("id").agg(F.min("run_date").alias("first_seen"))
-    tagged = s.join(first_seen, "id")
-    best_first = F.max(F.struct(F.col("score"), F.col("run_ts"), F.col("descendants"), F.col("kids_count"),
-                                F.col("rank"), F.col("title"), F.col("url"), F.col("text"), F.col("time")))
-    first = (tagged.where(F.col("run_date") == F.col("first_seen"))
-             .groupBy("id", "first_seen").agg(best_first.alias("r")))
-    later = (tagged.where(F.col("run_date") > F.col("first_seen"))
-             .groupBy("id").agg(F.max("score").alias("later_peak_score")))
-    run_time = F.unix_timestamp(F.to_timestamp(F.col("r.run_ts")))
-    age_hours = F.greatest(F.lit(0.0), (run_time - F.col("r.time")).cast("double") / 3600.0)
-    score = F.coalesce(F.col("r.score"), F.lit(0)).cast("double")
+def first_day_rows(stories: DataFrame, high_score: int = HIGH_SCORE, follow_days: int = FOLLOW_DAYS) -> DataFrame:
+    """One row per story: its features when it was first written, and whether it broke out afterwards.
+
+    Features come from the earliest row of the story's first run date. Stories whose first row was written
+    after that date are left out, since its score is no first-day score. So are stories first seen too late to be followed for
+    ``follow_days`` days.
+    """
+    day = F.to_date("run_date")
+    written = F.try_to_timestamp("run_ts")
+    s = stories.where(F.col("id").isNotNull() & day.isNotNull()).select(
+        "id", day.alias("day"), "score", F.struct(
+            written.alias("written"), "score", "descendants", "kids_count", "rank", F.length("title").alias("title_chars"),
+            (F.coalesce("url", F.lit("")) == "").alias("is_self_post"), F.length("text").alias("text_chars"), "time").alias("row"))
+    days = s.groupBy("id", "day").agg(F.max("score").alias("score"), F.min("row").alias("row"))
+    first = days.groupBy("id").agg(F.min(F.struct("day", "row")).alias("first"))
+    last_day = stories.select(F.max(day)).first()[0]
+    later = (days.join(first, "id").where((F.col("day") > F.col("first.day")) & (
+        F.datediff("day", F.col("first.day")) <= follow_days)).groupBy("id").agg(F.max(days["score"]).alias("later_peak_score")))
+    r = "first.row."
+    age_hours = F.coalesce(F.greatest(F.lit(0.0), (F.unix_timestamp(r + "written") - F.col(r + "time")) / 3600.0), F.lit(0.0))
+    score = F.coalesce(F.col(r + "score"), F.lit(0)).cast("double")
+    number = lambda name: F.coalesce(F.col(r + name), F.lit(0)).cast("double")
     return (
-        first.join(later, "id", "left")
+        first.where((F.to_date(r + "written") <= F.col("first.day")) & (
+            F.date_add("first.day", follow_days) <= F.lit(last_day)))
+        .join(later, "id", "left")
         .select(
-            "id", "first_seen", F.col("r.score").alias("first_score"), "later_peak_score",
-            F.coalesce(F.col("later_peak_score") >= high_score, F.lit(False)).alias("broke_out"),
-            F.log1p(F.greatest(score, F.lit(0.0))).alias("log_score"),
-            F.log1p(F.coalesce(F.col("r.descendants"), F.lit(0)).cast("double")).alias("log_comments"),
-            F.log1p(F.coalesce(F.col("r.kids_count"), F.lit(0)).cast("double")).alias("log_replies"),
-            (score / (F.coalesce(age_hours, F.lit(0.0)) + 1.0)).alias("score_per_hour"),
-            F.coalesce(age_hours, F.lit(0.0)).alias("age_hours"),
-            F.col("r.rank").isNotNull().cast("double").alias("has_rank"),
-            F.coalesce(F.col("r.rank"), F.lit(0)).cast("double").alias("rank_value"),
-            F.coalesce(F.length("r.title"), F.lit(0)).cast("double").alias("title_chars"),
-            (F.coalesce(F.col("r.url"), F.lit("")) == "").cast("double").alias("is_self_post"),
-            F.log1p(F.coalesce(F.length("r.text"), F.lit(0)).cast("double")).alias("log_text_chars"),
-        )
+            "id", F.date_format("first.day", "yyyy-MM-dd").alias("first_seen"), F.col(r + "score").alias("first_score"),
+            "later_peak_score", F.coalesce(F.col("later_peak_score") >= high_score, F.lit(False)).alias("broke_out"),
+            F.log1p(F.greatest(score, F.lit(0.0))).alias("log_score"), F.log1p(number("descendants")).alias("log_comments"),
+            F.log1p(number("kids_count")).alias("log_replies"), (score / (age_hours + 1.0)).alias("score_per_hour"),
+            age_hours.alias("age_hours"), F.col(r + "rank").isNotNull().cast("double").alias("has_rank"),
+            number("rank").alias("rank_value"), number("title_chars").alias("title_chars"),
+            F.col(r + "is_self_post").cast("double").alias("is_self_post"), F.log1p(number("text_chars")).alias("log_text_chars"))
         .where(F.coalesce(F.col("first_score") < high_score, F.lit(True)))
     )
 
@@ -64,13 +68,13 @@ def breakout_stories(stories: DataFrame, high_score: int = HIGH_SCORE, train_sha
     """Every candidate story with its label, predicted probability and whether it was held out.
 
     Columns: id, first_seen, first_score, later_peak_score, broke_out, breakout_probability,
-    predicted, split ('train' or 'test').
+    predicted, split ('train', 'test' or 'open').
     """
     rows = first_day_rows(stories, high_score).withColumn(
         "_day", F.datediff(F.to_date("first_seen"), F.to_date(F.lit("1970-01-01"))).cast("double"))
     rows = rows.checkpoint()
     cut = _cutoff(rows, train_share)
-    rows = rows.withColumn("split", F.when(F.col("_day") < cut, "train").otherwise("test"))
+    rows = rows.withColumn("split", F.when(F.col("_day") + FOLLOW_DAYS < cut, "train").when(F.col("_day") >= cut, "test").otherwise("open"))
     train = rows.where(F.col("split") == "train")
     positives = train.agg(F.avg(F.col("broke_out").cast("double"))).first()[0] or 0.0
     # Weight classes equally so the rare breakouts are not drowned by the rest.
@@ -104,7 +108,7 @@ def breakout_evaluation(scored: DataFrame) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="breakout_probability", labelCol="_label")
     labelled = scored.withColumn("_label", F.col("broke_out").cast("double"))
     aucs = []
-    for split in ("train", "test"):
+    for split in ("train", "test", "open"):
         part = labelled.where(F.col("split") == split)
         has_both = part.agg(F.countDistinct("_label")).first()[0] == 2
         aucs.append((split, float(evaluator.evaluate(part)) if has_both else None))

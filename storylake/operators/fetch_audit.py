@@ -136,8 +136,8 @@ def reject_summary(fetches: DataFrame) -> DataFrame:
     return reject_items(fetches).groupBy("run_date", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
-def run_duplicate_ids(rank_lists: DataFrame, n: int = 500) -> DataFrame:
-    """Per run, the IDs listed more than once within its first ``n`` positions, with every position.
+def run_duplicate_ids(rank_lists: DataFrame, n: int | None = None) -> DataFrame:
+    """Per run, the IDs listed more than once (within its first ``n`` positions, if given), with every position.
 
     Each listed copy is fetched and loaded, so these IDs give a run's date repeated rows.
     """

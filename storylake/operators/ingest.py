@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from storylake.functions.items import REJECT_REASONS, body_kind, item_fields, parse_body
+from storylake.functions.items import REJECT_REASONS, body_kind, item_fields, null_keys, parse_body
 from storylake.functions.text import root_domain, strip_ws
 from storylake.schemas import RAW_KEYS
 
@@ -35,27 +35,28 @@ def distinct_records(fetches: DataFrame, *columns) -> DataFrame:
     return fetches.select(*cols).distinct()
 
 
-def top_ids(rank_lists: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Cut every ranked list to its first ``n`` positions, keeping the 1-based rank.
+def top_ids(rank_lists: DataFrame, n: int | None = DEFAULT_TOP_N) -> DataFrame:
+    """Cut every ranked list to its first ``n`` positions (None: all), keeping the 1-based rank.
 
     Null lists (failed list fetches) and empty lists give no rows; null elements and repeated IDs
     stay where they stand. The cut comes before any fetching or filtering, so a run can later load
     fewer than ``n`` stories.
     """
     return rank_lists.select(
-        "run_id", "run_date", F.posexplode(F.slice("ids", 1, n)).alias("pos", "item_id")
+        "run_id", "run_date", F.posexplode(F.slice("ids", 1, n) if n else F.col("ids")).alias("pos", "item_id")
     ).select("run_id", "run_date", (F.col("pos") + 1).cast("int").alias("rank"), "item_id")
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``kind`` (see ``functions.items.body_kind``) and the ten typed item fields to fetch records.
+    """Add ``kind`` (see ``functions.items.body_kind``), the ten typed item fields and ``null_keys`` to fetch records.
 
     The body is parsed once into a VARIANT column that both the kind and the fields read. Filters on
     ``kind`` should come after an aggregate or a write (see ``unique_classified``): a filter pushed
     below this projection would parse the body once per reference instead of once per row.
     """
     parsed = records.withColumn("_v", parse_body("body"))
-    return parsed.select(*records.columns, body_kind("body", F.col("_v")).alias("kind"), *item_fields(F.col("_v")))
+    v = F.col("_v")
+    return parsed.select(*records.columns, body_kind("body", v).alias("kind"), *item_fields(v), null_keys(v).alias("null_keys"))
 
 
 def unique_classified(fetches: DataFrame) -> DataFrame:
@@ -117,11 +118,12 @@ def parse_items(fetches: DataFrame) -> DataFrame:
 
 
 def story_items(fetches: DataFrame) -> DataFrame:
-    """The ``parse_items`` rows whose type is exactly ``story``, selected by kind (one parse per body)."""
+    """The ``parse_items`` rows whose type is exactly ``story``, selected by kind (one parse per body),
+    with the keys that were explicitly null."""
     return (
         unique_classified(fetches)
         .where(F.col("kind") == "story")
-        .select("fetch_id", "run_id", "run_date", *RAW_KEYS)
+        .select("fetch_id", "run_id", "run_date", *RAW_KEYS, "null_keys")
     )
 
 
@@ -130,21 +132,26 @@ def filter_stories(items: DataFrame) -> DataFrame:
     return items.where(F.col("type") == F.lit("story"))
 
 
+def given(key: str, default) -> F.Column:
+    """A field of a parsed item, with ``default`` if its key is absent. An explicit null stays null."""
+    absent = F.col(key).isNull() & ~F.array_contains("null_keys", F.lit(key))
+    return F.when(absent, F.lit(default)).otherwise(F.col(key)).alias(key)
+
+
 def story_rows(items: DataFrame, run_ts) -> DataFrame:
     """Turn filtered story items into story rows (see ``normalize_stories``); ``run_ts`` is a string
     or a Column."""
     ts = F.lit(run_ts) if isinstance(run_ts, str) else run_ts
     kids = F.coalesce(F.col("kids"), F.array().cast("array<bigint>"))
-    url = F.coalesce(F.col("url"), F.lit(""))
     return items.select(
         "fetch_id",
         "id",
         F.coalesce(strip_ws("title"), F.lit("")).alias("title"),
-        url.alias("url"),
-        root_domain(url).alias("domain"),
-        F.coalesce(F.col("by"), F.lit("")).alias("by"),
-        F.coalesce(F.col("score"), F.lit(0).cast("bigint")).alias("score"),
-        F.coalesce(F.col("descendants"), F.lit(0).cast("bigint")).alias("descendants"),
+        given("url", ""),
+        root_domain("url").alias("domain"),
+        given("by", ""),
+        given("score", 0),
+        given("descendants", 0),
         F.size(kids).cast("bigint").alias("kids_count"),
         kids.alias("kids"),
         F.coalesce(strip_ws("text"), F.lit("")).alias("text"),
@@ -158,9 +165,9 @@ def story_rows(items: DataFrame, run_ts) -> DataFrame:
 def normalize_stories(fetches: DataFrame, run_ts: str) -> DataFrame:
     """Turn raw fetch records into the fourteen-column story row, keeping ``fetch_id`` as lineage.
 
-    Title and text lose leading and trailing white space; absent or null strings become '' and
-    absent or null counts 0; ``kids`` keeps its order ([] when missing) and ``kids_count`` is its
-    length; ``domain`` is the root domain of the URL; ``run_ts`` stamps every row of the run.
+    Title and text lose leading and trailing white space and are '' when missing. An absent ``url`` or
+    ``by`` becomes '' and an absent ``score`` or ``descendants`` 0, while an explicit null stays null.
+    ``kids`` keeps its order ([] when missing) and ``kids_count`` is its length; ``domain`` is the root domain of the URL; ``run_ts`` stamps every row of the run.
     """
     return story_rows(story_items(fetches), run_ts)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from storylake.operators.runs import DEFAULT_ROOT
 
 _DATA_FILE = r"^year=([^/]+)/month=([^/]+)/day=([^/]+)/([^/_.][^/]*)$"
 _KEYS = ["year", "month", "day"]
@@ -21,7 +20,7 @@ def _location(root: str):
                     F.lit("/day="), F.col("day"))
 
 
-def lake_data_files(listing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def lake_data_files(listing: DataFrame, root: str) -> DataFrame:
     """The story table's data files with their partition values as written and their size."""
     prefix = root.rstrip("/") + "/"
     rest = F.substring(F.col("path"), len(prefix) + 1, 1 << 30)
@@ -33,7 +32,7 @@ def lake_data_files(listing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     )
 
 
-def partition_file_stats(listing: DataFrame, root: str = DEFAULT_ROOT, small_bytes: int = 1 << 20) -> DataFrame:
+def partition_file_stats(listing: DataFrame, root: str, small_bytes: int = 1 << 20) -> DataFrame:
     """Per partition folder: data files, bytes, empty files and small files (0 < bytes < small_bytes)."""
     return (
         lake_data_files(listing, root)
@@ -44,12 +43,12 @@ def partition_file_stats(listing: DataFrame, root: str = DEFAULT_ROOT, small_byt
     )
 
 
-def storage_partitions(listing: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def storage_partitions(listing: DataFrame, root: str) -> DataFrame:
     """Distinct (year, month, day) folders holding at least one data file."""
     return lake_data_files(listing, root).select(*_KEYS).distinct()
 
 
-def new_partitions(listing: DataFrame, catalog: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def new_partitions(listing: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
     """Date folders with data that the catalog has not registered yet (exact string match)."""
     return (
         storage_partitions(listing, root)
@@ -58,7 +57,7 @@ def new_partitions(listing: DataFrame, catalog: DataFrame, root: str = DEFAULT_R
     )
 
 
-def orphan_partitions(listing: DataFrame, catalog: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def orphan_partitions(listing: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
     """Registered partitions whose folders hold no data file, so queries over them see nothing."""
     return (
         catalog.join(storage_partitions(listing, root), _KEYS, "left_anti")
@@ -66,7 +65,7 @@ def orphan_partitions(listing: DataFrame, catalog: DataFrame, root: str = DEFAUL
     )
 
 
-def repair_partitions(listing: DataFrame, catalog: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def repair_partitions(listing: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
     """The registered partitions after a repair: every existing one, plus each storage partition
     not yet registered. Nothing is dropped, and a second repair adds nothing."""
     return catalog.select(*_KEYS, "location").unionByName(new_partitions(listing, catalog, root))

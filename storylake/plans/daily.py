@@ -9,15 +9,18 @@ deterministic for a given ``run_ts``: rerunning one gives the same lake.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storylake.functions.text import day_path
+from storylake.operators.runs import manifest_path
 from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct_records, story_rows, top_ids
 from storylake.plans.ingest import DEFAULT_RUN_TS, NORMALIZE_STORIES_SQL
 from storylake.schemas import PARTITION_COLUMNS, STORY_COLUMNS
-from storylake.session import read_table, spread_for_cpu, work_dir
+from storylake.session import read_fetches, read_table, work_dir
 from storylake.sources import catalog, lake
 from storylake.sources.fetch import Fetcher, fetch_listed
 
@@ -61,15 +64,18 @@ def _run_records(fetches: DataFrame, runs: DataFrame, n: int) -> DataFrame:
         mine.join(top_attempt, ["run_id", "attempt"], "left_semi").join(cut, ["run_id", "item_id"], "left_semi"))
 
 
-def _land(records: DataFrame, landing: str) -> DataFrame:
+def _land(records: DataFrame, root: str) -> DataFrame:
     """Persist the fetched records once, already classified, and continue from the landed copy.
 
+    Every load lands in a folder of its own, so no load sees what another one landed.
+
     Later steps read the landed kind and typed fields; nothing fetches or parses a body again.
     """
     spark = records.sparkSession
     classified = classify_records(records)
+    landing = f"{root}/{uuid.uuid4().hex}"
     (classified.hint("rebalance", "run_date")
-     .write.mode("overwrite").partitionBy("run_date").parquet(landing))
+     .write.partitionBy("run_date").parquet(landing))
     return spark.read.schema(classified.schema).parquet(landing)
 
 
@@ -80,7 +86,10 @@ def _split(landed: DataFrame, run_ts: str) -> tuple[DataFrame, DataFrame]:
     return stories, rejects
 
 
-def _quarantine(rejects: DataFrame, root: str) -> None:
+def _quarantine(rejects: DataFrame, root: str, loaded: DataFrame) -> None:
+    """Replace the quarantined records of the ``loaded`` dates, also where there are none any more."""
+    for r in loaded.join(rejects, "run_date", "left_anti").collect():  # one entry for each date
+        rejects.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{root}/run_date={r['run_date']}")
     (rejects.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(root))
 
@@ -121,25 +130,22 @@ def ingest_run(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame |
     run_date = found[0]["run_date"]
 
     records = _live_records(run, fetcher, n, max_concurrency) if fetcher else _run_records(fetches, run, n)
-    landed = _land(records, f"{layout.landing_root}/run_id={run_id}")
+    landed = _land(records, layout.landing_root)
     stories, rejects = _split(landed, run_ts)
-    _quarantine(rejects, layout.quarantine_root)
+    dates = spark.range(1).select(F.lit(run_date).alias("run_date"))
+    _quarantine(rejects, layout.quarantine_root, dates)
 
     lake.replace_day(stories, layout.lake_root, run_date)
-    dates = spark.range(1).select(F.lit(run_date).alias("run_date"))
     _register(spark, layout, dates)
 
     # The manifest describes what landed: totals are read back from the date's folder alone.
-    y, m, d = run_date.split("-")
-    written = lake.read_lake(spark, layout.lake_root).where(
-        (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+    written = lake.read_day(spark, layout.lake_root, run_date)
     manifest = written.agg(F.count(F.lit(1)).alias("record_count"),
                            F.coalesce(F.max("score"), F.lit(0).cast("bigint")).alias("top_score")).select(
-        F.lit(run_date).alias("run_date"), day_path(layout.lake_root, F.lit(run_date)).alias("s3_path"),
+        F.lit(run_date).alias("run_date"), manifest_path(layout.lake_root, F.lit(run_date)).alias("s3_path"),
         "record_count", "top_score")
     lake.write_manifests(manifest, layout.manifest_root)
-    return lake.read_lake(spark, layout.lake_root).where(F.col("run_date") == run_date).select(
-        *STORY_COLUMNS, *PARTITION_COLUMNS)
+    return written.select(*STORY_COLUMNS, *PARTITION_COLUMNS)
 
 
 def backfill(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, date_from: str, date_to: str,
@@ -154,28 +160,24 @@ def backfill(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, dat
     chosen = (rank_lists.where(F.col("ids").isNotNull() & F.col("run_date").between(date_from, date_to))
               .groupBy("run_date").agg(pick.alias("p")).select("p.run_id"))
     runs = rank_lists.join(chosen, "run_id", "left_semi")
-    landed = _land(_run_records(fetches, runs, n), f"{layout.landing_root}/backfill")
+    landed = _land(_run_records(fetches, runs, n), layout.landing_root)
     stories, rejects = _split(landed, run_ts)
-    _quarantine(rejects, layout.quarantine_root)
-
-    stories = stories.persist()
-    try:
-        lake.write_lake(stories, layout.lake_root, mode="overwrite")
-        loaded = runs.select("run_date").distinct()
-        # Dates whose run produced no story still lose their old rows (bounded: one entry per date).
-        with_rows = stories.select("run_date").distinct()
-        for r in loaded.join(with_rows, "run_date", "left_anti").collect():
-            lake.replace_day(stories.limit(0), layout.lake_root, r["run_date"])
-        _register(spark, layout, loaded)
-        totals = stories.groupBy("run_date").agg(F.count(F.lit(1)).alias("record_count"),
-                                                 F.max("score").alias("top_score"))
-        manifests = loaded.join(totals, "run_date", "left").select(
-            "run_date", day_path(layout.lake_root, F.col("run_date")).alias("s3_path"),
-            F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
-            F.coalesce("top_score", F.lit(0)).cast("bigint").alias("top_score"))
-        lake.write_manifests(manifests, layout.manifest_root)
-    finally:
-        stories.unpersist()
+    loaded = runs.select("run_date").distinct()
+    _quarantine(rejects, layout.quarantine_root, loaded)
+
+    lake.write_lake(stories, layout.lake_root, mode="overwrite")
+    # Dates whose run produced no story still lose their old rows (bounded: one entry per date).
+    with_rows = stories.select("run_date").distinct()
+    for r in loaded.join(with_rows, "run_date", "left_anti").collect():
+        lake.replace_day(stories.limit(0), layout.lake_root, r["run_date"])
+    _register(spark, layout, loaded)
+    totals = stories.groupBy("run_date").agg(F.count(F.lit(1)).alias("record_count"),
+                                             F.max("score").alias("top_score"))
+    manifests = loaded.join(totals, "run_date", "left").select(
+        "run_date", manifest_path(layout.lake_root, F.col("run_date")).alias("s3_path"),
+        F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
+        F.coalesce("top_score", F.lit(0)).cast("bigint").alias("top_score"))
+    lake.write_manifests(manifests, layout.manifest_root)
     # The loaded folders were just rewritten from their dates, so joining on the partition values
     # returns those dates' rows and lets dynamic partition pruning skip every other folder.
     y, m, d = (F.substring("run_date", 1, 4), F.substring("run_date", 6, 2), F.substring("run_date", 9, 2))
@@ -186,9 +188,6 @@ def backfill(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, dat
 
 # --- Jobs -----------------------------------------------------------------------------------------
 
-BACKFILL_FROM, BACKFILL_TO = "2023-12-01", "2024-02-29"
-
-
 def _latest_run(rank_lists: DataFrame) -> int:
     row = (rank_lists.where(F.col("ids").isNotNull())
            .orderBy(F.col("fetched_at").desc(), F.col("run_id").desc()).select("run_id").take(1))
@@ -197,12 +196,20 @@ def _latest_run(rank_lists: DataFrame) -> int:
     return row[0]["run_id"]
 
 
-def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the latest run with a ranked list into a fresh lake and return its date's partition."""
+def _layout(spark: SparkSession, base: str | None, name: str) -> LakeLayout:
+    base = base or work_dir(spark, name)
+    return LakeLayout(base, table="stories_" + hashlib.sha256(base.encode()).hexdigest()[:12])
+
+
+def daily_ingest(spark: SparkSession, tables_dir: str, run_id: int | None = None, base: str | None = None,
+                 run_ts: str = DEFAULT_RUN_TS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Load a run, by default the latest with a ranked list, and return its date's partition.
+
+    ``base`` is the folder of the lake; a fresh one is made where it isn't given.
+    """
     lists = read_table(spark, tables_dir, "rank_lists")
-    fetches = spread_for_cpu(read_table(spark, tables_dir, "item_fetches"))
-    layout = LakeLayout(work_dir(spark, "daily"), table="stories_" + work_dir(spark, "t").rsplit("-", 1)[-1])
-    return ingest_run(spark, lists, fetches, _latest_run(lists), layout, DEFAULT_RUN_TS)
+    run_id = _latest_run(lists) if run_id is None else int(run_id)
+    return ingest_run(spark, lists, read_fetches(spark, tables_dir), run_id, _layout(spark, base, "daily"), run_ts, int(n))
 
 
 def _loaded_rows_sql(runs_sql: str) -> str:
@@ -229,20 +236,17 @@ _STORY_SELECT = ", ".join('"by"' if c == "by" else c for c in STORY_COLUMNS)
 DAILY_INGEST_SQL = _loaded_rows_sql(
     "SELECT * FROM rank_lists WHERE ids IS NOT NULL ORDER BY fetched_at DESC, run_id DESC LIMIT 1")
 
-BACKFILL_DAYS_SQL = _loaded_rows_sql(f"""
+BACKFILL_DAYS_SQL = _loaded_rows_sql("""
     SELECT * FROM rank_lists r
-    WHERE r.ids IS NOT NULL AND r.run_date BETWEEN '{BACKFILL_FROM}' AND '{BACKFILL_TO}'
+    WHERE r.ids IS NOT NULL
       AND NOT EXISTS (
           SELECT 1 FROM rank_lists o
           WHERE o.ids IS NOT NULL AND o.run_date = r.run_date
             AND (o.fetched_at > r.fetched_at OR (o.fetched_at = r.fetched_at AND o.run_id > r.run_id)))""")
 
 
-def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill every date of the fetch log's span into a lake first written from the story table."""
-    lists = read_table(spark, tables_dir, "rank_lists")
-    fetches = spread_for_cpu(read_table(spark, tables_dir, "item_fetches"))
-    layout = LakeLayout(work_dir(spark, "backfill"), table="stories_" + work_dir(spark, "t").rsplit("-", 1)[-1])
-    old = read_table(spark, tables_dir, "story_snapshots").drop(*PARTITION_COLUMNS)
-    lake.write_lake(lake.with_partitions(old), layout.lake_root)
-    return backfill(spark, lists, fetches, BACKFILL_FROM, BACKFILL_TO, layout, DEFAULT_RUN_TS)
+def backfill_days(spark: SparkSession, tables_dir: str, date_from: str = "0001-01-01", date_to: str = "9999-12-31",
+                  base: str | None = None, run_ts: str = DEFAULT_RUN_TS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Load every run date from ``date_from`` to ``date_to``, by default all, and return their rows."""
+    return backfill(spark, read_table(spark, tables_dir, "rank_lists"), read_fetches(spark, tables_dir), date_from, date_to,
+                    _layout(spark, base, "backfill"), run_ts, int(n))

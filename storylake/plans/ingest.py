@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storylake.functions.text import WHITESPACE
 from storylake.operators import fetch_audit, ingest
-from storylake.session import read_table, spread_for_cpu
+from storylake.session import read_fetches, read_table, work_dir
 
 # Audit stamp used when a job normalises records outside a scheduled run.
 DEFAULT_RUN_TS = "2024-03-01T06:00:00+00:00"
@@ -17,8 +19,7 @@ def _lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Bodies are parsed per row; a small fetch log is spread over all cores first.
-    return spread_for_cpu(read_table(spark, tables_dir, "item_fetches"))
+    return read_fetches(spark, tables_dir)
 
 
 # --- Check SQL building blocks (DuckDB) -------------------------------------------------------
@@ -122,7 +123,7 @@ FROM classified WHERE kind IN ('story', 'not_story')
 
 def filter_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``parse_items`` rows whose type is exactly ``story``, selected by kind (one parse per body)."""
-    return ingest.story_items(_fetches(spark, tables_dir))
+    return ingest.story_items(_fetches(spark, tables_dir)).drop("null_keys")
 
 
 FILTER_STORIES_SQL = f"""
@@ -139,14 +140,14 @@ def normalize_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NORMALIZE_STORIES_SQL = f"""
 WITH {CLASSIFIED_RECORDS_SQL},
-items AS (SELECT fetch_id, run_id, run_date, {_ITEM_COLUMNS_SQL} FROM classified WHERE kind = 'story')
+items AS (SELECT fetch_id, run_id, run_date, body, {_ITEM_COLUMNS_SQL} FROM classified WHERE kind = 'story')
 SELECT fetch_id, id,
        COALESCE(trim(title, {_WS_SQL}), '') AS title,
-       COALESCE(url, '') AS url,
+       CASE WHEN json_type(body, '$.url') = 'NULL' THEN NULL ELSE COALESCE(url, '') END AS url,
        {_ROOT_DOMAIN_SQL.format(u="url")} AS domain,
-       COALESCE("by", '') AS "by",
-       COALESCE(score, 0) AS score,
-       COALESCE(descendants, 0) AS descendants,
+       CASE WHEN json_type(body, '$.by') = 'NULL' THEN NULL ELSE COALESCE("by", '') END AS "by",
+       CASE WHEN json_type(body, '$.score') = 'NULL' THEN NULL ELSE COALESCE(score, 0) END AS score,
+       CASE WHEN json_type(body, '$.descendants') = 'NULL' THEN NULL ELSE COALESCE(descendants, 0) END AS descendants,
        CAST(len(COALESCE(kids, [])) AS BIGINT) AS kids_count,
        COALESCE(kids, CAST([] AS BIGINT[])) AS kids,
        COALESCE(trim(text, {_WS_SQL}), '') AS text,
@@ -168,9 +169,13 @@ SELECT url, {_ROOT_DOMAIN_SQL.format(u="url")} AS domain FROM (
 """
 
 
-def reject_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every fetch record that cannot become a story, with the first reason that applies."""
-    return ingest.reject_items(_fetches(spark, tables_dir))
+def reject_items(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Write every fetch record that cannot become a story, with the first reason that applies, under
+    ``quarantine_root`` (by default a fresh folder), and return what was written."""
+    folder = f"{quarantine_root or work_dir(spark, 'quarantine')}/{uuid.uuid4().hex}"
+    rejects = ingest.reject_items(_fetches(spark, tables_dir))
+    rejects.write.parquet(folder)
+    return spark.read.schema(rejects.schema).parquet(folder)
 
 
 REJECT_ITEMS_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storylake.operators import ingest
 from storylake.plans.ingest import DEFAULT_RUN_TS, NORMALIZE_STORIES_SQL
 from storylake.schemas import PARTITION_COLUMNS, STORY_COLUMNS
-from storylake.session import read_table, spread_for_cpu, work_dir
+from storylake.session import read_fetches, read_table, work_dir
 from storylake.sources import catalog, lake
 
 REPLACE_DATE = "2024-01-15"
@@ -61,7 +61,7 @@ def replace_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = work_dir(spark, "lake")
     lake.write_lake(_lake_rows(_stories(spark, tables_dir)), root)
-    fetches = spread_for_cpu(read_table(spark, tables_dir, "item_fetches")).where(F.col("run_date") == REPLACE_DATE)
+    fetches = read_fetches(spark, tables_dir).where(F.col("run_date") == REPLACE_DATE)
     rows = ingest.normalize_stories(fetches, DEFAULT_RUN_TS).drop("fetch_id")
     lake.replace_day(rows.withColumn("rank", F.lit(None).cast("bigint")), root, REPLACE_DATE)
     return lake.read_lake(spark, root)

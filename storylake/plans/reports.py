@@ -12,9 +12,9 @@ def _stories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "story_snapshots")
 
 
-def top_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_stories(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """One day's highest-scoring rows with link, author and comment counts."""
-    return reports.top_stories(_stories(spark, tables_dir))
+    return reports.top_stories(_stories(spark, tables_dir), **options)
 
 
 TOP_STORIES_SQL = """
@@ -27,9 +27,9 @@ LIMIT 10
 """
 
 
-def top_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_headlines(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """``top_stories`` as short headlines: title, domain, author, score and comments."""
-    return reports.top_headlines(_stories(spark, tables_dir))
+    return reports.top_headlines(_stories(spark, tables_dir), **options)
 
 
 TOP_HEADLINES_SQL = """
@@ -41,9 +41,9 @@ LIMIT 10
 """
 
 
-def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_summary(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Per run date in the chosen months of one year: rows, mean and best score, total comments."""
-    return reports.daily_summary(_stories(spark, tables_dir))
+    return reports.daily_summary(_stories(spark, tables_dir), **options)
 
 
 DAILY_SUMMARY_SQL = """
@@ -58,9 +58,9 @@ LIMIT 30
 """
 
 
-def top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_domains(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Non-empty domains by total score over run dates from ``as_of - days`` on."""
-    return reports.top_domains(_stories(spark, tables_dir))
+    return reports.top_domains(_stories(spark, tables_dir), **options)
 
 
 TOP_DOMAINS_SQL = """
@@ -74,9 +74,9 @@ LIMIT 20
 """
 
 
-def self_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def self_posts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Highest-scoring rows without a link (null or empty URL) and ``score > min_score``."""
-    return reports.self_posts(_stories(spark, tables_dir))
+    return reports.self_posts(_stories(spark, tables_dir), **options)
 
 
 SELF_POSTS_SQL = """
@@ -88,9 +88,9 @@ LIMIT 50
 """
 
 
-def prolific_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prolific_authors(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Authors with the most rows scoring above ``min_score``. Ties: author ascending."""
-    return reports.prolific_authors(_stories(spark, tables_dir))
+    return reports.prolific_authors(_stories(spark, tables_dir), **options)
 
 
 PROLIFIC_AUTHORS_SQL = """
@@ -105,9 +105,9 @@ LIMIT 25
 """
 
 
-def consistent_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consistent_authors(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Authors present on more than ``min_days`` distinct run dates. Ties: author ascending."""
-    return reports.consistent_authors(_stories(spark, tables_dir))
+    return reports.consistent_authors(_stories(spark, tables_dir), **options)
 
 
 CONSISTENT_AUTHORS_SQL = """
@@ -122,9 +122,9 @@ LIMIT 20
 """
 
 
-def score_per_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_per_comment(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Rows with ``score > min_score`` and comments, by points per comment rounded to 2 decimals."""
-    return reports.score_per_comment(_stories(spark, tables_dir))
+    return reports.score_per_comment(_stories(spark, tables_dir), **options)
 
 
 SCORE_PER_COMMENT_SQL = """
@@ -137,9 +137,9 @@ LIMIT 20
 """
 
 
-def reply_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reply_structure(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Rows with more than ``min_comments`` comments, by direct replies; nested = total - direct."""
-    return reports.reply_structure(_stories(spark, tables_dir))
+    return reports.reply_structure(_stories(spark, tables_dir), **options)
 
 
 REPLY_STRUCTURE_SQL = """
@@ -152,9 +152,9 @@ LIMIT 20
 """
 
 
-def score_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_buckets(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Rows and mean comments per score band, ordered by the band's least score (null-only last)."""
-    return reports.score_buckets(_stories(spark, tables_dir))
+    return reports.score_buckets(_stories(spark, tables_dir), **options)
 
 
 SCORE_BUCKETS_SQL = """
@@ -168,34 +168,14 @@ ORDER BY MIN(score) ASC NULLS LAST
 """
 
 
-def domain_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def domain_velocity(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Domains gaining rows this week over last week, with this week's mean score."""
-    return reports.domain_velocity(_stories(spark, tables_dir))
+    return reports.domain_velocity(_stories(spark, tables_dir), **options)
 
 
-DOMAIN_VELOCITY_SQL = """
-WITH this_week AS (
-    SELECT domain, COUNT(*) AS n, SUM(score) AS s, COUNT(score) AS c
-    FROM story_snapshots WHERE domain <> '' AND run_date >= '2024-01-23' GROUP BY domain
-), last_week AS (
-    SELECT domain, COUNT(*) AS n
-    FROM story_snapshots WHERE domain <> '' AND run_date BETWEEN '2024-01-16' AND '2024-01-22' GROUP BY domain
-)
-SELECT t.domain, CAST(t.n AS BIGINT) AS stories_this_week, CAST(COALESCE(l.n, 0) AS BIGINT) AS stories_last_week,
-       CAST(t.n - COALESCE(l.n, 0) AS BIGINT) AS week_delta,
-       CASE WHEN t.c = 0 THEN NULL
-            WHEN t.s >= 0 THEN ((20 * t.s + t.c) // (2 * t.c)) / 10.0
-            ELSE -((20 * (-t.s) + t.c) // (2 * t.c)) / 10.0 END AS avg_score_this_week
-FROM this_week t LEFT JOIN last_week l USING (domain)
-WHERE t.n >= 3
-ORDER BY week_delta DESC, t.domain ASC
-LIMIT 20
-"""
-
-
-def daily_top_story(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_top_story(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Title, domain and author of each run date's best-scoring row; newest ``k`` dates first."""
-    return reports.daily_top_story(_stories(spark, tables_dir))
+    return reports.daily_top_story(_stories(spark, tables_dir), **options)
 
 
 DAILY_TOP_STORY_SQL = """
@@ -213,42 +193,19 @@ LIMIT 30
 """
 
 
-def quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_audit(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Per run date, newest first: rows and counts of missing URL, author, title and zero scores."""
-    return reports.quality_audit(_stories(spark, tables_dir))
-
-
-QUALITY_AUDIT_SQL = """
-SELECT run_date, CAST(COUNT(*) AS BIGINT) AS total,
-       CAST(SUM(CASE WHEN url IS NULL OR url = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_url,
-       CAST(SUM(CASE WHEN "by" IS NULL OR "by" = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_author,
-       CAST(SUM(CASE WHEN title IS NULL OR title = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_title,
-       CAST(SUM(CASE WHEN score = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_score
-FROM story_snapshots
-GROUP BY run_date
-ORDER BY run_date DESC
-"""
+    return reports.quality_audit(_stories(spark, tables_dir), **options)
 
 
-def repeated_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repeated_stories(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Story IDs present on more than one distinct run date, with first and last date and best score."""
-    return reports.repeated_stories(_stories(spark, tables_dir))
-
-
-REPEATED_STORIES_SQL = """
-SELECT id, CAST(COUNT(DISTINCT run_date) AS BIGINT) AS run_dates, MIN(run_date) AS first_seen,
-       MAX(run_date) AS last_seen, MAX(score) AS max_score
-FROM story_snapshots
-GROUP BY id
-HAVING COUNT(DISTINCT run_date) > 1
-ORDER BY run_dates DESC, id ASC NULLS LAST
-LIMIT 20
-"""
+    return reports.repeated_stories(_stories(spark, tables_dir), **options)
 
 
-def author_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_summary(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Complete activity profile of every non-empty author over the whole lake."""
-    return profiles.author_summary(_stories(spark, tables_dir))
+    return profiles.author_summary(_stories(spark, tables_dir), **options)
 
 
 AUTHOR_SUMMARY_SQL = """
@@ -262,10 +219,10 @@ GROUP BY "by"
 """
 
 
-def story_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def story_lifecycle(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Per story: first and last date seen, dates present, rows, peak score, score on the last date
     (the greatest there) and peak comments."""
-    return profiles.story_lifecycle(_stories(spark, tables_dir))
+    return profiles.story_lifecycle(_stories(spark, tables_dir), **options)
 
 
 STORY_LIFECYCLE_SQL = """
@@ -285,9 +242,9 @@ FROM agg JOIN last USING (id)
 """
 
 
-def score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_changes(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Day-over-day score change of each story between consecutive dates it was seen."""
-    return profiles.score_changes(_stories(spark, tables_dir))
+    return profiles.score_changes(_stories(spark, tables_dir), **options)
 
 
 SCORE_CHANGES_SQL = """
@@ -305,9 +262,9 @@ FROM l WHERE prev_run_date IS NOT NULL
 """
 
 
-def domain_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def domain_daily_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Rows, distinct stories and total score per non-empty domain per run date."""
-    return profiles.domain_daily_counts(_stories(spark, tables_dir))
+    return profiles.domain_daily_counts(_stories(spark, tables_dir), **options)
 
 
 DOMAIN_DAILY_COUNTS_SQL = """
@@ -319,9 +276,9 @@ GROUP BY run_date, domain
 """
 
 
-def top_stories_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_stories_per_day(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """The ``k`` highest-scoring rows of every run date, ranked 1..k (score desc, then id asc)."""
-    return profiles.top_stories_per_day(_stories(spark, tables_dir))
+    return profiles.top_stories_per_day(_stories(spark, tables_dir), **options)
 
 
 TOP_STORIES_PER_DAY_SQL = """
@@ -335,9 +292,9 @@ SELECT * FROM (
 """
 
 
-def same_day_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def same_day_duplicates(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Stories stored more than once on one run date, and whether the copies are identical."""
-    return profiles.same_day_duplicates(_stories(spark, tables_dir))
+    return profiles.same_day_duplicates(_stories(spark, tables_dir), **options)
 
 
 SAME_DAY_DUPLICATES_SQL = """
@@ -351,9 +308,9 @@ HAVING COUNT(*) > 1
 """
 
 
-def reply_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reply_edges(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Story-to-reply edges: one row per distinct (run_date, story_id, position, kid_id)."""
-    return profiles.reply_edges(_stories(spark, tables_dir))
+    return profiles.reply_edges(_stories(spark, tables_dir), **options)
 
 
 REPLY_EDGES_SQL = """
@@ -364,9 +321,9 @@ SELECT DISTINCT run_date, story_id, CAST(position AS INTEGER) AS position, kid_i
 """
 
 
-def dedupe_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_snapshots(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Enforce the lake grain: one row per (run_date, id), keeping the latest write."""
-    return profiles.dedupe_snapshots(_stories(spark, tables_dir))
+    return profiles.dedupe_snapshots(_stories(spark, tables_dir), **options)
 
 
 # Rows tied on run_ts and score are resolved by the greatest whole row, column by column, as the
@@ -388,9 +345,9 @@ FROM (
 """
 
 
-def lake_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lake_rule_violations(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Rows breaking the writer's own invariants, per run date and rule (only rules with breaks)."""
-    return profiles.lake_rule_violations(_stories(spark, tables_dir))
+    return profiles.lake_rule_violations(_stories(spark, tables_dir), **options)
 
 
 LAKE_RULE_VIOLATIONS_SQL = """
@@ -408,29 +365,29 @@ GROUP BY run_date, rule
 """
 
 
-def daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_feed(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """One JSON array payload of each run date's stories for a reader page, with the row count."""
-    return profiles.daily_feed(_stories(spark, tables_dir))
+    return profiles.daily_feed(_stories(spark, tables_dir), **options)
 
 
-def approx_distinct_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct_stories(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Exact rows and an estimate of distinct non-null story IDs per run date (HyperLogLog++)."""
-    return sketches.approx_distinct_stories(_stories(spark, tables_dir))
+    return sketches.approx_distinct_stories(_stories(spark, tables_dir), **options)
 
 
-def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_quantiles(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Approximate median, 90th and 99th percentile of score per run date (values taken from the data)."""
-    return sketches.score_quantiles(_stories(spark, tables_dir))
+    return sketches.score_quantiles(_stories(spark, tables_dir), **options)
 
 
-def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_top_domains(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Heavy-hitter domains: every non-empty domain holding at least ``share`` of the rows."""
-    return sketches.approx_top_domains(_stories(spark, tables_dir))
+    return sketches.approx_top_domains(_stories(spark, tables_dir), **options)
 
 
-def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repost_groups(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """One row per story id whose group holds at least two ids: the group's least id and its size."""
-    return reposts.repost_groups(_stories(spark, tables_dir))
+    return reposts.repost_groups(_stories(spark, tables_dir), **options)
 
 
 # Components by reachability over star edges (each id to its key's least id and back); the
@@ -460,14 +417,14 @@ FROM comp c JOIN sizes s USING (group_id) WHERE s.group_size >= 2
 """
 
 
-def breakout_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def breakout_stories(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Every candidate story with its label, predicted probability and whether it was held out."""
-    return breakout.breakout_stories(_stories(spark, tables_dir))
+    return breakout.breakout_stories(_stories(spark, tables_dir), **options)
 
 
-def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rank_movement(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Day-over-day movement of each story in the ranked list, between consecutive dates it was ranked."""
-    return profiles.rank_movement(_stories(spark, tables_dir))
+    return profiles.rank_movement(_stories(spark, tables_dir), **options)
 
 
 RANK_MOVEMENT_SQL = """
@@ -485,9 +442,9 @@ FROM l WHERE prev_run_date IS NOT NULL
 """
 
 
-def author_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_domains(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Per author and domain: rows, the author's rows with a domain, and the domain's share of them."""
-    return profiles.author_domains(_stories(spark, tables_dir))
+    return profiles.author_domains(_stories(spark, tables_dir), **options)
 
 
 AUTHOR_DOMAINS_SQL = """
@@ -501,10 +458,10 @@ FROM p
 """
 
 
-def domain_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def domain_share_trend(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Weekly share of lake rows per non-empty domain, with the change against the domain's previous
     week present (weeks start on Monday)."""
-    return profiles.domain_share_trend(_stories(spark, tables_dir))
+    return profiles.domain_share_trend(_stories(spark, tables_dir), **options)
 
 
 DOMAIN_SHARE_TREND_SQL = """
@@ -522,9 +479,9 @@ FROM s
 """
 
 
-def story_reappearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def story_reappearances(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Stories that leave the lake and come back: each return after one or more missing dates."""
-    return profiles.story_reappearances(_stories(spark, tables_dir))
+    return profiles.story_reappearances(_stories(spark, tables_dir), **options)
 
 
 STORY_REAPPEARANCES_SQL = """
@@ -536,7 +493,7 @@ FROM l WHERE date_diff('day', prev, d) > 1
 """
 
 
-def breakout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def breakout_evaluation(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Quality of ``breakout_stories`` per split: stories, breakouts, predicted breakouts, precision,
     recall and the area under the ROC curve of the predicted probability."""
     return breakout.breakout_evaluation(breakout.breakout_stories(_stories(spark, tables_dir)).checkpoint())
@@ -544,7 +501,7 @@ def breakout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def domain_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first run date each non-empty domain appears in the lake, and its rows in its first week."""
-    return profiles.domain_first_seen(_stories(spark, tables_dir))
+    return profiles.domain_first_seen(_stories(spark, tables_dir), **options)
 
 
 DOMAIN_FIRST_SEEN_SQL = """

@@ -1,9 +1,8 @@
 """Streaming jobs run to completion over the input tables.
 
-Each job streams a table's parquet file from the input folder (one file source, so new files
-landing there would be picked up by the same query), runs the query until everything available is
-consumed, and returns the sink's final content. Checkpoints and sinks live in a fresh folder under
-the session's shared root.
+Each job streams a table, a single file or a folder of them, until everything available is consumed and
+returns the sink's content. ``base`` names the folder of checkpoint and sink: a job started again on the same
+one continues where it stopped. By default it is a fresh folder under the session's shared root.
 """
 
 from __future__ import annotations
@@ -18,39 +17,43 @@ from storylake.streaming import fetch_stream as fs
 _LISTING_SCHEMA = "path string, bytes bigint, modified_at timestamp"
 
 
+def _path(tables_dir: str, name: str) -> str:
+    # As a pattern, the path matches a single file as well as a folder; a stream takes a plain path for a folder.
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.read_fetch_stream(spark, tables_dir, "item_fetches.parquet")
+    return fs.read_fetch_stream(spark, _path(tables_dir, "item_fetches"))
 
 
-def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "incremental")
+def incremental_load(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    base = base or work_dir(spark, "incremental")
     fs.start_incremental_load(_records(spark, tables_dir), base, f"{base}/_checkpoint").awaitTermination()
     return fs.read_incremental_stories(spark, base)
 
 
-def stream_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "run_totals")
+def stream_run_totals(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    base = base or work_dir(spark, "run_totals")
     fs.start_run_totals(_records(spark, tables_dir), f"{base}/out", f"{base}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out").select("run_date", "story_records", "top_score")
 
 
-def stream_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "quality")
+def stream_quality_audit(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    base = base or work_dir(spark, "quality")
     fs.start_quality_audit(_records(spark, tables_dir), f"{base}/out", f"{base}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/out").select(
         "run_date", "total", "missing_url", "missing_author", "missing_title", "zero_score")
 
 
-def stream_fetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "fetch_windows")
+def stream_fetch_windows(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    base = base or work_dir(spark, "fetch_windows")
     fs.start_fetch_windows(_records(spark, tables_dir), f"{base}/out", f"{base}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/out")
+    return fs.read_fetch_windows(spark, f"{base}/out")
 
 
-def stream_new_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = work_dir(spark, "new_partitions")
-    listing = (spark.readStream.schema(_LISTING_SCHEMA).option("pathGlobFilter", "lake_files.parquet")
-               .parquet(tables_dir))
+def stream_new_partitions(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    base = base or work_dir(spark, "new_partitions")
+    listing = spark.readStream.schema(_LISTING_SCHEMA).parquet(_path(tables_dir, "lake_files"))
     catalog = read_table(spark, tables_dir, "catalog_partitions")
     fs.start_new_partitions(listing, catalog, LAKE_ROOT, f"{base}/out", f"{base}/_checkpoint").awaitTermination()
     return fs.read_announced_partitions(spark, f"{base}/out")

@@ -39,20 +39,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work (JSON parsing).
-
-    A large input already scans as many splits as the cluster has cores, and is left as it is, so
-    no shuffle is added where it would cost. A small file scans as one split; repartitioning it
-    (a few megabytes) lets every core parse instead of one.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # no RDD access (Spark Connect): leave the plan as it is
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+def read_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetch log. Bodies with a repeated key decode like any other, the last value counting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return read_table(spark, tables_dir, "item_fetches")

@@ -6,6 +6,7 @@ declared schema, so partition values stay zero-padded strings and are never infe
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storylake.functions.text import date_parts
@@ -70,7 +71,12 @@ def read_lake(spark: SparkSession, root: str, schema=LAKE_SCHEMA, fmt: str = "js
     reader = spark.read.schema(schema).format(fmt).option("basePath", root)
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST")
-    return reader.load(f"{root.rstrip('/')}/year=*/month=*/day=*")
+    try:
+        return reader.load(f"{root.rstrip('/')}/year=*/month=*/day=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing is loaded yet
 
 
 def read_day(spark: SparkSession, root: str, date: str, schema=LAKE_SCHEMA, fmt: str = "json") -> DataFrame:

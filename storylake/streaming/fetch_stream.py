@@ -1,9 +1,8 @@
 """Streaming jobs over fetch records as they land.
 
-Fetch records arrive in landing order (``landed_at``). A record delivered twice is an identical
-copy, so copies share ``landed_at``; deduplicating on ``fetch_id`` within a watermark on
-``landed_at`` therefore keeps bounded state (one horizon of fetch IDs) and never drops a record:
-landing time only moves forward in the stream, however late a record was fetched.
+A record can be delivered more than once, and files can arrive in any order and at any delay. Every
+``fetch_id`` is therefore remembered for as long as a stream lives; a state store on disk (RocksDB) holds
+that set. No record is dropped for being late.
 """
 
 from __future__ import annotations
@@ -11,27 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storylake.operators.ingest import classify_records, story_rows
+from storylake.operators.ingest import classify_records, given, story_rows
 from storylake.operators.partitions import lake_data_files
 from storylake.functions.text import strip_ws
 from storylake.schemas import FETCH_RECORD_SCHEMA
 
-# How long a fetch_id is remembered for deduplication, in landing time.
-DEDUPE_HORIZON = "7 days"
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
-def read_fetch_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int = 1000) -> DataFrame:
-    """Fetch records landing as parquet files in ``folder`` (optionally only files matching a glob).
+def read_fetch_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Fetch records landing as parquet files in ``folder``.
 
-    ``max_files_per_trigger`` caps one micro-batch, so a backlog after a stop is worked off in
-    bounded batches rather than in one batch holding everything.
+    ``max_files_per_trigger`` bounds one micro-batch, so a backlog after a stop is worked off in
+    several batches.
     """
-    reader = spark.readStream.schema(FETCH_RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return (spark.readStream.schema(FETCH_RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(folder))
 
 
 def batch_time() -> F.Column:
@@ -39,17 +34,16 @@ def batch_time() -> F.Column:
     return F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), ISO_UTC)
 
 
-def unique_records(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop repeated deliveries of a fetch record, keeping state for ``horizon`` of landing time."""
-    return records.withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["fetch_id"])
+def unique_records(records: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a fetch record, however far apart they land."""
+    return records.dropDuplicates(["fetch_id"])
 
 
 def _story_rows(classified: DataFrame, run_ts) -> DataFrame:
     return story_rows(classified.where(F.col("kind") == "story"), run_ts)
 
 
-def start_incremental_load(records: DataFrame, out_root: str, checkpoint: str,
-                           horizon: str = DEDUPE_HORIZON, **trigger) -> StreamingQuery:
+def start_incremental_load(records: DataFrame, out_root: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Append each micro-batch's story rows under ``out_root/stories`` and its rejects under
     ``out_root/quarantine``; the checkpoint remembers what was read.
 
@@ -58,7 +52,7 @@ def start_incremental_load(records: DataFrame, out_root: str, checkpoint: str,
     Every batch writes into its own ``batch_id=N`` folder with overwrite, so a batch replayed after a
     failure replaces its own output and nothing is written twice. Lake days are never touched.
     """
-    shaped = unique_records(records, horizon).withColumn("run_ts", batch_time())
+    shaped = unique_records(records).withColumn("run_ts", batch_time())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_records(batch).persist()
@@ -90,19 +84,18 @@ def _start_complete(agg: DataFrame, out: str, checkpoint: str, trigger: dict) ->
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _classified_unique(records: DataFrame, horizon: str) -> DataFrame:
+def _classified_unique(records: DataFrame) -> DataFrame:
     # De-duplicate raw records first (its shuffle spreads the parsing), then classify. Callers
     # aggregate with conditions on ``kind`` instead of filtering, so the body is parsed once.
-    return classify_records(unique_records(records, horizon))
+    return classify_records(unique_records(records))
 
 
-def start_run_totals(records: DataFrame, out: str, checkpoint: str, horizon: str = DEDUPE_HORIZON,
-                     **trigger) -> StreamingQuery:
+def start_run_totals(records: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Running manifest totals per run date: distinct story records and top score (absent = 0).
 
     Totals live in checkpointed aggregation state; each batch rewrites the small per-date table.
     """
-    c = _classified_unique(records, horizon)
+    c = _classified_unique(records)
     story = F.col("kind") == "story"
     agg = (c.groupBy("run_date")
            .agg(F.count_if(story).alias("story_records"),
@@ -111,17 +104,16 @@ def start_run_totals(records: DataFrame, out: str, checkpoint: str, horizon: str
     return _start_complete(agg, out, checkpoint, trigger)
 
 
-def start_quality_audit(records: DataFrame, out: str, checkpoint: str, horizon: str = DEDUPE_HORIZON,
-                        **trigger) -> StreamingQuery:
+def start_quality_audit(records: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
     """The per-date quality audit over normalised story rows, maintained as records stream in."""
-    c = _classified_unique(records, horizon)
+    c = _classified_unique(records)
     story = F.col("kind") == "story"
     agg = (c.groupBy("run_date")
            .agg(F.count_if(story).alias("total"),
-                F.count_if(story & (F.coalesce(F.col("url"), F.lit("")) == "")).alias("missing_url"),
-                F.count_if(story & (F.coalesce(F.col("by"), F.lit("")) == "")).alias("missing_author"),
+                F.count_if(story & (given("url", "") == "")).alias("missing_url"),
+                F.count_if(story & (given("by", "") == "")).alias("missing_author"),
                 F.count_if(story & (F.coalesce(strip_ws("title"), F.lit("")) == "")).alias("missing_title"),
-                F.count_if(story & (F.coalesce(F.col("score"), F.lit(0)) == 0)).alias("zero_score"))
+                F.count_if(story & (given("score", 0) == 0)).alias("zero_score"))
            .where(F.col("total") > 0))
     return _start_complete(agg, out, checkpoint, trigger)
 
@@ -136,19 +128,27 @@ def fetch_outcome() -> F.Column:
 
 def start_fetch_windows(records: DataFrame, out: str, checkpoint: str, lateness: str = "6 hours",
                         **trigger) -> StreamingQuery:
-    """Hourly counts of fetch outcomes by fetch time, closed once the watermark passes the hour.
+    """Hourly counts of fetch outcomes by fetch time.
 
-    Records fetched more than ``lateness`` before the newest fetch time seen are past the cut-off
-    and not counted; each closed window is appended once to a parquet sink.
+    A record that lands more than ``lateness`` after its window's end is past the cut-off: it counts in
+    ``late_fetches`` instead of ``fetches``. This depends on the record alone, not on how files fall into
+    batches. A window is ``provisional`` until a record has landed after its cut-off.
     """
-    counts = (records.withWatermark("fetched_at", lateness)
-              .dropDuplicatesWithinWatermark(["fetch_id"])
-              .groupBy(F.window("fetched_at", "1 hour").alias("w"), fetch_outcome().alias("outcome"))
-              .agg(F.count(F.lit(1)).alias("fetches"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "outcome",
-                      "fetches"))
-    return (counts.writeStream.outputMode("append").format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    window = F.window("fetched_at", "1 hour")
+    late = F.col("landed_at") > F.col("w.end") + F.expr(f"INTERVAL {lateness}")
+    counts = (unique_records(records).withColumn("w", window).groupBy("w", fetch_outcome().alias("outcome"))
+              .agg(F.count_if(~F.coalesce(late, F.lit(False))).alias("fetches"), F.count_if(late).alias("late_fetches"),
+                   F.max("landed_at").alias("landed")))
+    return _start_complete(counts, out, checkpoint, trigger)
+
+
+def read_fetch_windows(spark: SparkSession, out: str, lateness: str = "6 hours") -> DataFrame:
+    """The windows counted so far."""
+    windows = spark.read.parquet(out)
+    newest = windows.agg(F.max("landed")).first()[0]
+    end = F.col("w.end")
+    return windows.select(F.col("w.start").alias("window_start"), end.alias("window_end"), "outcome", "fetches", "late_fetches",
+                          (end + F.expr(f"INTERVAL {lateness}") >= F.lit(newest)).alias("provisional"))
 
 
 _ANNOUNCED_SCHEMA = "year string, month string, day string, location string, first_file_at timestamp, batch_id long"

@@ -26,9 +26,9 @@ def test_held_out_auc_and_labels(spark, sf001):
     assert b["train"]["hi"] < b["test"]["lo"]
 
 
-def test_evaluation_summarises_both_splits(spark, sf001):
+def test_evaluation_summarises_every_split(spark, sf001):
     got = {r["split"]: r for r in R.breakout_evaluation(spark, sf001).collect()}
-    assert set(got) == {"train", "test"}
+    assert set(got) == {"train", "test", "open"}
     t = got["test"]
     assert t["stories"] > t["breakouts"] > 0 and 0 <= t["precision"] <= 1 and 0 <= t["recall"] <= 1
     assert t["auc"] > 0.8

@@ -10,23 +10,20 @@ from storylake.functions.items import body_kind, parse_body
 from storylake.functions.text import WHITESPACE, root_domain, strip_ws
 
 DOMAIN_CASES = [
-    ("https://www.github.com/user/repo", "github.com"),
-    ("https://blog.ycombinator.com/post", "ycombinator.com"),
+    ("http://museum.gov.au/opening-hours", "gov.au"),
+    ("https://maps.lake.example/boats?from=a.b", "lake.example"),
+    ("https://Lake.EXAMPLE", "Lake.EXAMPLE"),
+    ("http://shop.lake.example:81#top", "lake.example:81"),
+    ("http://me:secret.word@lake.example/", "word@lake.example"),
+    ("ftp://192.168.7.20/file", "7.20"),
+    ("http://lake.example./", "example."),
+    ("git+ssh://code.lake.example/repo", "lake.example"),
+    ("//img.lake.example", "lake.example"),
+    ("lake.example/boats", ""),
+    ("http://intranet/", ""),
+    ("2http://lake.example/", ""),
     ("", ""),
     (None, ""),
-    ("http://localhost:8080", ""),
-    ("https://www.bbc.co.uk/news", "co.uk"),
-    ("https://Example.COM/x", "Example.COM"),
-    ("https://a.example.com:8443/x", "example.com:8443"),
-    ("https://u:p@example.com/", "u:p@example.com"),
-    ("http://10.0.0.1/x", "0.1"),
-    ("https://example.com./", "com."),
-    ("https://example.com?q=a.b", "example.com"),
-    ("https://a.example.com/a b", "example.com"),
-    ("//cdn.example.com/x", "example.com"),
-    ("example.com/x", ""),
-    ("https://example.com#frag.x", "example.com"),
-    ("ftp+ssh://files.example.org/x", "example.org"),
 ]
 
 
@@ -77,6 +74,7 @@ def test_root_domain_matches_rule_written_in_python(spark, parts):
 
 
 def test_body_kinds(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Bodies made up for the test, one per rejection reason and two stories.
     bodies = [
         (None, "fetch_error"), ("null", "empty"), ("{}", "empty"), ('{"id": 1', "not_json"), ("[1, 2]", "not_json"),
@@ -86,6 +84,9 @@ def test_body_kinds(spark):
         ('{"id": 1}', "not_story"), ('{"id": 1, "type": null}', "not_story"), ('{"id": 1, "type": "job"}', "not_story"),
         ('{"id": 1, "type": "story", "kids": [], "url": null, "dead": true}', "story"),
         ('{"title": "caf\\u00e9", "type": "story"}', "story"),
+        ('{"id": 1, "type": "story"} more', "not_json"), ('{"type": "story"}{"type": "story"}', "not_json"),
+        ('{"type": "story"}, 7', "not_json"), ('  {"type": "story"}\n', "story"), ("", "not_json"),
+        ('{"type": "job", "type": "story"}', "story"),
     ]
     df = spark.createDataFrame(bodies, "body string, want string")
     got = df.select("want", body_kind("body", parse_body("body")).alias("got")).collect()

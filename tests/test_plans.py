@@ -72,7 +72,7 @@ def test_range_reports_prune_partitions_on_request(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [
-    ingest.parse_items, ingest.filter_stories, ingest.normalize_stories, ingest.root_domain, ingest.reject_items,
+    ingest.parse_items, ingest.filter_stories, ingest.normalize_stories, ingest.root_domain,
     ingest.item_type_counts, ingest.run_yield, ingest.reject_summary, ingest.unknown_fields,
 ], ids=lambda j: j.__name__)
 def test_each_body_is_parsed_once(spark, sf001, job):

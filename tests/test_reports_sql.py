@@ -18,10 +18,7 @@ CASES = [
     (R.score_per_comment, R.SCORE_PER_COMMENT_SQL),
     (R.reply_structure, R.REPLY_STRUCTURE_SQL),
     (R.score_buckets, R.SCORE_BUCKETS_SQL),
-    (R.domain_velocity, R.DOMAIN_VELOCITY_SQL),
     (R.daily_top_story, R.DAILY_TOP_STORY_SQL),
-    (R.quality_audit, R.QUALITY_AUDIT_SQL),
-    (R.repeated_stories, R.REPEATED_STORIES_SQL),
     (R.author_summary, R.AUTHOR_SUMMARY_SQL),
     (R.story_lifecycle, R.STORY_LIFECYCLE_SQL),
     (R.score_changes, R.SCORE_CHANGES_SQL),

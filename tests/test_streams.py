@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -77,41 +76,28 @@ def test_run_totals_restart_keeps_counts(spark, sf001):
                 S.STREAM_RUN_TOTALS_SQL)
 
 
-def _batch_windows(records, closed_before):
-    outcome = fs.fetch_outcome()
-    return {
-        (r["window_start"], r["outcome"]): r["fetches"]
-        for r in (records.dropDuplicates(["fetch_id"])
-                  .groupBy(F.window("fetched_at", "1 hour").alias("w"), outcome.alias("outcome"))
-                  .agg(F.count(F.lit(1)).alias("fetches"))
-                  .where(F.col("w.end") <= F.lit(closed_before))
-                  .select(F.col("w.start").alias("window_start"), "outcome", "fetches").collect())
-    }
+def test_fetch_windows_count_every_record(spark, sf001):
+    got = S.stream_fetch_windows(spark, sf001)
+    total = got.agg(F.sum(F.col("fetches") + F.col("late_fetches"))).first()[0]
+    assert total == read_table(spark, sf001, "item_fetches").select("fetch_id").distinct().count()
+    newest = read_table(spark, sf001, "item_fetches").agg(F.max("landed_at")).first()[0]
+    closes = F.col("window_end") + F.expr("INTERVAL 6 HOURS")
+    assert got.where(F.col("provisional") != (closes >= F.lit(newest))).count() == 0
 
 
-def test_fetch_windows_match_batch_counts_for_closed_windows(spark, sf001):
-    records = read_table(spark, sf001, "item_fetches")
-    got = {(r["window_start"], r["outcome"]): r["fetches"] for r in S.stream_fetch_windows(spark, sf001).collect()}
-    newest = records.agg(F.max("fetched_at")).first()[0]
-    closed_before = newest - dt.timedelta(hours=6)
-    assert got and got == _batch_windows(records, closed_before)
-
-
-def test_fetch_windows_drop_records_past_the_cutoff(spark, sf001):
-    base = work_dir(spark, "windows")
-    records = read_table(spark, sf001, "item_fetches")
-    newer = records.where(F.col("run_date") >= "2024-02-01")
-    older = records.where(F.col("run_date") < "2024-01-01")
-    newer.coalesce(1).write.parquet(f"{base}/landing/wave=0")
-    stream = fs.read_fetch_stream(spark, f"{base}/landing/*", max_files_per_trigger=1)
-    fs.start_fetch_windows(stream, f"{base}/out", f"{base}/ck").awaitTermination()
-    older.coalesce(1).write.parquet(f"{base}/landing/wave=1")
-    fs.start_fetch_windows(fs.read_fetch_stream(spark, f"{base}/landing/*", max_files_per_trigger=1),
-                           f"{base}/out", f"{base}/ck").awaitTermination()
-    out = spark.read.parquet(f"{base}/out")
-    # The second wave was fetched weeks before the watermark: none of its windows is counted.
-    assert out.where(F.col("window_start") < "2024-01-01").count() == 0
-    assert out.where(F.col("window_start") >= "2024-02-01").count() > 0
+@pytest.mark.parametrize("job,columns", [
+    (S.incremental_load, ["fetch_id", "id", "title"]), (S.stream_run_totals, ["run_date", "story_records", "top_score"]),
+    (S.stream_fetch_windows, ["window_start", "outcome", "fetches", "late_fetches"]),
+    (S.stream_new_partitions, ["year", "month", "day", "first_file_at"]),
+], ids=lambda value: getattr(value, "__name__", ""))
+def test_stream_reads_a_table_in_a_folder_landed_in_any_order(spark, sf001, scratch, job, columns):
+    for name in ("item_fetches", "lake_files", "catalog_partitions"):
+        table = read_table(spark, sf001, name)
+        order = "landed_at" if "landed_at" in table.columns else table.columns[0]
+        # The newest records land first.
+        table.repartitionByRange(3, F.col(order).desc()).write.parquet(f"{scratch}/{name}.parquet")
+    rows = lambda folder: sorted(map(str, job(spark, folder).select(*columns).collect()))
+    assert rows(scratch) == rows(sf001)
 
 
 def test_new_partitions_announced_once_across_restarts(spark, sf001):
@@ -152,7 +138,7 @@ def test_quality_audit_restart_keeps_counts(spark, sf001):
 
 def test_incremental_load_quarantines_every_reject(spark, sf001):
     base = work_dir(spark, "quarantine")
-    fs.start_incremental_load(fs.read_fetch_stream(spark, sf001, "item_fetches.parquet"), base,
+    fs.start_incremental_load(S._records(spark, sf001), base,
                               f"{base}/ck").awaitTermination()
     got = spark.read.parquet(f"{base}/quarantine").drop("batch_id")
     assert_same(got.select("fetch_id", "run_id", "run_date", "item_id", "reason"), sf001, I.REJECT_ITEMS_SQL)

@@ -21,48 +21,39 @@ def _records(spark, items):
               "error string, body string")
 
 
-ITEMS = [
-    {"id": 12345, "title": "  Show: A Cool Project  ", "url": "https://github.com/user/repo", "by": "alice",
-     "score": 342, "descendants": 87, "kids": [1, 2, 3], "text": "", "time": 1705312800, "type": "story"},
-    {"id": 99999, "title": "Ask: Something", "url": "", "by": "bob", "score": 201, "descendants": 150,
-     "kids": [4, 5], "text": "  Body text here  ", "time": 1705312900, "type": "story"},
-    {"id": 77777, "title": "A comment", "type": "comment", "score": 0},
-    None,
-    {"id": 11111, "title": "Minimal", "type": "story"},
-    {"id": 22222, "title": "\tTabbed \n", "type": "story", "score": None, "url": None, "by": None,
-     "descendants": None, "kids": None, "text": None},
-    {"id": 33333, "title": "Cased", "type": "Story"},
-    {"id": 44444, "type": "job", "title": "Hiring"},
-    "{}",
-    '{"id": "55555", "type": "story"}',
-]
+# Bodies made up for the test, each for one rule.
+ITEMS = {
+    "complete": {"type": "story", "id": 7, "title": "\u2003Low tide\t", "url": "http://tide.harbour.example/low", "by": "rower",
+                 "score": -2, "descendants": 5, "kids": [9, 8], "text": "\n<p> a  b </p> ", "time": 1_700_000_000},
+    "bare": {"type": "story"},
+    "nulls": {"type": "story", "id": None, "title": None, "url": None, "by": None, "score": None, "descendants": None,
+              "kids": None, "text": None, "time": None},
+    "other_type": {"type": "poll", "id": 3},
+    "capital": {"type": "STORY", "id": 3},
+    "text_score": {"type": "story", "score": "12"},
+    "no_keys": "{}",
+    "cut": '{"type": "story", "ti',
+    "failed": None,
+}
+NAMES = list(ITEMS)
 
 
 def test_normalize_stories(spark):
-    rows = {r["id"]: r for r in normalize_stories(_records(spark, ITEMS), "2024-01-15T06:00:00+00:00").collect()}
-    assert set(rows) == {12345, 99999, 11111, 22222}
-    a = rows[12345]
-    assert a["title"] == "Show: A Cool Project" and a["domain"] == "github.com" and a["kids_count"] == 3
-    b = rows[99999]
-    assert b["text"] == "Body text here" and b["url"] == "" and b["domain"] == ""
-    m = rows[11111]
-    assert (m["score"], m["descendants"], m["kids_count"], m["kids"], m["url"], m["by"], m["text"]) == (
-        0, 0, 0, [], "", "", "")
-    n = rows[22222]
-    assert (n["title"], n["score"], n["url"], n["by"], n["kids"]) == ("Tabbed", 0, "", "", [])
-    assert all(r["run_date"] == RUN_DATE and r["run_ts"] == "2024-01-15T06:00:00+00:00" and r["type"] == "story"
-               for r in rows.values())
-    out = normalize_stories(_records(spark, ITEMS), "t")
-    assert out.columns == ["fetch_id", *STORY_COLUMNS]
-
-
-def test_every_record_is_story_or_rejected_once(spark):
-    records = _records(spark, ITEMS)
-    stories = {r[0] for r in normalize_stories(records, "t").select("fetch_id").collect()}
-    rejected = {r["fetch_id"]: r["reason"] for r in reject_items(records).collect()}
-    assert not stories & set(rejected) and stories | set(rejected) == {100 + i for i in range(len(ITEMS))}
-    assert sorted(rejected.values()) == sorted(["not_story", "fetch_error", "not_story", "not_story", "empty",
-                                                "bad_type"])
+    result = normalize_stories(_records(spark, ITEMS.values()), "now")
+    assert result.columns == ["fetch_id", *STORY_COLUMNS]
+    rows = {NAMES[r["fetch_id"] - 100]: tuple(r)[1:] for r in result.collect()}
+    assert rows == {
+        "complete": (7, "Low tide", "http://tide.harbour.example/low", "harbour.example", "rower", -2, 5, 2, [9, 8], "<p> a  b </p>",
+                     1_700_000_000, "story", RUN_DATE, "now"),
+        "bare": (None, "", "", "", "", 0, 0, 0, [], "", None, "story", RUN_DATE, "now"),
+        "nulls": (None, "", None, "", None, None, None, 0, [], "", None, "story", RUN_DATE, "now"),
+    }
+
+
+def test_rejects_are_all_other_records(spark):
+    rejected = {NAMES[r["fetch_id"] - 100]: r["reason"] for r in reject_items(_records(spark, ITEMS.values())).collect()}
+    assert rejected == {"other_type": "not_story", "capital": "not_story", "text_score": "bad_type", "no_keys": "empty",
+                        "cut": "not_json", "failed": "fetch_error"}
 
 
 def test_top_ids_keeps_rank_nulls_and_repeats(spark):
