@@ -17,7 +17,8 @@ def text_sha256(text: Column | str = "text") -> Column:
 
 def row_key(doc_id: Column | str, sha256: Column | str) -> Column:
     """One value for a document's id and text. Only repeated rows share it."""
-    return F.concat_ws(":", F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit("")), sha256)
+    doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
+    return F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("")), sha256)
 
 
 def keep_once(documents: DataFrame, keys: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def html_lines(html: Column) -> Column:
     """The visible lines of a page: text between block elements, without tags, empty lines left out."""
     text = F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, "")
     text = F.regexp_replace(F.regexp_replace(text, LINE_ENDS, "\n"), "<[^>]*>", "")
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
