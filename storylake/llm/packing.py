@@ -25,7 +25,8 @@ from storylake.session import read_table
 
 LENGTH = 2_048
 END_ID = 1
-POOL_TOKENS = 1 << 22
+POOL_TOKENS = 1 << 21
+BATCH_ROWS = 256  # documents held as lists of words at a time
 QUADRATIC = 1 / 1_024  # cost of attention between two ids, where an id alone costs 1
 ID = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -87,7 +88,7 @@ def pack_batches(tokenizer_json: str, length: int, pool_tokens: int):
         doc_ids: list[int | None] = []
         ids: list[bytes] = []
         waiting = 0
-        for batch in batches:
+        for batch in (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, len(batch), BATCH_ROWS)):
             split = [text.split(b" ") for text in texts_of(batch.column("text"))]
             known.learn(split)
             for doc_id, words in zip(batch.column("doc_id").to_pylist(), split):

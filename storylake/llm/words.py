@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
