@@ -27,25 +27,40 @@ LENGTH = 2_048
 END_ID = 1
 POOL_TOKENS = 1 << 21
 BATCH_ROWS = 256  # documents held as lists of words at a time
+MARKS = b".,;:!?%$#&*"
 QUADRATIC = 1 / 1_024  # cost of attention between two ids, where an id alone costs 1
 ID = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds(dict):
-    """Text between spaces to its token ids as bytes. The tokenizer never joins text across a space."""
+    """Lower-cased text between ASCII white space to its token ids as bytes.
+
+    The tokenizer ignores case and never joins text across white space.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode what the texts have that is not known yet, in one call."""
-        if len(self) >= KEPT_WORDS:
+        """Encode what the texts have that is not known yet, as one text.
+
+        Marks right after an ASCII letter or digit are tokens of their own, so that ``boat,`` needs only ``boat``.
+        """
+        if len(self) >= 2 * KEPT_WORDS:
             self.clear()
-        new = list({word for words in texts for word in words}.difference(self))
-        encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
-        self.update((word, np.array(found.ids, ID).tobytes()) for word, found in zip(new, encoded))
+        new = {word for words in texts for word in words}.difference(self)
+        marked = [(word, base, word[len(base):]) for word in new if (base := word.rstrip(MARKS)) != word and base[-1:].isalnum()]
+        new.difference_update(word for word, _, _ in marked)
+        new.update(part for _, *parts in marked for part in parts)
+        new = list(new.difference(self))
+        words = [word.decode("utf-8", "replace") for word in new]
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, places = np.array(found.ids, ID), np.array([start for start, _ in found.offsets], np.int64)
+        edges = np.searchsorted(places, np.cumsum([0] + [len(word) + 1 for word in words])).tolist()
+        self.update((word, ids[start:end].tobytes()) for word, start, end in zip(new, edges, edges[1:]))
+        self.update((word, self[base] + self[marks]) for word, base, marks in marked)
 
     def of(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.__getitem__, words))
@@ -89,7 +104,7 @@ def pack_batches(tokenizer_json: str, length: int, pool_tokens: int):
         ids: list[bytes] = []
         waiting = 0
         for batch in (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, len(batch), BATCH_ROWS)):
-            split = [text.split(b" ") for text in texts_of(batch.column("text"))]
+            split = [text.lower().split() for text in texts_of(batch.column("text"))]
             known.learn(split)
             for doc_id, words in zip(batch.column("doc_id").to_pylist(), split):
                 doc_ids.append(doc_id)
