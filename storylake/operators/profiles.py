@@ -268,3 +268,20 @@ def domain_first_seen(stories: DataFrame) -> DataFrame:
                   .groupBy("domain").agg(F.count(F.lit(1)).alias("first_week_rows")))
     return first.join(first_week, "domain").select(
         "domain", iso_date("first").alias("first_seen"), "first_week_rows")
+
+
+def posting_hours(stories: DataFrame, min_score: int = 200) -> DataFrame:
+    """How well stories do by the UTC weekday (1 is Monday) and hour of their submission.
+
+    A story counts once, with its least submission time and its greatest score. ``high_stories`` peak above ``min_score``.
+    """
+    peaks = stories.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("time").alias("time"), F.max("score").alias("peak"))
+    day = F.floor(F.col("time") / 86_400)  # the first day of Unix time was a Thursday
+    return (
+        peaks.where(F.col("time").isNotNull())
+        .groupBy((F.pmod(day + 3, F.lit(7)) + 1).cast("int").alias("weekday"),
+                 F.floor(F.pmod("time", F.lit(86_400)) / 3_600).cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("stories"), F.avg("peak").alias("avg_peak"),
+             F.count_if(F.col("peak") > min_score).alias("high_stories"))
+        .withColumn("high_share", F.col("high_stories") / F.col("stories"))
+    )

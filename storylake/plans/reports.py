@@ -511,3 +511,8 @@ SELECT f.domain, strftime(f.first, '%Y-%m-%d') AS first_seen, CAST(COUNT(*) AS B
 FROM f JOIN r ON r.domain = f.domain AND r.d < f.first + INTERVAL 7 DAY
 GROUP BY f.domain, f.first
 """
+
+
+def posting_hours(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """How well stories do by weekday and hour of submission."""
+    return profiles.posting_hours(_stories(spark, tables_dir), **options)
