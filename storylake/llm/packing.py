@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from storylake.llm.words import KEPT_WORDS, texts_of
+from storylake.llm.words import LEARNED_WORDS, texts_of
 from storylake.session import read_table
 
 LENGTH = 2_048
@@ -36,7 +36,8 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 class WordIds(dict):
     """Lower-cased text between ASCII white space to its token ids as bytes.
 
-    The tokenizer ignores case and never joins text across white space.
+    The tokenizer ignores case and never joins text across white space. As a broadcast value, this goes on learning
+    from one task of a Python worker to the next.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -48,7 +49,7 @@ class WordIds(dict):
 
         Marks right after an ASCII letter or digit are tokens of their own, so that ``boat,`` needs only ``boat``.
         """
-        if len(self) >= 2 * KEPT_WORDS:
+        if len(self) >= LEARNED_WORDS:
             self.clear()
         new = {word for words in texts for word in words}.difference(self)
         marked = [(word, base, word[len(base):]) for word in new if (base := word.rstrip(MARKS)) != word and base[-1:].isalnum()]
@@ -97,9 +98,9 @@ def pack(sizes: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int, i
             left, start = left - size, start + size
 
 
-def pack_batches(tokenizer_json: str, length: int, pool_tokens: int):
+def pack_batches(shared: Broadcast[WordIds], length: int, pool_tokens: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, first = WordIds(Tokenizer.from_str(tokenizer_json)), TaskContext.get().partitionId() << 40
+        known, first = shared.value, TaskContext.get().partitionId() << 40
         doc_ids: list[int | None] = []
         ids: list[bytes] = []
         waiting = 0
@@ -137,8 +138,8 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, length: int = LENG
     ``start`` is a piece's place in its document, ``offset`` its place in its sequence, ``doc_tokens`` the
     number of the document's ids with its end mark. ``length`` has to be a power of two.
     """
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        pack_batches(tokenizer_json, length, pool_tokens), PIECES)
+    shared = documents.sparkSession.sparkContext.broadcast(WordIds(Tokenizer.from_str(tokenizer_json)))
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_batches(shared, length, pool_tokens), PIECES)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
