@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from storylake.llm.words import KEPT_WORDS
+from storylake.llm.words import LEARNED_WORDS
 from storylake.session import read_table
 
 SPACE = "▁"
@@ -105,7 +105,7 @@ def written_bytes(character: str) -> bytes:
 
 
 class PieceIds(dict):
-    """Part of a text to its ids, as bytes; remembered for at most ``KEPT_WORDS`` parts."""
+    """Part of a text to its ids, as bytes. As a broadcast value, a Python worker's tasks share what it remembers."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -119,7 +119,7 @@ class PieceIds(dict):
         else:
             ids = array("i", segment(part, self.vocabulary)).tobytes()
         if len(part) <= 4 * self.vocabulary.longest:
-            if len(self) >= KEPT_WORDS:
+            if len(self) >= LEARNED_WORDS:
                 self.clear()
             self[part] = ids
         return ids
@@ -131,13 +131,13 @@ class PieceIds(dict):
         return b"".join(map(self.__getitem__, WORD.findall(line) if self.vocabulary.words_apart else [line]))
 
 
-def piece_ids(vocabulary: Vocabulary, text: Column | str) -> Column:
+def piece_ids(vocabulary: Vocabulary, text: Column | str, spark: SparkSession) -> Column:
     """Ids of a text."""
-    pieces, byte_ids = vocabulary.pieces, vocabulary.byte_ids
+    shared = spark.sparkContext.broadcast(PieceIds(vocabulary))
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = PieceIds(Vocabulary(pieces, byte_ids))
+        known = shared.value
         for texts in batches:
             ids = [known.encode(text or "") for text in texts.to_pylist()]
             ends = np.cumsum([0] + [len(one) // 4 for one in ids], dtype=np.int32)
@@ -172,6 +172,6 @@ def piece_text(vocabulary: Vocabulary, ids: Column | str) -> Column:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of every document and the SHA-256 of the text decoded from them."""
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", piece_ids(vocabulary, "text").alias("ids"))
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", piece_ids(vocabulary, "text", spark).alias("ids"))
     return documents.select("doc_id", F.size("ids").alias("n_ids"), "ids",
                             F.sha2(piece_text(vocabulary, "ids").cast("binary"), 256).alias("decoded_sha256"))

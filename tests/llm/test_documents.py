@@ -134,7 +134,7 @@ def test_shards_are_even_and_reproducible(spark):
 def test_pieces_round_trip_and_best_score(spark, texts):
     vocabulary = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [*texts, "▁ has its own sign", "  two  spaces ", "y" * 5_000]
-    coded = table(spark, texts).select("doc_id", pieces.piece_ids(vocabulary, "text").alias("ids"))
+    coded = table(spark, texts).select("doc_id", pieces.piece_ids(vocabulary, "text", spark).alias("ids"))
     back = {r.doc_id: r.text for r in coded.select("doc_id", pieces.piece_text(vocabulary, "ids").alias("text")).collect()}
     assert [back[i] for i in range(len(texts))] == [text or "" for text in texts]
     small = pieces.Vocabulary({"a": (0, -1.0), "b": (1, -1.0), "ab": (2, -1.5), "ba": (3, -0.6), "bab": (4, -2.4)}, list(range(5, 261)))
