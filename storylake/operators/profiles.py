@@ -261,13 +261,16 @@ def story_reappearances(stories: DataFrame) -> DataFrame:
 
 def domain_first_seen(stories: DataFrame) -> DataFrame:
     """The first run date each non-empty domain appears in the lake, and its rows in the seven dates
-    from then (first date included), to watch new sources arrive."""
-    rows = stories.where(_nonempty("domain")).select("domain", as_date("run_date").alias("d"))
-    first = rows.groupBy("domain").agg(F.min("d").alias("first"))
-    first_week = (rows.join(first, "domain").where(F.col("d") < F.date_add("first", 7))
-                  .groupBy("domain").agg(F.count(F.lit(1)).alias("first_week_rows")))
-    return first.join(first_week, "domain").select(
-        "domain", iso_date("first").alias("first_seen"), "first_week_rows")
+    from then (first date included), to watch new sources arrive.
+
+    Rows are first counted per domain and date, so even the busiest domain has one row per date in the window.
+    """
+    daily = (stories.where(_nonempty("domain")).groupBy("domain", as_date("run_date").alias("d"))
+             .agg(F.count(F.lit(1)).alias("rows")))
+    first = F.min("d").over(Window.partitionBy("domain"))
+    return (daily.withColumn("first", first).where(F.col("d") < F.date_add("first", 7))
+            .groupBy("domain", "first").agg(F.sum("rows").alias("first_week_rows"))
+            .select("domain", iso_date("first").alias("first_seen"), "first_week_rows"))
 
 
 def posting_hours(stories: DataFrame, min_score: int = 200) -> DataFrame:

@@ -496,12 +496,12 @@ FROM l WHERE date_diff('day', prev, d) > 1
 def breakout_evaluation(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Quality of ``breakout_stories`` per split: stories, breakouts, predicted breakouts, precision,
     recall and the area under the ROC curve of the predicted probability."""
-    return breakout.breakout_evaluation(breakout.breakout_stories(_stories(spark, tables_dir)).checkpoint())
+    return breakout.breakout_evaluation(breakout.breakout_stories(_stories(spark, tables_dir), **options).checkpoint())
 
 
 def domain_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first run date each non-empty domain appears in the lake, and its rows in its first week."""
-    return profiles.domain_first_seen(_stories(spark, tables_dir), **options)
+    return profiles.domain_first_seen(_stories(spark, tables_dir))
 
 
 DOMAIN_FIRST_SEEN_SQL = """
