@@ -252,9 +252,9 @@ def daily_top_story(stories: DataFrame, k: int = 30) -> DataFrame:
 
     All three come from one row: the lowest id among rows with the top score (a null id loses).
     A date whose scores are all null gives nulls. The top score per date is a narrow hash
-    aggregate; only rows holding their date's top score go on to the pick of the lowest id.
+    aggregate, cut to the newest dates; only rows holding their date's top score go on to the pick of the lowest id.
     """
-    tops = stories.groupBy("run_date").agg(F.max("score").alias("top_score"))
+    tops = stories.groupBy("run_date").agg(F.max("score").alias("top_score")).orderBy(_desc("run_date")).limit(k)
     at_top = stories.join(tops.where(F.col("top_score").isNotNull()), "run_date").where(
         F.col("score") == F.col("top_score"))
     order_key = F.struct(F.col("id").isNull().alias("no_id"), F.col("id"))
@@ -262,7 +262,6 @@ def daily_top_story(stories: DataFrame, k: int = 30) -> DataFrame:
     return (
         tops.join(best, "run_date", "left")
         .orderBy(_desc("run_date"))
-        .limit(k)
         .select("run_date", F.col("b.title").alias("top_story"), F.col("b.domain").alias("top_domain"),
                 F.col("b.by").alias("top_author"), "top_score")
     )

@@ -35,9 +35,10 @@ def approx_top_domains(stories: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per domain is a map-side combined aggregation (each task ships one partial count per
     domain it saw), and the threshold comes from the same pass's total, so the counts reported are
-    exact, which is within any error bound. Domains below ``share`` of the rows are left out.
+    exact, which is within any error bound. Domains below ``share`` of the rows are left out; one that
+    holds exactly that share stays, whatever the share's binary rounding.
     """
     counts = (stories.where(F.coalesce(F.col("domain") != "", F.lit(False)))
               .groupBy("domain").agg(F.count(F.lit(1)).alias("rows_est")))
     total = counts.agg(F.sum("rows_est")).scalar()
-    return counts.where(F.col("rows_est") >= F.lit(share) * total).select("domain", "rows_est")
+    return counts.where(F.col("rows_est") >= F.lit(share * (1 - 1e-9)) * total).select("domain", "rows_est")

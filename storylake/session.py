@@ -11,9 +11,8 @@ def shared_root(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from the session.
 
     The cluster names it in ``spark.checkpoint.dir`` (or through ``SparkContext.setCheckpointDir``).
-    Only when neither is set does this fall back to the SQL warehouse folder, which is also
-    a shared location on a cluster; in that case it becomes the checkpoint folder too, so that
-    ``DataFrame.checkpoint`` works.
+    Only when neither is set does this fall back to the SQL warehouse folder, which then becomes the
+    checkpoint folder too, so that ``DataFrame.checkpoint`` works. On a cluster, a warehouse on a local disk is an error.
     """
     try:
         sc = spark.sparkContext
@@ -24,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_storylake"
+            if sc is not None and not sc.master.startswith("local") and root.startswith(("file:", "/")):
+                raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         if sc is not None:
             sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -74,9 +74,9 @@ def fetch_listed(listed: DataFrame, fetcher: Fetcher, max_concurrency: int = 20,
     """Fetch every ``(run_id, run_date, item_id)`` row once with ``fetcher``.
 
     ``max_concurrency`` bounds the calls in flight across the cluster: the IDs are split into
-    ``ceil(max_concurrency / threads_per_task)`` partitions of ``threads_per_task`` threads each.
+    ``max_concurrency // threads_per_task`` partitions of ``threads_per_task`` threads each.
     """
     threads = max(1, min(threads_per_task, max_concurrency))
-    tasks = max(1, -(-max_concurrency // threads))
+    tasks = max(1, max_concurrency // threads)
     ids = listed.select("run_id", "run_date", "item_id").where(F.col("item_id").isNotNull())
     return ids.repartition(tasks).mapInPandas(_fetch_partition(fetcher, threads), FETCHED_SCHEMA)

@@ -85,3 +85,8 @@ def test_ingest_run_with_live_fetcher(shipped):
     assert m[0]["record_count"] == len(expected)
     landed = spark.read.parquet(layout.landing_root)
     assert landed.count() == 31 and landed.select("fetch_id").distinct().count() == 31
+
+
+def test_uneven_concurrency_stays_within_its_bound(spark):
+    listed = spark.range(40).selectExpr("1L AS run_id", "'2024-03-01' AS run_date", "id AS item_id")
+    assert fetch_listed(listed, _fake_fetcher, max_concurrency=15, threads_per_task=10).rdd.getNumPartitions() == 1

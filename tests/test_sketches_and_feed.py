@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from storylake.operators import sketches
 from storylake.plans import reports as R
 from storylake.schemas import STORY_COLUMNS
 from storylake.session import read_table
@@ -69,3 +70,9 @@ def test_daily_feed_payload(spark, odd):
         assert key == sorted(key)
         canon = lambda xs: sorted(json.dumps(x, sort_keys=True) for x in xs)
         assert canon(payload) == canon(rows)
+
+
+def test_domain_exactly_at_the_share_stays(spark):
+    domains = ["edge.example"] * 7 + [f"d{i}.example" for i in range(93)]
+    rows = spark.createDataFrame([(d,) for d in domains], "domain string")
+    assert [tuple(r) for r in sketches.approx_top_domains(rows, share=0.07).collect()] == [("edge.example", 7)]
