@@ -142,8 +142,9 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Every row of ``documents`` with the group of near copies it belongs to.
 
-    Adds ``bits``, its fingerprint as a signed integer, and ``component_id``, the least doc_id of its group;
-    takes the text away. Null and empty texts have the fingerprint zero. Null ids count only where a group has no other.
+    Adds ``bits``, its fingerprint as a signed integer, ``component``, the fingerprint that names its group, and
+    ``component_id``, the least doc_id of its group; takes the text away. Groups share a ``component_id`` where ids are
+    null or repeated. Null and empty texts have the fingerprint zero. Null ids count only where a group has no other.
     """
     shared_root(documents.sparkSession)
     prints = documents.withColumn("bits", simhash_column("text", shingle_words)).drop("text").checkpoint()
@@ -153,14 +154,14 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
         "component", F.coalesce("component", "bits"))
     least = nodes.groupBy("component").agg(F.min("least_id").alias("component_id"))
     # Stored, so that the join's skewed partitions can be split where many documents share a fingerprint.
-    return prints.join(nodes.join(least, "component").select("bits", "component_id").checkpoint(), "bits")
+    return prints.join(nodes.join(least, "component").select("bits", "component", "component_id").checkpoint(), "bits")
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``documents`` with the row of the least doc_id of every group of near copies, all columns unchanged."""
     rows = documents.select("doc_id", "text", row_key("doc_id", text_sha256()).alias("row_key"))
     groups = near_groups(rows, shingle_words, max_bits)
-    first = groups.groupBy("component_id").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key"))
+    first = groups.groupBy("component").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key"))
     return keep_once(documents, first)
 
 

@@ -74,6 +74,16 @@ def test_simhash_groups(spark):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(set(least))
 
 
+def test_unlike_texts_stay_under_null_and_repeated_ids(spark):
+    draw = random.Random(8)
+    one, two, three, four = (" ".join(draw.choices([f"w{i}" for i in range(400)], k=80)) for _ in range(4))
+    documents = table(spark, [one, two, two, three, four, four, None], [None, None, None, 1, 1, 2, None])
+    kept = near_copies.drop_near_copies(documents)
+    assert kept.columns == documents.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(None, one), (None, two), (1, three), (1, four), (None, None)])
+
+
 def test_close_counts_never_miss_close_fingerprints():
     draw = np.random.default_rng(1)
     spread = lambda x: [(x >> 2 * i & 3).bit_count() for i in range(32)]
