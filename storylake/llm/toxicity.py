@@ -20,6 +20,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,16 @@ PASSAGE = 4
 EDGE = b"\n"
 
 
-def expressions(word: bytes) -> list[bytes]:
-    framed = EDGE * (ORDER - 1) + word + EDGE
-    return [framed[i:i + ORDER] for i in range(len(framed) - ORDER + 1)]
+def expressions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All expressions of some words, each as the number its bytes make up, and where each word's begin."""
+    framed = np.frombuffer(b"".join([EDGE * (ORDER - 1) + word + EDGE for word in words]), np.uint8).astype(np.int64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    starts = np.cumsum(lengths) - lengths
+    first = np.arange(lengths.sum()) + np.repeat(np.arange(len(words)) * (ORDER - 1), lengths)
+    runs = np.zeros(len(first), np.int64)
+    for place in range(ORDER):
+        runs = runs << 8 | framed[first + place]
+    return runs, starts
 
 
 def count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,86 +60,100 @@ def count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def partial_counts(seen: tuple[Counter, Counter]) -> pa.RecordBatch:
-    counts: dict[bytes, list[int]] = {}
-    for toxic, words in enumerate(seen):
-        for word, texts in words.items():
-            for expression in expressions(word):
-                counts.setdefault(expression, [0, 0])[toxic] += texts
-    ordinary, toxic = zip(*counts.values()) if counts else ((), ())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(counts), pa.binary()), pa.array(ordinary, pa.int64()), pa.array(toxic, pa.int64())],
-        ["expression", "ordinary", "toxic"])
+    runs, texts = [], []
+    for words in seen:
+        found, starts = expressions(list(words))
+        runs.append(found)
+        texts.append(np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.diff(starts, append=len(found))))
+    toxic = np.repeat([0, 1], [len(found) for found in runs])
+    distinct, place = np.unique(np.concatenate(runs), return_inverse=True)
+    counts = np.zeros((2, len(distinct)), np.int64)
+    np.add.at(counts, (toxic, place), np.concatenate(texts))
+    return pa.RecordBatch.from_arrays([pa.array(distinct), *map(pa.array, counts)], ["expression", "ordinary", "toxic"])
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of the last byte of each run and of backing off after it, and the logistic curve."""
+    """Log-likelihood ratios and the logistic curve.
 
-    ratio: dict[bytes, float]
-    backoff: dict[bytes, float]
+    ``orders`` holds, from the longest runs to those of two bytes: the runs in ascending order, the ratio of each
+    one's last byte, the contexts (runs without their last byte) in ascending order, and the ratio of backing off after each.
+    """
+
+    orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     slope: float = 1.0
     offset: float = 0.0
 
-    def word(self, word: bytes) -> float:
-        """Toxic less ordinary log-likelihood of one word."""
-        total = 0.0
-        for run in expressions(word):
-            while run and run not in self.ratio:
-                total += self.backoff.get(run[:-1], 0.0)
-                run = run[1:]
-            total += self.ratio.get(run, 0.0)
-        return total
-
-
-def kneser_ney(counts: dict[bytes, tuple[int, int]]) -> ToxicityModel:
-    """Both classes' interpolated models over (ordinary, toxic) counts of whole expressions, as ratios."""
-    orders = {ORDER: counts}
-    for size in range(ORDER - 1, 0, -1):
-        shorter: dict[bytes, list[int]] = {}
-        for run, (ordinary, toxic) in orders[size + 1].items():
-            continued = shorter.setdefault(run[1:], [0, 0])
-            continued[0] += ordinary > 0
-            continued[1] += toxic > 0
-        orders[size] = shorter
-    total = sum(map(sum, orders[1].values()))
-    likely = {run: (sum(pair) / total,) * 2 for run, pair in orders[1].items()}
-    model = ToxicityModel(dict.fromkeys(likely, 0.0), {})
+    def words(self, words: list[bytes]) -> np.ndarray:
+        """Toxic less ordinary log-likelihood of each word."""
+        if not words:
+            return np.zeros(0)
+        runs, starts = expressions(words)
+        ratios, left = np.zeros(len(runs)), np.arange(len(runs))
+        for size, (known, ratio, contexts, backoff) in zip(range(ORDER, 1, -1), self.orders):
+            value, seen = looked_up(known, ratio, runs)
+            ratios[left] += value
+            left, runs = left[~seen], runs[~seen]
+            ratios[left] += looked_up(contexts, backoff, runs >> 8)[0]
+            runs = shortened(runs, size)
+        return np.add.reduceat(ratios, starts)
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of every wanted key, zero for those that ``keys`` (ascending) lacks, and which it has."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    seen = keys[place] == wanted
+    return np.where(seen, values[place], 0.0), seen
+
+
+def shortened(runs: np.ndarray, size: int) -> np.ndarray:
+    """Runs of ``size`` bytes without their first."""
+    return runs & ((1 << 8 * (size - 1)) - 1)
+
+
+def kneser_ney(runs: np.ndarray, counts: np.ndarray) -> ToxicityModel:
+    """Both classes' interpolated models, as ratios, over whole expressions (ascending) and their counts (ordinary, toxic)."""
+    levels = [(runs, counts)]
+    for size in range(ORDER, 1, -1):
+        runs, counts = levels[-1]
+        shorter, place = np.unique(shortened(runs, size), return_inverse=True)
+        levels.append((shorter, np.stack([np.bincount(place[of > 0], minlength=len(shorter)) for of in counts])))
+    shorter, counts = levels.pop()
+    likely = np.stack([counts.sum(axis=0) / counts.sum()] * 2)
+    orders = []
     for size in range(2, ORDER + 1):
-        contexts: dict[bytes, list[float]] = {}
-        for run, pair in orders[size].items():
-            context = contexts.setdefault(run[:-1], [1.0, 1.0, 1.0, 1.0])
-            for c in (0, 1):
-                context[c] += pair[c]
-                context[2 + c] += min(pair[c], DISCOUNT)
-        longer = {}
-        for run, pair in orders[size].items():
-            context, below = contexts[run[:-1]], likely[run[1:]]
-            longer[run] = tuple(
-                (max(pair[c] - DISCOUNT, 0.0) + context[2 + c] * below[c]) / context[c] for c in (0, 1))
-            model.ratio[run] = math.log(longer[run][1] / longer[run][0])
-        model.backoff |= {run: math.log(c[3] / c[1] * c[0] / c[2]) for run, c in contexts.items()}
-        likely = longer
-    return model
+        runs, counts = levels.pop()
+        contexts, starts, sizes = np.unique(runs >> 8, return_index=True, return_counts=True)
+        total = 1.0 + np.add.reduceat(counts, starts, axis=1)
+        kept_back = 1.0 + np.add.reduceat(np.minimum(counts, DISCOUNT), starts, axis=1)
+        below = likely[:, np.searchsorted(shorter, shortened(runs, size))]
+        likely = (np.maximum(counts - DISCOUNT, 0.0) + np.repeat(kept_back, sizes, axis=1) * below) / np.repeat(total, sizes, axis=1)
+        share = kept_back / total
+        orders.insert(0, (runs, np.log(likely[1] / likely[0]), contexts, np.log(share[1] / share[0])))
+        shorter = runs
+    return ToxicityModel(orders)
 
 
 class WordScores(dict):
-    """Word to its log-likelihood difference, remembered for at most ``KEPT_WORDS`` words."""
+    """Word to its log-likelihood difference, remembered for ``KEPT_WORDS`` words or those of one text."""
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
 
-    def __missing__(self, word: bytes) -> float:
-        if len(self) >= KEPT_WORDS:
+    def of(self, words: list[bytes]) -> np.ndarray:
+        new = list(set(filterfalse(self.__contains__, words)))
+        if len(self) + len(new) > KEPT_WORDS:
             self.clear()
-        value = self[word] = self.model.word(word)
-        return value
+            new = list(set(words))
+        self.update(zip(new, self.model.words(new).tolist()))
+        return np.fromiter(map(self.__getitem__, words), float, len(words))
 
 
 def raw_score(text: bytes, scores: WordScores) -> float:
     words = spelled(text)
     sums = np.zeros(max(len(words), PASSAGE) + 1)
-    np.cumsum(np.fromiter(map(scores.__getitem__, words), float, len(words)), out=sums[1:len(words) + 1])
+    np.cumsum(scores.of(words), out=sums[1:len(words) + 1])
     sums[len(words) + 1:] = sums[len(words)]
     return float((sums[PASSAGE:] - sums[:-PASSAGE]).max()) / PASSAGE
 
@@ -148,11 +170,11 @@ def fit_curve(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def toxic_score(model: ToxicityModel, text: Column | str, spark: SparkSession) -> Column:
     """Probability from 0 to 1 that a text is toxic."""
-    slope, offset, tables = model.slope, model.offset, spark.sparkContext.broadcast((model.ratio, model.backoff))
+    slope, offset, orders = model.slope, model.offset, spark.sparkContext.broadcast(model.orders)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scores = WordScores(ToxicityModel(*tables.value))
+        scores = WordScores(ToxicityModel(orders.value))
         for texts in batches:
             raw = np.array([raw_score(text, scores) for text in texts_of(texts)], float)
             yield pa.array(1 / (1 + np.exp(-np.clip(slope * raw + offset, -30, 30))))
@@ -160,13 +182,11 @@ def toxic_score(model: ToxicityModel, text: Column | str, spark: SparkSession) -
     return score(text)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, label_rows: int = 250_000,
-                 kept_expressions: int = 400_000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, label_rows: int = 250_000) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) whose ``labels`` (doc_id, toxic 0 or 1) are given.
 
-    At most ``label_rows`` labels are used, the same ones each time; this bounds what is broadcast. Beyond
-    ``kept_expressions`` expressions, the rarest are left to back off. Without labels of both kinds, every
-    text scores under a half.
+    At most ``label_rows`` labels are used, the same ones each time; every expression of their texts counts.
+    Without labels of both kinds, every text scores under a half.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -174,13 +194,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label_rows: int = 250_
     texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     counts = (texts.where(~for_curve).select("text", "toxic")
-              .mapInArrow(count_expressions, "expression binary, ordinary long, toxic long")
+              .mapInArrow(count_expressions, "expression long, ordinary long, toxic long")
               .groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-              .orderBy((F.col("ordinary") + F.col("toxic")).desc(), "expression").limit(kept_expressions).toArrow())
-    columns = [counts.column(name).to_pylist() for name in ("expression", "ordinary", "toxic")]
-    if not columns[0] or not any(columns[1]) or not any(columns[2]):
-        return ToxicityModel({}, {}, 1.0, -1.0)
-    model = kneser_ney({run: pair for run, *pair in zip(*columns)})
+              .toArrow())
+    runs, *of_class = (counts.column(name).to_numpy() for name in ("expression", "ordinary", "toxic"))
+    if not all(of.any() for of in of_class):
+        return ToxicityModel([], 1.0, -1.0)
+    order = np.argsort(runs)
+    model = kneser_ney(runs[order], np.stack(of_class)[:, order])
     judged = texts.where(for_curve).select(toxic_score(model, "text", documents.sparkSession).alias("p"), "toxic").toArrow()
     p, toxic = judged.column("p").to_numpy(), judged.column("toxic").to_numpy()
     if 0 < toxic.sum() < len(toxic):

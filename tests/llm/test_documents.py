@@ -186,6 +186,18 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
 
 
+def test_rare_toxic_words_count_beside_many_ordinary_ones(spark):
+    # Made-up words in place of insults and prose; the prose has over half a million different expressions.
+    draw = random.Random(4)
+    prose = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvw", k=9)) for _ in range(70_000))
+    documents = table(spark, [prose] * 16 + ["zyxzy yzzyx"] * 8)
+    labels = spark.createDataFrame([(i, int(i >= 16)) for i in range(24)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents, labels)
+    scores = table(spark, ["zyxzy yzzyx", prose[:200]]).select("doc_id", toxicity.toxic_score(model, "text", spark).alias("p"))
+    toxic, ordinary = (r.p for r in scores.orderBy("doc_id").collect())
+    assert toxic > 0.5 > ordinary
+
+
 def test_toxicity_without_labels(spark, texts):
     model = toxicity.fit_toxicity(table(spark, texts), spark.createDataFrame([], "doc_id long, toxic int"))
     scores = table(spark, texts).select(toxicity.toxic_score(model, "text", spark).alias("p")).collect()
