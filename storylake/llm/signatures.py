@@ -2,9 +2,12 @@
 
 At every anchor, one of the most common words of four languages, a chain of the next ``CHAIN`` content words is
 taken, leaving out other common words. The hashes of all chains are the document's signature set. Navigation and
-lists hold few anchors, so prose decides. Two sets are compared by their Jaccard similarity. A set's size falls into one of a row of
-classes, each ``threshold`` times as wide as the next; sets that are further apart than neighbouring classes
-can't reach the threshold and aren't compared, and a comparison ends where sizes alone rule it out.
+lists hold few anchors, so prose decides. Two sets are compared by their Jaccard similarity.
+
+``similar_sets`` finds all pairs of sets that reach a threshold. A set's size falls into one of a row of classes, each
+``threshold`` times as wide as the next; sets further apart than neighbouring classes can't reach the threshold and aren't
+compared. Nor are sets that share none of their rarest signatures: so many of each set are looked up that two sets without a
+common one among them differ too much.
 
 In a text without any common word every word is an anchor. A text with fewer words than a chain has one signature of
 all its words. Null counts as empty; empty texts equal each other.
@@ -13,6 +16,7 @@ all its words. Null counts as empty; empty texts equal each other.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from storylake.llm.words import WordHashes, mixed, spelled
-from storylake.session import read_table
+from storylake.session import read_table, shared_root
 
 # Common words of English, German, French and Spanish.
 ANCHORS = """
@@ -30,6 +34,8 @@ au aux avec ce dans de des du elle en est et il la le les ne pas pour qui que su
 al como con de del el en es la las lo los no para pero por que se su un una y
 """.split()
 CHAIN = 2
+THRESHOLD = 0.8
+ROUNDING = 1e-9  # keeps pairs that reach the threshold exactly
 STEP = np.uint64(0xD6E8FEB86659FD93)
 SIGNATURE = np.dtype(">u4")
 
@@ -68,6 +74,46 @@ def likeness(a: np.ndarray, b: np.ndarray, at_least: float = 0.0) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
+def with_signatures(documents: DataFrame, anchors: list[str] = ANCHORS) -> DataFrame:
+    """``documents`` with ``signatures``, the set of each text, and ``set_id``, equal for equal sets."""
+    @F.arrow_udf("array<long>")
+    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        found = Signatures(anchors)
+        for texts in batches:
+            yield pa.array([found.of(text or "").astype(np.int64) for text in texts.to_pylist()], pa.list_(pa.int64()))
+
+    return documents.withColumn("signatures", sets("text")).withColumn(
+        "set_id", F.sha2(F.array_join("signatures", ",").cast("binary"), 256))
+
+
+def similar_sets(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """All pairs (set_id, other_id, likeness) of different sets whose likeness is ``threshold`` (over 0, under 1) or more.
+
+    Takes the rows of ``with_signatures``. Each pair comes once. Documents with one set_id are alike without a pair.
+    """
+    shared_root(documents.sparkSession)
+    sets = documents.select("set_id", "signatures").dropDuplicates(["set_id"]).checkpoint()
+    single = sets.select("set_id", F.explode("signatures").alias("signature"))
+    ranked = (single.join(single.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")), "signature")
+              .groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("rarest")))
+    size = F.size("rarest")
+    looked_up = (size - F.ceil(size * threshold - ROUNDING) + 1).cast("int")
+    size_class = F.floor(F.log(size.cast("double")) / (-math.log(threshold) * (1 + ROUNDING)))
+    keys = ranked.select("set_id", size.alias("size"), size_class.alias("size_class"), F.explode(
+        F.slice("rarest", F.lit(1), looked_up)).alias("rare")).select("set_id", "size", "size_class", "rare.signature").checkpoint()
+    larger = keys.select("signature", "size_class", F.col("set_id").alias("other_id"), F.col("size").alias("other_size"))
+    smaller = keys.withColumn("own_class", F.col("size_class")).withColumn(
+        "size_class", F.explode(F.array(F.col("size_class"), F.col("size_class") + 1)))
+    once = (F.col("own_class") < F.col("size_class")) | (F.col("set_id") < F.col("other_id"))
+    near = F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold - ROUNDING
+    pairs = smaller.join(larger, ["signature", "size_class"]).where(once & near).select("set_id", "other_id").distinct()
+    others = sets.select(F.col("set_id").alias("other_id"), F.col("signatures").alias("others"))
+    shared = F.size(F.array_intersect("signatures", "others"))
+    return (pairs.join(sets, "set_id").join(others, "other_id")
+            .select("set_id", "other_id", (shared / (F.size("signatures") + F.size("others") - shared)).alias("likeness"))
+            .where(F.col("likeness") >= threshold))
+
+
 def written(signatures: np.ndarray) -> str:
     return signatures.astype(SIGNATURE).tobytes().hex()
 

@@ -166,6 +166,20 @@ def test_signatures(spark):
     assert all(len(found.of(odd)) == 1 for odd in ("", " ", "word", "the"))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_similar_sets_are_all_found(spark, texts, threshold):
+    draw = random.Random(6)
+    words = [f"{a}{b}" for a in "bcdfgklm" for b in ("oat", "ea", "ind", "ock")]
+    base = [word for _ in range(25) for word in ("the", *draw.choices(words, k=2))]
+    edited = [" ".join(base[:draw.randrange(3, 76)] + draw.choices(words, k=draw.randrange(4))) for _ in range(60)]
+    rows = signatures.with_signatures(table(spark, texts[:70] + edited, [None, 1, 1, *range(3, 130)])).drop("text").cache()
+    sets = {r.set_id: np.array(r.signatures) for r in rows.collect()}
+    want = {frozenset((a, b)): signatures.likeness(sets[a], sets[b]) for a in sets for b in sets if a < b}
+    got = signatures.similar_sets(rows, threshold).collect()
+    assert len(got) > 20 and len({frozenset((r.set_id, r.other_id)) for r in got}) == len(got)
+    assert {frozenset((r.set_id, r.other_id)): r.likeness for r in got} == {p: x for p, x in want.items() if x >= threshold}
+
+
 def test_every_document_meets_the_next(spark, texts):
     rows = signatures.with_next(table(spark, texts).repartition(5)).mapInArrow(
         signatures.compare_neighbours(signatures.ANCHORS), "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
