@@ -2,7 +2,7 @@
 
 A line's share is the number of the site's pages that have it, divided by all pages of the site. Lines with
 a share over ``RATIO`` go, on every page of the site. A line has to stand on ``LEAST_PAGES`` pages at
-least, so that a site with one page doesn't lose all of it.
+least: what a single page has is its own text, though on a site of up to three pages its share is over ``RATIO``.
 
 Lines are counted by site and hash with partial counts before the shuffle, so a site with any share of all
 pages is no hot group. What a site loses is a short list: a page's mean number of lines divided by ``RATIO`` at most.
@@ -18,7 +18,7 @@ from storylake.llm.url_filter import url_host_path
 from storylake.session import read_table
 
 RATIO = 0.3
-LEAST_PAGES = 3
+LEAST_PAGES = 2
 UNSEEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
 LINE_ENDS = r"(?i)</?(address|article|aside|blockquote|body|br|div|footer|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 

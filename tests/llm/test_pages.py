@@ -34,6 +34,16 @@ def test_boilerplate_goes_by_site(spark):
         [("a", f"text {i}") for i in range(10)] + [("b", "menu", "only"), ("",)])
 
 
+def test_small_sites_lose_what_two_pages_share(spark):
+    pages = [("two", ["menu", f"text {i}"]) for i in range(2)] + [("one", ["menu", "text"])]
+    pages += [("six", ["menu", f"text {i}"] if i < 2 else [f"text {i}"]) for i in range(6)]
+    pages += [("seven", ["menu", f"text {i}"] if i < 2 else [f"text {i}"]) for i in range(7)]
+    kept = without_boilerplate(spark.createDataFrame(pages, "host string, lines array<string>")).collect()
+    assert sorted((r.host, *r.kept_lines) for r in kept) == sorted(
+        [(host, f"text {i}") for host, n in (("two", 2), ("six", 6)) for i in range(n)] + [("one", "menu", "text")]
+        + [("seven", "menu", f"text {i}") for i in range(2)] + [("seven", f"text {i}") for i in range(2, 7)])
+
+
 def test_lines_of_html(spark):
     html = "<head><style>p{}</style></head><!-- x --><p>One <b>line</b></p><script>var t='</p>'</script><br> two<li> </li>"
     rows = spark.createDataFrame([(html,), (None,)], "html string").select(html_lines(F.col("html")).alias("l")).collect()
