@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
@@ -30,6 +32,13 @@ def keep_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
             .withColumn(place, F.row_number().over(one)).where(F.col(place) == 1).drop(key, place))
 
 
+def join_alike(table: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
+    """``table`` with the further columns of ``values`` for rows that agree in ``columns``, two nulls being equal."""
+    renamed = {column: free_name(table, f"{column}_of_values") for column in columns}
+    alike = reduce(Column.__and__, (F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()))
+    return table.join(values.withColumnsRenamed(renamed), alike).drop(*renamed.values())
+
+
 def free_name(table: DataFrame, name: str) -> str:
     """``name``, with underscores appended until no column of the table has it."""
     taken = {column.lower() for column in table.columns}
