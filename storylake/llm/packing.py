@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from storylake.llm.words import LEARNED_WORDS, texts_of
 from storylake.session import read_table
@@ -28,6 +30,7 @@ END_ID = 1
 POOL_TOKENS = 1 << 21
 BATCH_ROWS = 256  # documents held as lists of words at a time
 MARKS = b".,;:!?%$#&*"
+MARK = "."
 QUADRATIC = 1 / 1_024  # cost of attention between two ids, where an id alone costs 1
 ID = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -36,33 +39,54 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 class WordIds(dict):
     """Lower-cased text between ASCII white space to its token ids as bytes.
 
-    The tokenizer ignores case and never joins text across white space. As a broadcast value, this goes on learning
-    from one task of a Python worker to the next.
+    The tokenizer ignores case, never joins text across white space and takes a run of letters whole. As a broadcast value, this
+    goes on learning from one task of a Python worker to the next.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.letters = Tokenizer.from_str(tokenizer.to_str())  # for words that are lower-case letters only
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.mark, = tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode what the texts have that is not known yet, as one text.
+        """Encode what the texts have that is not known yet.
 
-        Marks right after an ASCII letter or digit are tokens of their own, so that ``boat,`` needs only ``boat``.
+        Marks right after an ASCII letter or digit are tokens of their own, so that ``boat,`` needs only ``boat``. Most of
+        what is left is plain letters, which need none of the tokenizer's clean-up.
         """
         if len(self) >= LEARNED_WORDS:
             self.clear()
-        new = {word for words in texts for word in words}.difference(self)
+        new = {word for words in texts for word in words if word not in self}
         marked = [(word, base, word[len(base):]) for word in new if (base := word.rstrip(MARKS)) != word and base[-1:].isalnum()]
         new.difference_update(word for word, _, _ in marked)
         new.update(part for _, *parts in marked for part in parts)
-        new = list(new.difference(self))
-        words = [word.decode("utf-8", "replace") for word in new]
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, places = np.array(found.ids, ID), np.array([start for start, _ in found.offsets], np.int64)
-        edges = np.searchsorted(places, np.cumsum([0] + [len(word) + 1 for word in words])).tolist()
-        self.update((word, ids[start:end].tobytes()) for word, start, end in zip(new, edges, edges[1:]))
+        plain, other = {}, {}
+        for word in filterfalse(self.__contains__, new):
+            written = word.decode("utf-8", "replace")
+            letters = written.isalpha() and written.islower() and is_normalized("NFC", written)
+            (plain if letters else other)[word] = written
+        self.update(zip(plain, self.between_marks(plain)))
+        self.update(zip(other, self.by_offsets(other)))
         self.update((word, self[base] + self[marks]) for word, base, marks in marked)
 
+    def between_marks(self, words: dict[bytes, str]) -> Iterator[bytes]:
+        """Ids of words of letters, encoded as one text with a mark after each."""
+        text = "".join(f"{word} {MARK} " for word in words.values())
+        ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
+        ends = np.flatnonzero(ids == self.mark)
+        return map(lambda start, end: ids[start:end].tobytes(), [0, *(ends + 1).tolist()], ends.tolist())
+
+    def by_offsets(self, words: dict[bytes, str]) -> Iterator[bytes]:
+        """Ids of any words, encoded as one text and told apart by where they start."""
+        found = self.tokenizer.encode(" ".join(words.values()), add_special_tokens=False)
+        ids, places = np.array(found.ids, ID), np.array([start for start, _ in found.offsets], np.int64)
+        edges = np.searchsorted(places, np.cumsum([0] + [len(word) + 1 for word in words.values()])).tolist()
+        return map(lambda start, end: ids[start:end].tobytes(), edges, edges[1:])
+
     def of(self, words: list[bytes]) -> bytes:
         return b"".join(map(self.__getitem__, words))
 
