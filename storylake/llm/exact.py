@@ -5,9 +5,9 @@ text are then taken in pairs, equal pairs get one new name, and so on until each
 name. Together with its number of blocks that name is the text's identity. Whole blocks and whole pairs
 of names are compared, never hashes, so no two different texts can share an identity.
 
-A name is the least place, over the whole input, at which its block or pair stands. Finding it is
-an aggregation that combines before the shuffle. Handing it back is a join in which the ``FREQUENT`` most
-frequent contents are each spread over ``SPREAD`` partitions, so one text may fill any share of the rows.
+A name is the least place, over the whole input, at which its block or pair stands. Equal contents meet for it once. The
+``FREQUENT`` most frequent ones are named first and sent to every task, ``FREQUENT * BLOCK_BYTES`` bytes at most, so one text
+may fill any share of the rows.
 
 A null text counts as empty. Of equal texts the row with the largest doc_id stays, a null doc_id being the
 smallest; of rows repeated as a whole, one stays.
@@ -15,28 +15,30 @@ smallest; of rows repeated as a whole, one stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from storylake.llm.rows import keep_once, row_key, text_bytes, text_sha256
 from storylake.session import read_table, shared_root
 
 BLOCK_BYTES = 16_384
 FREQUENT = 1_000
-SPREAD = 64
 
 
 def named(parts: DataFrame, content: list[str]) -> DataFrame:
-    """Add ``name`` to every part: an integer that parts share exactly when their ``content`` is equal."""
+    """Add ``name`` to every part: an integer that parts share exactly when their ``content`` is equal.
+
+    Names of frequent contents are negative and start at -2. Their parts need not meet, so each goes wherever its row and place fall.
+    """
     content_hash = F.xxhash64(*content)
     frequent = [row.content_hash for row in parts.groupBy(content_hash.alias("content_hash")).count()
                 .where("count > 1").orderBy(F.desc("count"), "content_hash").limit(FREQUENT).collect()]
-    is_frequent = content_hash.isin(frequent)
-    names = parts.select(*content, F.monotonically_increasing_id().alias("at")).groupBy(*content).agg(
-        F.min("at").alias("name"))
-    copies = F.when(is_frequent, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
-    copy = F.when(is_frequent, F.pmod(F.xxhash64("row", "place"), F.lit(SPREAD)).cast("int")).otherwise(0)
-    return parts.withColumn("copy", copy).join(
-        names.withColumn("copy", F.explode(copies)), [*content, "copy"]).drop(*content, "copy")
+    common = (parts.where(content_hash.isin(frequent)).select(*content).distinct()
+              .select(*content, (-2 - F.monotonically_increasing_id()).alias("common")).checkpoint())
+    rare = F.col("common").isNull()
+    alike = Window.partitionBy(*(F.when(rare, F.col(c)) for c in content), *(F.when(~rare, F.col(c)) for c in ("row", "place")))
+    return (parts.withColumn("at", F.monotonically_increasing_id()).join(F.broadcast(common), content, "left")
+            .withColumns({c: F.when(rare, F.col(c)) for c in content})
+            .withColumn("name", F.coalesce("common", F.min("at").over(alike))).drop(*content, "common", "at"))
 
 
 def in_order(parts: DataFrame, *kept: str) -> DataFrame:
