@@ -33,6 +33,7 @@ ORDER = 5
 DISCOUNT = 1.5
 PASSAGE = 4
 EDGE = b"\n"
+PULL = 1e-3
 
 
 def expressions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -159,13 +160,27 @@ def raw_score(text: bytes, scores: WordScores) -> float:
 
 
 def fit_curve(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve of toxic over raw, by Newton's method with a slight pull to zero."""
-    x, beta = np.column_stack([raw, np.ones(len(raw))]), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (toxic - p) - 1e-3 * beta
-        beta = beta + np.clip(np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), slope), -2, 2)
-    return float(beta[0]), float(beta[1])
+    """Slope and offset of the logistic curve of toxic over raw, with a slight pull to zero.
+
+    Newton's method on standardised scores. A step that doesn't lower the loss is halved until it does, so it ends at the one optimum.
+    """
+    centre, spread = raw.mean(), raw.std() or 1.0
+    x = np.column_stack([(raw - centre) / spread, np.ones(len(raw))])
+
+    def loss(beta: np.ndarray) -> float:
+        return np.logaddexp(0, x @ beta).sum() - toxic @ (x @ beta) + PULL * (beta @ beta) / 2
+
+    beta = np.zeros(2)
+    while True:
+        p = np.exp(-np.logaddexp(0, -(x @ beta)))
+        gradient = x.T @ (p - toxic) + PULL * beta
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + PULL * np.eye(2), gradient)
+        size = 1.0
+        while loss(beta - size * step) >= loss(beta) and size > 1e-9:
+            size /= 2
+        if np.abs(gradient).max() < 1e-6 * len(raw) or size <= 1e-9:
+            return float(beta[0] / spread), float(beta[1] - beta[0] * centre / spread)
+        beta = beta - size * step
 
 
 def toxic_score(model: ToxicityModel, text: Column | str, spark: SparkSession) -> Column:
@@ -192,7 +207,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label_rows: int = 250_
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(label_rows))
     texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    for_curve = F.pmod(F.xxhash64("text"), F.lit(4)) == 0  # equal texts stay together
     counts = (texts.where(~for_curve).select("text", "toxic")
               .mapInArrow(count_expressions, "expression long, ordinary long, toxic long")
               .groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
