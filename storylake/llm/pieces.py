@@ -9,6 +9,9 @@ Where no piece has two neighbouring characters side by side, all paths meet betw
 holds at the start of every word, so that texts fall into words and parts of words whose ids are remembered.
 
 Decoding gives back exactly the text that was encoded. A null text counts as empty and has no ids.
+
+The ids are those of the best segmentation by the scores in the model file. In a vocabulary learned by merging pairs, scores are
+ranks of merges, and the encoder that belongs to it applies merges in order; its ids differ from these for many texts.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ SPACE = "▁"
 ESCAPED = "\ud800"  # stands for SPACE in the text itself; no valid text has it
 WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
 BYTE_COST = 10.0
+DECODED_IDS = 1 << 17
 
 
 @dataclass
@@ -63,11 +67,15 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
-    """Ids of the best segmentation of ``text``, in which spaces are written as ``SPACE``."""
+    """Ids of the best segmentation of ``text``, in which spaces are written as ``SPACE``.
+
+    Scores are kept for ``longest`` positions. Where the paths' last pieces start is kept from the last common boundary on, and
+    looked through for a new one whenever that part has doubled, so a run of equal characters takes time in proportion to its length.
+    """
     pieces, longest = vocabulary.pieces, vocabulary.longest
-    # For every position from ``final`` on: the score of the best path to it, and where that path's last piece starts.
-    scores, origins = [0.0], [0]
-    final = 0
+    scores = [0.0]  # of the best paths to the last positions, the latest at the end
+    origins = array("q", [0])  # for every position from ``final`` on: where the last piece of the best path to it starts
+    final, look_at = 0, 2 * longest
     for end in range(1, len(text) + 1):
         last = text[end - 1]
         best, origin = float("-inf"), end - 1
@@ -75,11 +83,13 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
             best = scores[-1] + len(written_bytes(last)) * vocabulary.byte_score
         for start in range(max(final, end - longest), end):
             piece = pieces.get(text[start:end])
-            if piece is not None and scores[start - final] + piece[1] > best:
-                best, origin = scores[start - final] + piece[1], start
+            if piece is not None and scores[start - end] + piece[1] > best:
+                best, origin = scores[start - end] + piece[1], start
         scores.append(best)
         origins.append(origin)
-        if end - final < 2 * longest and end < len(text):
+        if len(scores) > 4 * longest:
+            del scores[:-longest]
+        if end < look_at and end < len(text):
             continue
         ends = {end} if end == len(text) else set(range(end - longest + 1, end + 1))
         while len(ends) > 1:  # step back from the furthest end until all paths meet
@@ -89,15 +99,16 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
         boundary = position = ends.pop()
         path = []
         while position > final:
-            path.append(text[origins[position - final]:position])
+            path.append(position)
             position = origins[position - final]
-        for part in reversed(path):
-            if part in pieces:
-                yield pieces[part][0]
+        for start, stop in zip([final, *path[:0:-1]], reversed(path)):
+            if text[start:stop] in pieces:
+                yield pieces[text[start:stop]][0]
             else:
-                yield from (vocabulary.byte_ids[value] for value in written_bytes(part))
-        del scores[:boundary - final], origins[:boundary - final]
+                yield from (vocabulary.byte_ids[value] for value in written_bytes(text[start:stop]))
+        del origins[:boundary - final]
         final = boundary
+        look_at = end + max(longest, end - final)
 
 
 def written_bytes(character: str) -> bytes:
@@ -147,14 +158,19 @@ def piece_ids(vocabulary: Vocabulary, text: Column | str, spark: SparkSession) -
 
 
 def decode(lists: pa.ListArray, texts: list[bytes]) -> pa.Array:
-    """Texts of lists of ids, where ``texts`` has what each id stands for."""
+    """Texts of lists of ids, where ``texts`` has what each id stands for. Works on ``DECODED_IDS`` ids at a time."""
     sizes = np.array([len(text) for text in texts], np.int64)
     starts, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(texts), np.uint8)
-    ids = lists.flatten().to_numpy()
-    ends = np.concatenate([[0], np.cumsum(sizes[ids])])
-    written = letters[np.repeat(starts[ids] - ends[:-1], sizes[ids]) + np.arange(ends[-1])].tobytes()
-    edges = ends[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])].tolist()
-    return pa.array([written[start + 1:end] for start, end in zip(edges, edges[1:])], pa.binary()).cast(pa.string())
+    all_ids = lists.flatten().to_numpy()
+    written = []
+    for first in range(0, len(all_ids), DECODED_IDS):
+        ids = all_ids[first:first + DECODED_IDS]
+        ends = np.cumsum(sizes[ids])
+        written.append(letters[np.repeat(starts[ids] - ends + sizes[ids], sizes[ids]) + np.arange(ends[-1])].tobytes())
+    text = b"".join(written)
+    edges = np.concatenate([[0], np.cumsum(sizes[all_ids])])[
+        np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])].tolist()
+    return pa.array([text[start + 1:end] for start, end in zip(edges, edges[1:])], pa.binary()).cast(pa.string())
 
 
 def piece_text(vocabulary: Vocabulary, ids: Column | str) -> Column:
