@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import filterfalse
 from unicodedata import is_normalized
 
@@ -46,12 +47,16 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self.letters = Tokenizer.from_str(tokenizer.to_str())  # for words that are lower-case letters only
-        self.letters.normalizer = None
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.mark, = tokenizer.encode(MARK, add_special_tokens=False).ids
 
+    @cached_property
+    def letters(self) -> Tokenizer:
+        """For words that are lower-case letters only. Made where it is used, so that both share one vocabulary in memory."""
+        plain = Tokenizer(self.tokenizer.model)
+        plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        return plain
+
     def learn(self, texts: list[list[bytes]]) -> None:
         """Encode what the texts have that is not known yet.
 

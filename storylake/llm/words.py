@@ -7,7 +7,7 @@ import pyarrow as pa
 import xxhash
 
 KEPT_WORDS = 1 << 18
-LEARNED_WORDS = 1 << 20  # for what takes longer to work out than a hash: about 200 MB in a Python worker
+LEARNED_WORDS = 1 << 19  # for what takes longer to work out than a hash: about 100 MB in a Python worker
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
