@@ -9,7 +9,7 @@ adds to a conversation is summed up apart from what is inside it. Siblings are s
 list is ranked in levels: every arc jumps, by doubling steps, to the next of a random few arcs, which are a list of their own.
 
 A beginning is known by two 64-bit hashes of its turns. Null roles and texts count as empty; null turn numbers come first, and
-equal ones are ordered by role and text. Repeated rows are turns of their own. Turns without a conversation are left out.
+equal ones are put in the order of a hash of role and text. Repeated rows are turns of their own. Turns without a conversation are left out.
 """
 
 from __future__ import annotations
