@@ -156,6 +156,11 @@ def _rules():
     ]
 
 
+def broken_rules() -> F.Column:
+    """Names of the rules that a lake row breaks."""
+    return F.array_compact(F.array(*(F.when(pred, F.lit(name)) for name, pred in _rules())))
+
+
 def lake_rule_violations(stories: DataFrame) -> DataFrame:
     """Rows breaking the writer's own invariants, per run date and rule (only rules with breaks).
 

@@ -13,14 +13,16 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storylake.functions.text import day_path
 from storylake.operators.runs import manifest_path
 from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct_records, story_rows, top_ids
+from storylake.plans.housekeeping import LAKE_ROOT
 from storylake.plans.ingest import DEFAULT_RUN_TS, NORMALIZE_STORIES_SQL
 from storylake.schemas import PARTITION_COLUMNS, STORY_COLUMNS
-from storylake.session import read_fetches, read_table, work_dir
+from storylake.session import read_fetches, read_table, shared_root, work_dir
 from storylake.sources import catalog, lake
 from storylake.sources.fetch import Fetcher, fetch_listed
 
@@ -49,6 +51,10 @@ class LakeLayout:
     def quarantine_root(self) -> str:
         return f"{self.base}/quarantine"
 
+    @property
+    def loads_root(self) -> str:
+        return f"{self.base}/loads"
+
     @property
     def landing_root(self) -> str:
         return f"{self.base}/landing"
@@ -156,10 +162,24 @@ def backfill(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, dat
     are loaded together: one landing write, one classification, one lake write that replaces only
     the loaded dates. Dates without a successful run keep their rows. Returns the loaded dates' rows.
     """
-    pick = F.max(F.struct("fetched_at", "run_id"))
-    chosen = (rank_lists.where(F.col("ids").isNotNull() & F.col("run_date").between(date_from, date_to))
-              .groupBy("run_date").agg(pick.alias("p")).select("p.run_id"))
-    runs = rank_lists.join(chosen, "run_id", "left_semi")
+    in_range = rank_lists.where(F.col("run_date").between(date_from, date_to))
+    return load_runs(latest_runs(in_range), fetches, layout, run_ts, n)
+
+
+def latest_runs(rank_lists: DataFrame) -> DataFrame:
+    """Of every run date the run with a ranked list that was fetched last (ties: highest run_id)."""
+    listed = rank_lists.where(F.col("ids").isNotNull())
+    chosen = listed.groupBy("run_date").agg(F.max(F.struct("fetched_at", "run_id")).alias("p")).select("p.run_id")
+    return listed.join(chosen, "run_id", "left_semi")
+
+
+def load_runs(runs: DataFrame, fetches: DataFrame, layout: LakeLayout, run_ts: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Load ``runs``, ranked lists of different dates, in one pass and return their dates' rows.
+
+    The lake's mark of which run a date holds comes last. A load that stops before it is simply done again.
+    """
+    spark = runs.sparkSession
+    shared_root(spark)
     landed = _land(_run_records(fetches, runs, n), layout.landing_root)
     stories, rejects = _split(landed, run_ts)
     loaded = runs.select("run_date").distinct()
@@ -178,6 +198,8 @@ def backfill(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, dat
         F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
         F.coalesce("top_score", F.lit(0)).cast("bigint").alias("top_score"))
     lake.write_manifests(manifests, layout.manifest_root)
+    (runs.select("run_date", "run_id", "fetched_at").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(layout.loads_root))
     # The loaded folders were just rewritten from their dates, so joining on the partition values
     # returns those dates' rows and lets dynamic partition pruning skip every other folder.
     y, m, d = (F.substring("run_date", 1, 4), F.substring("run_date", 6, 2), F.substring("run_date", 9, 2))
@@ -186,6 +208,59 @@ def backfill(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, dat
             .select(*STORY_COLUMNS, *PARTITION_COLUMNS))
 
 
+def loaded_runs(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    """The run that each date of the lake holds (run_date, run_id, fetched_at), by the marks that loads leave."""
+    schema = "run_id long, fetched_at timestamp, run_date string"
+    try:
+        return spark.read.schema(schema).parquet(layout.loads_root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing is loaded yet
+
+
+def load_pending(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, layout: LakeLayout, run_ts: str,
+                 n: int = DEFAULT_TOP_N) -> str:
+    """Bring a lasting lake up to date with ``rank_lists`` and return the name of its catalog table.
+
+    Runs count in order of their list's fetch, and a later run of a date replaces the earlier one. So only each date's last run is
+    loaded, unless the lake holds it already. Stopping after any load and going on later gives the same lake.
+    """
+    held = loaded_runs(spark, layout).select("run_id")
+    pending = latest_runs(rank_lists).join(held, "run_id", "left_anti").checkpoint()
+    if not pending.isEmpty():
+        load_runs(pending, fetches, layout, run_ts, n)
+    table = catalog.register_table(spark, layout.database, layout.table, layout.lake_root)
+    catalog.repair_table(spark, table)
+    spark.catalog.refreshTable(table)
+    return table
+
+
+def report_dates(stories: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run date of loaded ``stories``: the run they come from, rows, scores, comments, and missing links and authors."""
+    missing = lambda column: F.count_if(F.coalesce(F.col(column), F.lit("")) == "")
+    return (stories.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("story_count"), F.avg("score").alias("avg_score"), F.max("score").alias("max_score"),
+        F.sum("descendants").alias("total_comments"), missing("url").alias("missing_url"), missing("by").alias("missing_author"))
+        .join(runs.select("run_date", "run_id"), "run_date")
+        .select("run_date", "run_id", "story_count", "avg_score", "max_score", "total_comments", "missing_url", "missing_author"))
+
+
+def recover(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame, manifests: DataFrame, layout: LakeLayout,
+            run_ts: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Load the dates again whose latest run never finished, and return their manifests with the run's ID.
+
+    A run has finished if one of ``manifests`` (run_id) names it or the lake is marked as holding it. Other dates keep rows and manifests.
+    """
+    finished = manifests.select("run_id").union(loaded_runs(spark, layout).select("run_id"))
+    unfinished = latest_runs(rank_lists).join(finished, "run_id", "left_anti").checkpoint()
+    if unfinished.isEmpty():
+        return spark.createDataFrame([], "run_date string, run_id long, s3_path string, record_count long, top_score long")
+    load_runs(unfinished, fetches, layout, run_ts, n)
+    return lake.read_manifests(spark, layout.manifest_root).join(unfinished.select("run_date", "run_id"), "run_date").select(
+        "run_date", "run_id", "s3_path", "record_count", "top_score")
+
+
 # --- Jobs -----------------------------------------------------------------------------------------
 
 def _latest_run(rank_lists: DataFrame) -> int:
@@ -250,3 +325,54 @@ def backfill_days(spark: SparkSession, tables_dir: str, date_from: str = "0001-0
     """Load every run date from ``date_from`` to ``date_to``, by default all, and return their rows."""
     return backfill(spark, read_table(spark, tables_dir, "rank_lists"), read_fetches(spark, tables_dir), date_from, date_to,
                     _layout(spark, base, "backfill"), run_ts, int(n))
+
+
+_LATEST_RUNS_SQL = """
+SELECT run_date, run_id FROM rank_lists WHERE ids IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY run_date ORDER BY fetched_at DESC, run_id DESC) = 1
+"""
+
+LOAD_AND_REPORT_SQL = f"""
+SELECT s.run_date, r.run_id, CAST(COUNT(*) AS BIGINT) AS story_count, AVG(score) AS avg_score, MAX(score) AS max_score,
+       CAST(SUM(descendants) AS BIGINT) AS total_comments,
+       CAST(COUNT(*) FILTER (COALESCE(url, '') = '') AS BIGINT) AS missing_url,
+       CAST(COUNT(*) FILTER (COALESCE("by", '') = '') AS BIGINT) AS missing_author
+FROM ({BACKFILL_DAYS_SQL}) s JOIN ({_LATEST_RUNS_SQL}) r ON r.run_date = s.run_date
+GROUP BY s.run_date, r.run_id
+"""
+
+
+def load_and_report(spark: SparkSession, tables_dir: str, base: str | None = None, run_ts: str = DEFAULT_RUN_TS,
+                    n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Load every run into one lasting lake, then report each date from its catalog table.
+
+    With the ``base`` of an earlier call, only runs that came since are loaded.
+    """
+    layout = _layout(spark, base, "lasting")
+    table = load_pending(spark, read_table(spark, tables_dir, "rank_lists"), read_fetches(spark, tables_dir), layout, run_ts, int(n))
+    return report_dates(spark.table(table), loaded_runs(spark, layout))
+
+
+RECOVER_RUNS_SQL = f"""
+SELECT r.run_date, r.run_id,
+       '{LAKE_ROOT}/year=' || substr(r.run_date, 1, 4) || '/month=' || substr(r.run_date, 6, 2)
+           || '/day=' || substr(r.run_date, 9, 2) || '/stories.json' AS s3_path,
+       CAST(COUNT(s.run_date) AS BIGINT) AS record_count, COALESCE(MAX(s.score), 0) AS top_score
+FROM ({_LATEST_RUNS_SQL}) r LEFT JOIN ({BACKFILL_DAYS_SQL}) s ON r.run_date = s.run_date
+WHERE r.run_id NOT IN (SELECT run_id FROM run_manifests)
+GROUP BY r.run_date, r.run_id
+"""
+
+
+def recover_runs(spark: SparkSession, tables_dir: str, base: str | None = None, run_ts: str = DEFAULT_RUN_TS,
+                 n: int = DEFAULT_TOP_N, root: str = LAKE_ROOT) -> DataFrame:
+    """Restart interrupted runs over a lake of the story table, and return the manifests that they were missing.
+
+    ``root`` is the address under which the manifests name the lake. With the ``base`` of an earlier call, its lake is used as it is.
+    """
+    layout = _layout(spark, base, "recovered")
+    if base is None:
+        lake.write_lake(read_table(spark, tables_dir, "story_snapshots"), layout.lake_root)
+    recovered = recover(spark, read_table(spark, tables_dir, "rank_lists"), read_fetches(spark, tables_dir),
+                        read_table(spark, tables_dir, "run_manifests"), layout, run_ts, int(n))
+    return recovered.withColumn("s3_path", manifest_path(root, F.col("run_date")))
