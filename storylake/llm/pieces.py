@@ -45,6 +45,9 @@ class Vocabulary:
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
+        self.reach: dict[str, int] = {}  # last three characters of longer pieces to the length of the longest such piece
+        for piece in self.pieces:
+            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
         self.byte_score = min((score for _, score in self.pieces.values()), default=0.0) - BYTE_COST
         self.joined = {piece[i - 1:i + 1] for piece in self.pieces for i in range(1, len(piece))}
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
@@ -72,7 +75,7 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
     Scores are kept for ``longest`` positions. Where the paths' last pieces start is kept from the last common boundary on, and
     looked through for a new one whenever that part has doubled, so a run of equal characters takes time in proportion to its length.
     """
-    pieces, longest = vocabulary.pieces, vocabulary.longest
+    pieces, longest, reach = vocabulary.pieces, vocabulary.longest, vocabulary.reach.get
     scores = [0.0]  # of the best paths to the last positions, the latest at the end
     origins = array("q", [0])  # for every position from ``final`` on: where the last piece of the best path to it starts
     final, look_at = 0, 2 * longest
@@ -81,7 +84,7 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
         best, origin = float("-inf"), end - 1
         if last not in pieces:
             best = scores[-1] + len(written_bytes(last)) * vocabulary.byte_score
-        for start in range(max(final, end - longest), end):
+        for start in range(max(final, end - reach(text[max(end - 3, 0):end], 2)), end):
             piece = pieces.get(text[start:end])
             if piece is not None and scores[start - end] + piece[1] > best:
                 best, origin = scores[start - end] + piece[1], start
