@@ -36,6 +36,7 @@ MAX_BITS = 4
 AGREEING = 4
 SEGMENTS = 32
 CELL_ROWS = 4_096
+COUNTED_SHINGLES = 1 << 16  # whose bits are unpacked at a time
 LOW_BITS = 0x5555555555555555
 
 
@@ -49,11 +50,12 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     starts = np.concatenate([[0], ends[:-1] + 1])
     last = max(len(words) - shingle_words, 0)
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(line[a:b], SEED) for a, b in zip(
-        starts[:last + 1].tolist(), ends[-(last + 1):].tolist())], np.uint64)
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    often = bits.sum(axis=0, dtype=np.uint32) * 2 > len(hashes)
-    return int(np.packbits(often, bitorder="little").view("<u8")[0])
+    ends, counts = ends[-(last + 1):], np.zeros(64, np.int64)
+    for first in range(0, last + 1, COUNTED_SHINGLES):
+        part = slice(first, min(first + COUNTED_SHINGLES, last + 1))
+        hashes = np.array([digest(line[a:b], SEED) for a, b in zip(starts[part].tolist(), ends[part].tolist())], "<u8")
+        counts += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(counts * 2 > last + 1, bitorder="little").view("<u8")[0])
 
 
 def simhash_column(text: Column | str, shingle_words: int) -> Column:
@@ -145,9 +147,10 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     Adds ``bits``, its fingerprint as a signed integer, ``component``, the fingerprint that names its group, and
     ``component_id``, the least doc_id of its group; takes the text away. Groups share a ``component_id`` where ids are
     null or repeated. Null and empty texts have the fingerprint zero. Null ids count only where a group has no other.
+    Columns of the three names are replaced.
     """
     shared_root(documents.sparkSession)
-    prints = documents.withColumn("bits", simhash_column("text", shingle_words)).drop("text").checkpoint()
+    prints = documents.drop("component", "component_id").withColumn("bits", simhash_column("text", shingle_words)).drop("text").checkpoint()
     groups = connected_components(close_fingerprints(prints, max_bits))
     nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("least_id")).join(
         groups.withColumnRenamed("node", "bits"), "bits", "left").withColumn(

@@ -24,9 +24,12 @@ def row_key(doc_id: Column | str, sha256: Column | str) -> Column:
 
 
 def keep_once(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose key is among ``keys`` (row_key), repeated rows once, all columns unchanged."""
+    """The rows of ``documents`` whose key is among ``keys`` (row_key), all columns unchanged.
+
+    Of rows with equal id and text one stays, the same one each time.
+    """
     key, place = free_name(documents, "row_key"), free_name(documents, "copy_number")
-    one = Window.partitionBy(key).orderBy(key)
+    one = Window.partitionBy(key).orderBy(F.xxhash64(*(column for column in documents.columns if column != "text")))
     return (documents.withColumn(key, row_key("doc_id", text_sha256()))
             .join(keys.select(F.col("row_key").alias(key)).distinct(), key, "left_semi")
             .withColumn(place, F.row_number().over(one)).where(F.col(place) == 1).drop(key, place))

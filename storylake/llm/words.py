@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 
+TEXT_ROWS = 256  # texts held as Python objects at a time
 KEPT_WORDS = 1 << 18
 LEARNED_WORDS = 1 << 19  # for what takes longer to work out than a hash: about 100 MB in a Python worker
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -32,9 +35,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def texts_of(column: pa.Array) -> list[bytes]:
+def texts_of(column: pa.Array) -> Iterator[bytes]:
     """UTF-8 of each text; a null counts as empty."""
-    return column.cast(pa.binary()).fill_null(b"").to_pylist()
+    for start in range(0, len(column), TEXT_ROWS):
+        yield from column.slice(start, TEXT_ROWS).cast(pa.binary()).fill_null(b"").to_pylist()
 
 
 def spelled(text: bytes) -> list[bytes]:

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from storylake.llm import exact, near_copies, packing, passages, pieces, sharding, signatures, toxicity
@@ -54,6 +55,18 @@ def test_dropping_copies_keeps_rows_whole(spark):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(2, "same"), (3, "other"), (5, ""), (6, "twice")]
 
 
+def test_simhash_counts_every_shingle(monkeypatch):
+    monkeypatch.setattr(near_copies, "COUNTED_SHINGLES", 7)
+    draw = random.Random(1)
+    for size in range(60):
+        words = draw.choices(["A", "b", "cc", "Ä"], k=size)
+        lower = [word.replace("A", "a").encode() for word in words]
+        shingles = [b" ".join(lower[i:i + 4]) for i in range(max(size - 3, 1))]
+        hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles] if words else [0]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert near_copies.simhash(" ".join(words).encode()) == want
+
+
 def test_simhash_groups(spark):
     draw = random.Random(3)
     words = [f"w{i}" for i in range(400)]
