@@ -62,11 +62,16 @@ def unknown_fields(fetches: DataFrame) -> DataFrame:
     )
 
 
+def is_late(min_delay_seconds: int = 3600) -> F.Column:
+    """Whether a record reached the landing area more than ``min_delay_seconds`` after the fetch."""
+    return F.unix_micros("landed_at") - F.unix_micros("fetched_at") > F.lit(int(min_delay_seconds) * 1_000_000).cast("bigint")
+
+
 def late_fetches(fetches: DataFrame, min_delay_seconds: int = 3600) -> DataFrame:
     """Records that reached the landing area more than ``min_delay_seconds`` after the fetch."""
     delay_us = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     return (
-        fetches.where(delay_us > F.lit(int(min_delay_seconds) * 1_000_000).cast("bigint"))
+        fetches.where(is_late(min_delay_seconds))
         .select("fetch_id", "run_id", "run_date", "fetched_at", "landed_at",
                 F.floor(delay_us / 1_000_000).cast("bigint").alias("delay_seconds"))
         .distinct()

@@ -138,9 +138,9 @@ def given(key: str, default) -> F.Column:
     return F.when(absent, F.lit(default)).otherwise(F.col(key)).alias(key)
 
 
-def story_rows(items: DataFrame, run_ts) -> DataFrame:
+def story_rows(items: DataFrame, run_ts, *kept: str) -> DataFrame:
     """Turn filtered story items into story rows (see ``normalize_stories``); ``run_ts`` is a string
-    or a Column."""
+    or a Column. Columns named by ``kept`` stay as they are."""
     ts = F.lit(run_ts) if isinstance(run_ts, str) else run_ts
     kids = F.coalesce(F.col("kids"), F.array().cast("array<bigint>"))
     return items.select(
@@ -159,9 +159,20 @@ def story_rows(items: DataFrame, run_ts) -> DataFrame:
         F.lit("story").alias("type"),
         "run_date",
         ts.cast("string").alias("run_ts"),
+        *kept,
     )
 
 
+def deleted_items(fetches: DataFrame) -> DataFrame:
+    """IDs of items of which any fetched body is an object with ``deleted`` set to true, whatever else it holds."""
+    # Letters of a key can also be written as escapes. All other bodies needn't be parsed.
+    possible = F.col("body").contains("deleted") | F.col("body").contains("\\u")
+    flag = F.try_variant_get(parse_body("body"), "$.deleted", "variant")
+    marked = fetches.where(possible).select("item_id", flag.alias("flag")).where(
+        (F.schema_of_variant("flag") == "BOOLEAN") & F.try_variant_get("flag", "$", "boolean"))
+    return marked.select(F.col("item_id").alias("id")).distinct()
+
+
 def normalize_stories(fetches: DataFrame, run_ts: str) -> DataFrame:
     """Turn raw fetch records into the fourteen-column story row, keeping ``fetch_id`` as lineage.
 

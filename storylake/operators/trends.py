@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from storylake.operators.reposts import repost_groups
+
 TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -62,3 +64,23 @@ def list_survival(stories: DataFrame) -> DataFrame:
     return ages.join(present, ["first_seen", "date"], "left").select(
         F.date_format("first_seen", "yyyy-MM-dd").alias("first_seen"), F.datediff("date", "first_seen").alias("age_days"),
         "cohort_size", count.alias("present"), (count / F.col("cohort_size")).alias("present_share"))
+
+
+def weekly_digest(stories: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` best stories of every week (its Monday), none in two weeks; reposts of one another are one story.
+
+    A story stands for its row with the greatest score (ties: the earliest date, then the least id, title, url, author and comments, null
+    last) and belongs to that row's week.
+    """
+    shown = ["title", "url", "by", "descendants"]
+    rows = stories.where("id IS NOT NULL AND score IS NOT NULL")
+    # The least of these is the best row: inverting its bits turns the order of a score around.
+    order = F.struct(F.bitwise_not("score").alias("low"), "run_date", "id", *(
+        part for c in shown for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
+    best = rows.groupBy("id").agg(F.min(order).alias("best")).join(repost_groups(stories).select("id", "group_id"), "id", "left")
+    stories = best.groupBy(F.coalesce("group_id", "id").alias("story")).agg(F.min("best").alias("best")).select("best.*")
+    place = Window.partitionBy("week").orderBy("low", "id")
+    return (stories.withColumn("week", F.date_format(F.date_trunc("week", F.to_date("run_date")), "yyyy-MM-dd"))
+            .withColumn("position", F.row_number().over(place)).where(F.col("position") <= k)
+            .select("week", "position", "id", "title", "url", F.col("by").alias("author"), F.bitwise_not("low").alias("score"),
+                    F.col("descendants").alias("comments")))

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storylake.functions.text import day_path
+from storylake.operators.fetch_audit import is_late
 from storylake.operators.runs import manifest_path
 from storylake.operators.ingest import DEFAULT_TOP_N, classify_records, distinct_records, story_rows, top_ids
 from storylake.plans.housekeeping import LAKE_ROOT
@@ -236,6 +237,35 @@ def load_pending(spark: SparkSession, rank_lists: DataFrame, fetches: DataFrame,
     return table
 
 
+def _date_prints(stories: DataFrame, suffix: str) -> DataFrame:
+    """Rows of every run date and a sum over them that is equal for equal rows in any order, the time of writing aside."""
+    row = F.xxhash64(*(c for c in STORY_COLUMNS if c != "run_ts")).cast("decimal(20, 0)")
+    return stories.groupBy("run_date").agg(F.count(F.lit(1)).alias(f"rows_{suffix}"), F.sum(row).alias(f"print_{suffix}"))
+
+
+def merge_late(spark: SparkSession, fetches: DataFrame, late: DataFrame, rank_lists: DataFrame, layout: LakeLayout, run_ts: str,
+               n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Bring the dates up to date whose held run has fetch records among ``late`` (run_id), which landed after it was loaded.
+
+    Only dates whose rows change are loaded again; the others keep their files. Records that can't become a story are quarantined either
+    way. Returns one row for each changed date: its run and its rows before and after.
+    """
+    shared_root(spark)
+    held = loaded_runs(spark, layout).select("run_id")
+    runs = rank_lists.join(held, "run_id", "left_semi").join(late.select("run_id"), "run_id", "left_semi").checkpoint()
+    if runs.isEmpty():
+        return spark.createDataFrame([], "run_date string, run_id long, rows_before long, rows_after long")
+    stories, rejects = _split(_land(_run_records(fetches, runs, n), layout.landing_root), run_ts)
+    _quarantine(rejects, layout.quarantine_root, runs.select("run_date"))
+    before = _date_prints(lake.read_lake(spark, layout.lake_root).join(runs, "run_date", "left_semi"), "before")
+    changed = (runs.select("run_date", "run_id").join(before, "run_date", "left").join(_date_prints(stories, "after"), "run_date", "left")
+               .where(~F.col("print_before").eqNullSafe(F.col("print_after")) | ~F.col("rows_before").eqNullSafe(F.col("rows_after")))
+               .select("run_date", "run_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_after"))).checkpoint())
+    if not changed.isEmpty():
+        load_runs(runs.join(changed, "run_id", "left_semi"), fetches, layout, run_ts, n)
+    return changed
+
+
 def report_dates(stories: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run date of loaded ``stories``: the run they come from, rows, scores, comments, and missing links and authors."""
     missing = lambda column: F.count_if(F.coalesce(F.col(column), F.lit("")) == "")
@@ -353,6 +383,31 @@ def load_and_report(spark: SparkSession, tables_dir: str, base: str | None = Non
     return report_dates(spark.table(table), loaded_runs(spark, layout))
 
 
+_ON_TIME_SQL = "(SELECT * FROM item_fetches WHERE epoch_us(landed_at) - epoch_us(fetched_at) <= 3600000000)"
+_COMPARED = _STORY_SELECT.replace(", run_ts", "")
+MERGE_LATE_FETCHES_SQL = f"""
+WITH loaded AS ({BACKFILL_DAYS_SQL.replace("item_fetches", _ON_TIME_SQL)}), complete AS ({BACKFILL_DAYS_SQL}),
+gone AS (SELECT {_COMPARED} FROM loaded EXCEPT ALL SELECT {_COMPARED} FROM complete),
+come AS (SELECT {_COMPARED} FROM complete EXCEPT ALL SELECT {_COMPARED} FROM loaded)
+SELECT run_date, run_id, (SELECT COUNT(*) FROM loaded l WHERE l.run_date = r.run_date) AS rows_before,
+       (SELECT COUNT(*) FROM complete c WHERE c.run_date = r.run_date) AS rows_after
+FROM ({_LATEST_RUNS_SQL}) r WHERE run_date IN (SELECT run_date FROM gone UNION SELECT run_date FROM come)
+"""
+
+
+def merge_late_fetches(spark: SparkSession, tables_dir: str, base: str | None = None, run_ts: str = DEFAULT_RUN_TS,
+                       n: int = DEFAULT_TOP_N, min_delay_seconds: int = 3600) -> DataFrame:
+    """Load every run from the records that landed in time, merge the late ones, and report the dates that this changes.
+
+    With the ``base`` of an earlier call, only runs that came since are loaded first.
+    """
+    layout = _layout(spark, base, "merged")
+    lists, fetches = read_table(spark, tables_dir, "rank_lists"), read_fetches(spark, tables_dir)
+    late = is_late(min_delay_seconds)
+    load_pending(spark, lists, fetches.where(~late), layout, run_ts, int(n))
+    return merge_late(spark, fetches, fetches.where(late), lists, layout, run_ts, int(n))
+
+
 RECOVER_RUNS_SQL = f"""
 SELECT r.run_date, r.run_id,
        '{LAKE_ROOT}/year=' || substr(r.run_date, 1, 4) || '/month=' || substr(r.run_date, 6, 2)

@@ -32,6 +32,21 @@ def incremental_load(spark: SparkSession, tables_dir: str, base: str | None = No
     return fs.read_incremental_stories(spark, base)
 
 
+def current_stories(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """One up-to-date row for each story, from its newest fetch."""
+    base = base or work_dir(spark, "current")
+    fs.start_current_stories(_records(spark, tables_dir), f"{base}/out", f"{base}/_checkpoint").awaitTermination()
+    return fs.read_current_stories(spark, f"{base}/out")
+
+
+CURRENT_STORIES_SQL = f"""
+SELECT id, title, url, domain, "by", score, descendants, kids_count, kids, text, time, run_date, fetched_at, fetch_id
+FROM ({NORMALIZE_STORIES_SQL}) n JOIN (SELECT DISTINCT fetch_id, fetched_at FROM item_fetches) f USING (fetch_id)
+WHERE id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+
 def stream_run_totals(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     base = base or work_dir(spark, "run_totals")
     fs.start_run_totals(_records(spark, tables_dir), f"{base}/out", f"{base}/_checkpoint").awaitTermination()

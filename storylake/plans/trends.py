@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storylake.operators import trends
-from storylake.session import read_table
+from storylake.plans.reports import REPOST_GROUPS_SQL
+from storylake.session import read_table, shared_root
 
 
 def story_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +64,23 @@ SELECT strftime(c.first_seen, '%Y-%m-%d') AS first_seen, CAST(d.date - c.first_s
 FROM cohorts c JOIN (SELECT DISTINCT date FROM seen) d ON d.date >= c.first_seen
 LEFT JOIN present p ON p.first_seen = c.first_seen AND p.date = d.date
 """
+
+
+def weekly_digest(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Every week's best stories for the reader page, reposts counted as one story."""
+    shared_root(spark)
+    return trends.weekly_digest(read_table(spark, tables_dir, "story_snapshots"), int(k))
+
+
+WEEKLY_DIGEST_SQL = f"""
+WITH best AS (
+    SELECT s.* FROM story_snapshots s LEFT JOIN ({REPOST_GROUPS_SQL}) g ON s.id = g.id
+    WHERE s.id IS NOT NULL AND score IS NOT NULL
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY COALESCE(group_id, s.id) ORDER BY score DESC, run_date, s.id, title NULLS LAST,
+                               url NULLS LAST, "by" NULLS LAST, descendants NULLS LAST) = 1
+)
+SELECT strftime(date_trunc('week', CAST(run_date AS DATE)), '%Y-%m-%d') AS week,
+       CAST(ROW_NUMBER() OVER (PARTITION BY week ORDER BY score DESC, id) AS INTEGER) AS position,
+       id, title, url, "by" AS author, score, descendants AS comments
+FROM best QUALIFY position <= 20
+"""

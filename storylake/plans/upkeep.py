@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from storylake.session import read_table, work_dir
+from storylake.operators.ingest import deleted_items
+from storylake.session import read_fetches, read_table, work_dir
 from storylake.sources import lake, rewrite
 
 
@@ -42,3 +43,20 @@ def clean_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "cleaned")
     lake.write_lake(read_table(spark, tables_dir, "story_snapshots"), f"{base}/stories")
     return rewrite.clean_lake(spark, f"{base}/stories", f"{base}/quarantine")
+
+
+PURGE_DELETED_SQL = """
+WITH deleted AS (
+    SELECT DISTINCT item_id FROM item_fetches
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_extract(body, '$.deleted')::VARCHAR = 'true' END
+)
+SELECT run_date, COUNT(DISTINCT item_id) AS stories_removed, COUNT(item_id) AS rows_removed, COUNT(*) - COUNT(item_id) AS rows_left
+FROM story_snapshots LEFT JOIN deleted ON id = item_id GROUP BY run_date HAVING COUNT(item_id) > 0
+"""
+
+
+def purge_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take stories that the service marked as deleted out of a lake of the story table, and report the dates that lose rows."""
+    base = work_dir(spark, "purged")
+    lake.write_lake(read_table(spark, tables_dir, "story_snapshots"), f"{base}/stories")
+    return rewrite.purge_stories(spark, f"{base}/stories", f"{base}/manifests", deleted_items(read_fetches(spark, tables_dir)))

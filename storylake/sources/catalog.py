@@ -80,6 +80,15 @@ def add_partitions(spark: SparkSession, qualified: str, partitions: DataFrame) -
     return len(rows)
 
 
+def registered_partitions(spark: SparkSession, qualified: str) -> DataFrame:
+    """The partitions (year, month, day) that queries over the table see now."""
+    db, tb = qualified.split(".", 1)
+    value = lambda column: F.regexp_extract("partition", rf"(?:^|/){column}=([^/]*)", 1)
+    # The listing escapes special characters as URLs do, but leaves a plus sign as it is.
+    return spark.sql(f"SHOW PARTITIONS {_ident(db)}.{_ident(tb)}").select(
+        *(F.url_decode(F.replace(value(c), F.lit("+"), F.lit("%2B"))).alias(c) for c in PARTITION_COLUMNS))
+
+
 def infer_data_schema(spark: SparkSession, paths: list[str], sampling_ratio: float = 1.0) -> T.StructType:
     """Schema of the JSON data columns found in ``paths`` (partition folders are not inferred).
 
@@ -117,8 +126,8 @@ def evolve_schema(spark: SparkSession, qualified: str, paths: list[str], samplin
     return [f.name for f in added]
 
 
-__all__ = ["add_partitions", "crawl_new_partitions", "evolve_schema", "register_table", "repair_table",
-           "table_columns"]
+__all__ = ["add_partitions", "crawl_new_partitions", "evolve_schema", "register_table", "registered_partitions",
+           "repair_table", "table_columns"]
 
 
 def crawl_new_partitions(spark: SparkSession, qualified: str, listing: DataFrame, root: str) -> list[str]:
@@ -127,10 +136,7 @@ def crawl_new_partitions(spark: SparkSession, qualified: str, listing: DataFrame
 
     Returns the locations registered. Known partitions are neither re-read nor changed.
     """
-    db, tb = qualified.split(".", 1)
-    known = spark.sql(f"SHOW PARTITIONS {_ident(db)}.{_ident(tb)}").select(
-        *[F.regexp_extract("partition", rf"{c}=([^/]*)", 1).alias(c) for c in PARTITION_COLUMNS])
-    fresh = new_partitions(listing, known, root).collect()
+    fresh = new_partitions(listing, registered_partitions(spark, qualified), root).collect()
     if not fresh:
         return []
     evolve_schema(spark, qualified, [r["location"] for r in fresh])

@@ -1,4 +1,4 @@
-"""Rewriting date folders of a JSON lake from the rows they hold: compaction and cleaning.
+"""Rewriting date folders of a JSON lake from the rows they hold: compaction, cleaning and removal of stories.
 
 New lines are first written beside the lake, complete, and marked as such. Only then are the folders replaced, and the
 rewrite is marked as done. A job that stops in between leaves every row in one of both places; ``finish_rewrites``, with which
@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from storylake.operators.profiles import broken_rules, dedupe_snapshots
+from storylake.operators.runs import manifest_path, run_manifest
 from storylake.schemas import LAKE_DATA_SCHEMA, PARTITION_COLUMNS
 from storylake.session import shared_root
 from storylake.sources import lake
@@ -85,6 +86,15 @@ def finish_rewrites(spark: SparkSession, root: str) -> int:
     return len(stopped)
 
 
+def replace_rows(rows: DataFrame, folders: DataFrame, root: str, target_bytes: int) -> None:
+    """Replace the date ``folders`` by story ``rows``, in files of about ``target_bytes`` by the folders' present size."""
+    line = F.to_json(F.struct(*LAKE_DATA_SCHEMA.fieldNames()), {"ignoreNullFields": "false"})
+    limits = data_files(rows.sparkSession, root).select(
+        *PARTITION_COLUMNS, planned_files(F.col("bytes"), target_bytes).alias("file_limit"))
+    replace_folders(rows.join(limits, PARTITION_COLUMNS).select(
+        line.alias("value"), *PARTITION_COLUMNS, F.pmod(F.xxhash64("id"), "file_limit").alias("file")), folders, root)
+
+
 def compact_lake(spark: SparkSession, root: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Merge the files of every date folder into as few as ``target_bytes`` allows, without changing a line.
 
@@ -124,11 +134,34 @@ def clean_lake(spark: SparkSession, root: str, quarantine: str, target_bytes: in
     if not changed.isEmpty():
         affected = rows.join(changed, PARTITION_COLUMNS, "left_semi")
         affected.where(broken).hint("rebalance", "run_date").write.mode("append").partitionBy("run_date").parquet(quarantine)
-        line = F.to_json(F.struct(*LAKE_DATA_SCHEMA.fieldNames()), {"ignoreNullFields": "false"})
-        limits = data_files(spark, root).select(*PARTITION_COLUMNS, planned_files(F.col("bytes"), target_bytes).alias("file_limit"))
-        kept = dedupe_snapshots(affected.where(~broken).drop("broken_rules")).join(limits, PARTITION_COLUMNS)
-        replace_folders(kept.select(line.alias("value"), *PARTITION_COLUMNS, F.pmod(F.xxhash64("id"), "file_limit").alias("file")),
-                        changed, root)
+        replace_rows(dedupe_snapshots(affected.where(~broken).drop("broken_rules")), changed, root, target_bytes)
     dates = counted.groupBy("run_date").agg(*(F.sum(c).alias(c) for c in ("rows_before", "quarantined", "rows_after")))
     return dates.withColumn("duplicates", F.col("rows_before") - F.col("quarantined") - F.col("rows_after")).where(
         F.col("rows_before") > F.col("rows_after")).select("run_date", "rows_before", "quarantined", "duplicates", "rows_after")
+
+
+def purge_stories(spark: SparkSession, root: str, manifest_root: str, ids: DataFrame, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Take the stories with one of ``ids`` (id) out of every date of the lake and write the changed dates' manifests anew.
+
+    No copy of their rows is kept. Rows without an id stay, and so do the files of folders that lose nothing. Returns one row for each run
+    date that loses rows: the stories and rows removed, and the rows left.
+    """
+    shared_root(spark)
+    finish_rewrites(spark, root)
+    gone = ids.select("id").where("id IS NOT NULL").distinct().checkpoint()
+    rows = lake.read_lake(spark, root)
+    counted = (rows.join(gone.withColumn("gone", F.lit(True)), "id", "left")
+               .groupBy("run_date", *PARTITION_COLUMNS, F.when(F.col("gone"), F.col("id")).alias("removed"))
+               .agg(F.count(F.lit(1)).alias("rows")).checkpoint())
+    removed = F.col("removed").isNotNull()
+    dates = counted.groupBy("run_date").agg(
+        F.count_distinct("removed").alias("stories_removed"), F.sum(F.when(removed, F.col("rows"))).alias("rows_removed"),
+        F.coalesce(F.sum(F.when(~removed, F.col("rows"))), F.lit(0)).alias("rows_left")).where("stories_removed > 0").checkpoint()
+    changed = counted.where(removed).select(*PARTITION_COLUMNS).distinct()
+    if not changed.isEmpty():
+        replace_rows(rows.join(changed, PARTITION_COLUMNS, "left_semi").join(gone, "id", "left_anti"), changed, root, target_bytes)
+        left = run_manifest(lake.read_lake(spark, root).join(dates, "run_date", "left_semi"), root).drop("s3_path")
+        lake.write_manifests(dates.select("run_date").join(left, "run_date", "left").select(
+            "run_date", manifest_path(root, F.col("run_date")).alias("s3_path"),
+            *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("record_count", "top_score"))), manifest_root)
+    return dates

@@ -7,14 +7,15 @@ that set. No record is dropped for being late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from storylake.operators.ingest import classify_records, given, story_rows
 from storylake.operators.partitions import lake_data_files
 from storylake.functions.text import strip_ws
-from storylake.schemas import FETCH_RECORD_SCHEMA
+from storylake.schemas import FETCH_RECORD_SCHEMA, STORY_COLUMNS, STORY_SCHEMA
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 
@@ -22,8 +23,9 @@ def read_fetch_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     """Fetch records landing as parquet files in ``folder``.
 
     ``max_files_per_trigger`` bounds one micro-batch, so a backlog after a stop is worked off in
-    several batches.
+    several batches. Streams started in the session keep their state on disk.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (spark.readStream.schema(FETCH_RECORD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(folder))
@@ -76,6 +78,63 @@ def read_incremental_stories(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/stories").drop("batch_id")
 
 
+_CURRENT_COLUMNS = [*(c for c in STORY_COLUMNS if c not in ("type", "run_ts")), "fetched_at", "fetch_id"]
+_CURRENT_SCHEMA = T.StructType(
+    [*(f for f in STORY_SCHEMA.fields if f.name in _CURRENT_COLUMNS), T.StructField("fetched_at", T.TimestampType()),
+     T.StructField("fetch_id", T.LongType()), T.StructField("batch_id", T.LongType()),
+     T.StructField("id_range", T.LongType()), T.StructField("slot", T.IntegerType())])
+
+
+def _newest(stories: DataFrame) -> DataFrame:
+    """The row of every id that was fetched last (ties: greatest fetch_id)."""
+    newest = F.max_by(F.struct(*_CURRENT_COLUMNS), F.struct("fetched_at", "fetch_id"))
+    return stories.groupBy("id").agg(newest.alias("r")).select("r.*")
+
+
+def _slots(table: DataFrame) -> DataFrame:
+    """Which slot of every range of ids holds its last version."""
+    return table.groupBy("id_range").agg(F.max_by("slot", "batch_id").alias("slot"))
+
+
+def start_current_stories(records: DataFrame, out: str, checkpoint: str, ids_per_range: int = 1 << 22, **trigger) -> StreamingQuery:
+    """Keep the newest fetch of every story in a table under ``out``, whatever order records land in.
+
+    The table is divided by ranges of ids, and a batch rewrites only the ranges that its stories are in. Each range has two slots: the new
+    version goes where the one before the last was, so a batch that stops halfway leaves the last version whole and is simply done again.
+    Repeated records change nothing, so none has to be remembered.
+    """
+    spark = records.sparkSession
+    # Create the table if it is missing (an empty append leaves existing rows alone).
+    spark.createDataFrame([], _CURRENT_SCHEMA).write.mode("append").partitionBy("id_range", "slot").parquet(out)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_records(batch).persist()
+        try:
+            stories = story_rows(classified.where(F.col("kind") == "story"), "", "fetched_at").where(F.col("id").isNotNull())
+            id_range = F.floor(F.col("id") / ids_per_range).alias("id_range")
+            changed = stories.select(id_range).distinct()
+            table = (batch.sparkSession.read.schema(_CURRENT_SCHEMA).parquet(out)
+                     .where(F.col("batch_id") < batch_id).join(changed, "id_range", "left_semi"))
+            held = _slots(table)
+            merged = _newest(table.join(held, ["id_range", "slot"], "left_semi").select(*_CURRENT_COLUMNS)
+                             .unionByName(stories.select(*_CURRENT_COLUMNS))).withColumn("id_range", id_range)
+            free = F.coalesce(1 - F.col("slot"), F.lit(0)).alias("slot")
+            (merged.join(held, "id_range", "left").select(*_CURRENT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"), "id_range", free)
+             .hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("id_range", "slot").parquet(out))
+        finally:
+            classified.unpersist()
+
+    return (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_current_stories(spark: SparkSession, out: str) -> DataFrame:
+    """One row for every story seen so far."""
+    table = spark.read.schema(_CURRENT_SCHEMA).parquet(out)
+    return table.join(_slots(table), ["id_range", "slot"], "left_semi").select(*_CURRENT_COLUMNS)
+
+
 def _start_complete(agg: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)

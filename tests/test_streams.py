@@ -16,10 +16,11 @@ from tests.compare import assert_same
 
 
 @pytest.mark.parametrize("job,sql", [
+    (S.current_stories, S.CURRENT_STORIES_SQL),
     (S.stream_run_totals, S.STREAM_RUN_TOTALS_SQL),
     (S.stream_quality_audit, S.STREAM_QUALITY_AUDIT_SQL),
     (S.stream_new_partitions, S.STREAM_NEW_PARTITIONS_SQL),
-], ids=["run_totals", "quality_audit", "new_partitions"])
+], ids=["current_stories", "run_totals", "quality_audit", "new_partitions"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_stream_matches_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
@@ -76,6 +77,20 @@ def test_run_totals_restart_keeps_counts(spark, sf001):
                 S.STREAM_RUN_TOTALS_SQL)
 
 
+def test_current_stories_do_not_depend_on_batches(spark, sf001):
+    base = work_dir(spark, "current")
+    records = read_table(spark, sf001, "item_fetches")
+    second = F.unix_seconds("fetched_at")
+    early, late = records.select(second.alias("second")).approxQuantile("second", [0.3, 0.7], 0.0)
+    stream = lambda: fs.read_fetch_stream(spark, f"{base}/landing/*", max_files_per_trigger=1)
+    # The newest records land first; of some, a copy comes in each wave.
+    for wave, part in enumerate([second > late, (second > early) & (second <= late), second <= early]):
+        records.where(part | (F.col("fetch_id") % 10 == 0)).coalesce(1).write.parquet(f"{base}/landing/wave={wave}")
+        if wave != 1:  # the stream stops in between and then finds two waves
+            fs.start_current_stories(stream(), f"{base}/out", f"{base}/ck", ids_per_range=50_000).awaitTermination()
+    assert_same(fs.read_current_stories(spark, f"{base}/out"), sf001, S.CURRENT_STORIES_SQL)
+
+
 def test_fetch_windows_count_every_record(spark, sf001):
     got = S.stream_fetch_windows(spark, sf001)
     total = got.agg(F.sum(F.col("fetches") + F.col("late_fetches"))).first()[0]

@@ -10,7 +10,7 @@ from tests.compare import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("name", ["story_history", "headline_terms", "list_survival"])
+@pytest.mark.parametrize("name", ["story_history", "headline_terms", "list_survival", "weekly_digest"])
 def test_matches_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     assert assert_same(getattr(P, name)(spark, tables_dir), tables_dir, getattr(P, f"{name.upper()}_SQL")) > 0
@@ -42,3 +42,15 @@ def test_survival_has_zeros_only_for_observed_dates(spark):
     assert got == [("2024-01-01", 0, 2, 2, 1.0), ("2024-01-01", 1, 2, 0, 0.0), ("2024-01-01", 3, 2, 1, 0.5),
                    ("2024-01-02", 0, 1, 1, 1.0), ("2024-01-02", 2, 1, 0, 0.0)]
     assert O.list_survival(stories(spark, [])).count() == 0
+
+
+def test_reposts_are_one_story_of_one_week(spark):
+    # Made-up stories: 1 and 2 share a link, 2 and 3 a title; the best of the three is in the second week.
+    columns = "id long, run_date string, score long, title string, url string, by string, descendants long"
+    rows = [(1, "2024-01-01", 50, "a", "x", "u", 1), (2, "2024-01-08", 60, "b", "x", "u", 1), (3, "2024-01-09", 60, "b", "", "u", 1),
+            (4, "2024-01-07", 5, "", None, None, None), (4, "2024-01-08", 5, "", "", "u", 2), (5, "2024-01-02", 5, "", "", "", 0),
+            (6, "2024-01-02", None, "", "", "", 0), (None, "2024-01-02", 99, "", "", "", 0), (7, "2024-01-01", -3, None, "", "", 0)]
+    digest = lambda k: [(r.week, r.position, r.id, r.score) for r in O.weekly_digest(
+        spark.createDataFrame(rows, columns), k).orderBy("week", "position").collect()]
+    assert digest(9) == [("2024-01-01", 1, 4, 5), ("2024-01-01", 2, 5, 5), ("2024-01-01", 3, 7, -3), ("2024-01-08", 1, 2, 60)]
+    assert digest(1) == [("2024-01-01", 1, 4, 5), ("2024-01-08", 1, 2, 60)]

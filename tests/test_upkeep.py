@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storylake.operators import profiles
+from storylake.operators.ingest import deleted_items
 from storylake.plans import daily as D, upkeep as U
 from storylake.session import read_table, work_dir
 from storylake.sources import lake, rewrite
@@ -81,8 +82,9 @@ def test_cleaning_leaves_nothing_to_clean_and_other_files_alone(spark, few_dates
     assert rewrite.clean_lake(spark, root, quarantine).isEmpty()
 
 
-@pytest.mark.parametrize("job, sql", [(D.load_and_report, D.LOAD_AND_REPORT_SQL), (D.recover_runs, D.RECOVER_RUNS_SQL)],
-                         ids=["load_and_report", "recover_runs"])
+@pytest.mark.parametrize("job, sql", [(D.load_and_report, D.LOAD_AND_REPORT_SQL), (D.recover_runs, D.RECOVER_RUNS_SQL),
+                                      (D.merge_late_fetches, D.MERGE_LATE_FETCHES_SQL)],
+                         ids=["load_and_report", "recover_runs", "merge_late_fetches"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_lasting_loads_match_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
@@ -115,3 +117,53 @@ def test_recovering_twice_recovers_nothing(spark, sf001):
     after = dict(lake.read_lake(spark, layout.lake_root).groupBy("run_date").count().collect())
     assert all(after.get(date, 0) == recovered.get(date, rows) for date, rows in before.items())
     assert D.recover_runs(spark, sf001, base=base).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_purging_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert assert_same(U.purge_deleted(spark, tables_dir), tables_dir, U.PURGE_DELETED_SQL) > 0
+
+
+def test_only_true_marks_an_item_as_deleted(spark):
+    # Made-up bodies; the third spells the key with an escape.
+    bodies = ['{"deleted": true}', '{"id": "x", "deleted":true, "type": 5}', '{"\\u0064eleted": true}', '{"deleted": "true"}', '{"deleted": 1}',
+              '{"deleted": null}', '{"dead": true}', '{"a": {"deleted": true}}', '[{"deleted": true}]', '{"deleted": true', '"deleted"', None]
+    fetches = spark.createDataFrame(list(enumerate(bodies)), "item_id long, body string")
+    assert sorted(r.id for r in deleted_items(fetches).collect()) == [0, 1, 2]
+
+
+def test_purging_keeps_other_rows_and_files(spark, few_dates):
+    base = work_dir(spark, "t")
+    root, manifests = f"{base}/stories", f"{base}/manifests"
+    # Made-up dates: one has only the deleted story, one doesn't have it.
+    gone = few_dates.where("id IS NOT NULL").first().id
+    day = lambda rows, d: rows.withColumns({"run_date": F.lit(f"2024-03-0{d}"), "month": F.lit("03"), "day": F.lit(f"0{d}")})
+    one = lambda condition: few_dates.where(condition).limit(1)
+    rows = few_dates.unionByName(day(one(F.col("id") == gone), 1)).unionByName(day(one(F.col("id") != gone), 2)).checkpoint()
+    lake.write_lake(rows, root)
+    file = lambda: spark.read.format("binaryFile").load(f"{root}/year=2024/month=03/day=02").select("path", "modificationTime").collect()
+    before, ids = file(), spark.createDataFrame([(gone,), (None,), (gone,)], "id long")
+    left = contents(spark, root)
+    for row in lake.read_lake(spark, root).where(F.col("id") == gone).collect():
+        left -= Counter([str(row)])
+    result = {r.run_date: r for r in rewrite.purge_stories(spark, root, manifests, ids).collect()}
+    assert (result["2024-03-01"].rows_removed, result["2024-03-01"].rows_left) == (1, 0) and "2024-03-02" not in result
+    assert file() == before and contents(spark, root) == left
+    written = {r.run_date: (r.record_count, r.top_score) for r in lake.read_manifests(spark, manifests).collect()}
+    assert {date: count for date, (count, _) in written.items()} == {date: r.rows_left for date, r in result.items()}
+    assert written["2024-03-01"] == (0, 0)
+    assert rewrite.purge_stories(spark, root, manifests, ids).isEmpty()
+
+
+def test_merging_late_records_gives_the_complete_lake(spark, sf001):
+    base, whole = work_dir(spark, "t"), work_dir(spark, "t")
+    changed = {r.run_date for r in D.merge_late_fetches(spark, sf001, base=base).collect()}
+    files = lambda: {r.path: r.modificationTime for r in spark.read.format("binaryFile").load(
+        f"{D.LakeLayout(base).lake_root}/year=*/month=*/day=*").select("path", "modificationTime").collect()}
+    before = files()
+    assert changed and D.merge_late_fetches(spark, sf001, base=base).isEmpty() and files() == before
+    D.load_and_report(spark, sf001, base=whole).count()
+    assert contents(spark, D.LakeLayout(base).lake_root) == contents(spark, D.LakeLayout(whole).lake_root)
+    reasons = lambda root: Counter(map(str, spark.read.parquet(D.LakeLayout(root).quarantine_root).collect()))
+    assert reasons(base) == reasons(whole)
