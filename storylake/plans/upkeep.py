@@ -10,13 +10,13 @@ from storylake.sources import lake, rewrite
 
 
 def write_hourly(stories: DataFrame, root: str) -> None:
-    """Write story rows as a service that adds files every hour does: hours never share a file."""
+    """Write story rows as a service that adds files every hour does: hours never share a file, and small files stay small."""
     hour = F.substring("run_ts", 1, 13).alias("hour")
     hours = stories.select("run_date", hour).distinct().withColumn(
-        "wave", F.row_number().over(Window.partitionBy("run_date").orderBy("hour")))
-    waves = stories.withColumn("hour", hour).join(hours, ["run_date", "hour"]).drop("hour")
+        "wave", F.row_number().over(Window.partitionBy("run_date").orderBy("hour"))).checkpoint()
+    waves = stories.withColumn("hour", hour).join(F.broadcast(hours), ["run_date", "hour"]).drop("hour")
     for wave in range(1, (hours.agg(F.max("wave")).first()[0] or 0) + 1):  # as many as the hours in which one date was written
-        lake.write_lake(waves.where(F.col("wave") == wave).drop("wave"), root)
+        lake.write_lake(waves.where(F.col("wave") == wave).drop("wave"), root, compression="gzip", rebalance=False)
 
 
 def compact_lake(spark: SparkSession, tables_dir: str, target_bytes: int = rewrite.TARGET_BYTES) -> DataFrame:

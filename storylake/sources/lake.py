@@ -29,19 +29,19 @@ def _writer(df: DataFrame, mode: str, fmt: str, compression: str | None):
 
 
 def write_lake(rows: DataFrame, root: str, mode: str = "append", fmt: str = "json",
-               compression: str | None = None) -> None:
+               compression: str | None = None, rebalance: bool = True) -> None:
     """Write story rows under ``root/year=YYYY/month=MM/day=DD/``, as NDJSON by default.
 
     Partition values are derived from ``run_date`` when absent. Every non-partition column is
     written, nulls as explicit JSON null. ``mode='overwrite'`` replaces only the dates present in
     ``rows`` (dynamic partition overwrite); other dates are untouched. A rebalance on the partition
-    columns gives each date few, evenly sized files instead of one file per task and date.
+    columns gives each date few, evenly sized files instead of one file per task and date; without ``rebalance`` no row is shuffled.
     ``fmt='parquet'`` (and a ``compression`` such as ``zstd``) suits very large lakes: parquet
     scans are vectorised and read only the columns a report needs.
     """
     if not set(PARTITION_COLUMNS) <= set(rows.columns):
         rows = with_partitions(rows)
-    (_writer(rows.hint("rebalance", *PARTITION_COLUMNS), mode, fmt, compression)
+    (_writer(rows.hint("rebalance", *PARTITION_COLUMNS) if rebalance else rows, mode, fmt, compression)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS)
      .save(root))

@@ -36,6 +36,24 @@ def test_compaction_keeps_rows_and_merges_files(spark, few_dates):
     assert all(r.files_before == 1 for r in rewrite.compact_lake(spark, root).collect())
 
 
+@pytest.mark.parametrize("compression, end", [("gzip", ".txt.gz"), (None, ".txt")])
+def test_compaction_keeps_compression(spark, few_dates, compression, end):
+    root = work_dir(spark, "t")
+    for _ in range(2):
+        lake.write_lake(few_dates, root, compression=compression)
+    before = contents(spark, root)
+    assert all((r.files_before, r.files_after) == (2, 1) for r in rewrite.compact_lake(spark, root).collect())
+    paths = spark.read.format("binaryFile").load(f"{root}/year=*/month=*/day=*").select("path").collect()
+    assert paths and all(r.path.endswith(end) for r in paths) and contents(spark, root) == before
+
+
+def test_files_of_an_hourly_written_lake_are_made_without_a_shuffle(spark, few_dates):
+    root = work_dir(spark, "t")
+    U.write_hourly(few_dates.repartition(4), root)
+    hours = few_dates.select("run_date", F.substring("run_ts", 1, 13)).distinct().count()
+    assert rewrite.data_files(spark, root).agg(F.sum("files")).first()[0] > hours
+
+
 def test_stop_while_replacing_loses_no_row(spark, few_dates, monkeypatch):
     root = work_dir(spark, "t")
     U.write_hourly(few_dates, root)
@@ -156,6 +174,14 @@ def test_purging_keeps_other_rows_and_files(spark, few_dates):
     assert rewrite.purge_stories(spark, root, manifests, ids).isEmpty()
 
 
+def test_purging_the_only_story_empties_the_lake(spark, few_dates):
+    base = work_dir(spark, "t")
+    one = few_dates.where("id IS NOT NULL").limit(1).checkpoint()
+    lake.write_lake(one, f"{base}/stories")
+    result, = rewrite.purge_stories(spark, f"{base}/stories", f"{base}/manifests", one.select("id")).collect()
+    assert (result.rows_removed, result.rows_left) == (1, 0) and lake.read_lake(spark, f"{base}/stories").isEmpty()
+
+
 def test_merging_late_records_gives_the_complete_lake(spark, sf001):
     base, whole = work_dir(spark, "t"), work_dir(spark, "t")
     changed = {r.run_date for r in D.merge_late_fetches(spark, sf001, base=base).collect()}
