@@ -41,7 +41,7 @@ FROM judged GROUP BY run_date HAVING COUNT(*) > COUNT(DISTINCT good_id)
 def clean_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean a lake of the story table and report the dates that lose rows. The quarantine lies beside the lake."""
     base = work_dir(spark, "cleaned")
-    lake.write_lake(read_table(spark, tables_dir, "story_snapshots"), f"{base}/stories")
+    lake.write_lake(read_table(spark, tables_dir, "story_snapshots"), f"{base}/stories", compression="gzip")
     return rewrite.clean_lake(spark, f"{base}/stories", f"{base}/quarantine")
 
 

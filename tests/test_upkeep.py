@@ -100,6 +100,16 @@ def test_cleaning_leaves_nothing_to_clean_and_other_files_alone(spark, few_dates
     assert rewrite.clean_lake(spark, root, quarantine).isEmpty()
 
 
+@pytest.mark.parametrize("known", [1 << 20, 0])
+def test_rows_of_repeated_stories_only_are_shuffled(spark, few_dates, monkeypatch, known):
+    monkeypatch.setattr(rewrite, "BROADCAST_IDS", known)
+    # Made-up repeats of 50 stories.
+    rows = few_dates.unionByName(few_dates.where("id IS NOT NULL").limit(50).withColumn("run_ts", F.lit("9999"))).checkpoint()
+    latest, key = rewrite.latest_rows(rows), lambda row: (row.run_date, row.id, row.run_ts, row.score)
+    assert sorted(map(str, map(key, latest.collect()))) == sorted(map(str, map(key, profiles.dedupe_snapshots(rows).collect())))
+    assert ("LeftAnti" in latest._jdf.queryExecution().executedPlan().toString()) == (known > 0)
+
+
 @pytest.mark.parametrize("job, sql", [(D.load_and_report, D.LOAD_AND_REPORT_SQL), (D.recover_runs, D.RECOVER_RUNS_SQL),
                                       (D.merge_late_fetches, D.MERGE_LATE_FETCHES_SQL)],
                          ids=["load_and_report", "recover_runs", "merge_late_fetches"])
