@@ -114,6 +114,31 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
         look_at = end + max(longest, end - final)
 
 
+def segment_short(text: str, vocabulary: Vocabulary) -> array:
+    """What ``segment`` gives, for texts short enough to keep the scores of all positions. Most words are."""
+    pieces, reach = vocabulary.pieces, vocabulary.reach.get
+    found, scores, origins = pieces.get, [0.0], [0]
+    for end in range(1, len(text) + 1):
+        best, origin = float("-inf"), end - 1
+        if text[origin] not in pieces:
+            best = scores[origin] + len(written_bytes(text[origin])) * vocabulary.byte_score
+        for start in range(max(0, end - reach(text[max(end - 3, 0):end], 2)), end):
+            if (piece := found(text[start:end])) and (score := scores[start] + piece[1]) > best:
+                best, origin = score, start
+        scores.append(best)
+        origins.append(origin)
+    ids, end = array("i"), len(text)
+    while end:  # from the last piece to the first
+        start = origins[end]
+        if piece := found(text[start:end]):
+            ids.append(piece[0])
+        else:
+            ids.extend(vocabulary.byte_ids[value] for value in reversed(written_bytes(text[start:end])))
+        end = start
+    ids.reverse()
+    return ids
+
+
 def written_bytes(character: str) -> bytes:
     return (SPACE if character == ESCAPED else character).encode()
 
@@ -131,7 +156,8 @@ class PieceIds(dict):
         if cuts:
             ids = b"".join(self[part[a:b]] for a, b in zip([0, *cuts], [*cuts, len(part)]))
         else:
-            ids = array("i", segment(part, self.vocabulary)).tobytes()
+            short = len(part) <= 4 * self.vocabulary.longest
+            ids = (segment_short(part, self.vocabulary) if short else array("i", segment(part, self.vocabulary))).tobytes()
         if len(part) <= 4 * self.vocabulary.longest:
             if len(self) >= LEARNED_WORDS:
                 self.clear()

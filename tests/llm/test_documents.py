@@ -166,8 +166,10 @@ def test_pieces_round_trip_and_best_score(spark, texts):
     def best(text):
         return max((small.pieces[text[:n]][1] + best(text[n:]) for n in (1, 2, 3) if text[:n] in small.pieces and len(text) >= n), default=0.0)
 
+    assert list(pieces.segment_short("abéb", small)) == list(pieces.segment("abéb", small)) == [2, 5 + 0xC3, 5 + 0xA9, 1]
     for text in ("abab", "babba", "bbabab", "abbabababbab"):
         assert sum(scores[i] for i in pieces.segment(text, small)) == pytest.approx(best(text))
+        assert list(pieces.segment_short(text, small)) == list(pieces.segment(text, small))
 
 
 def test_signatures(spark):
