@@ -14,40 +14,41 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import filterfalse
+from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from storylake.llm.words import LEARNED_WORDS, texts_of
 from storylake.session import read_table
 
 LENGTH = 2_048
 END_ID = 1
 POOL_TOKENS = 1 << 21
-BATCH_ROWS = 256  # documents held as lists of words at a time
+TEXT_BYTES = 4 << 20  # of text whose different words are encoded together
+KNOWN_WORDS = 1 << 17
+ENCODED_WORDS = 1 << 14  # words that the tokenizer gets as one text
 MARKS = b".,;:!?%$#&*"
-MARK = "."
 QUADRATIC = 1 / 1_024  # cost of attention between two ids, where an id alone costs 1
 ID = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class WordIds(dict):
-    """Lower-cased text between ASCII white space to its token ids as bytes.
+class WordIds:
+    """Token ids of texts by way of their different words, each of which is encoded once for many texts.
 
-    The tokenizer ignores case, never joins text across white space and takes a run of letters whole. As a broadcast value, this
-    goes on learning from one task of a Python worker to the next.
+    Words are lower-cased text between ASCII white space. The tokenizer ignores case, never joins text across white space and
+    takes a run of letters whole. As a broadcast value, this goes on learning from one task of a Python worker to the next.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
-        self.mark, = tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.newer: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @cached_property
     def letters(self) -> Tokenizer:
@@ -57,43 +58,80 @@ class WordIds(dict):
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         return plain
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode what the texts have that is not known yet.
-
-        Marks right after an ASCII letter or digit are tokens of their own, so that ``boat,`` needs only ``boat``. Most of
-        what is left is plain letters, which need none of the tokenizer's clean-up.
+    @cached_property
+    def last(self) -> np.ndarray:
+        """Whether each id ends a word, as far as the vocabulary tells."""
+        suffix, known = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        last = np.zeros(max(known.values()) + 1, bool)
+        last[[number for token, number in known.items() if suffix and token.endswith(suffix)]] = True
+        return last
+
+    def of_texts(self, texts: pa.Array) -> list[bytes]:
+        """Ids of every text; a null counts as empty."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+        words = split.values.cast(pa.binary()).dictionary_encode()
+        ids = pa.array(self.of_words(listed(words.dictionary)), pa.large_binary()).take(words.indices)
+        return listed(pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())))
+
+    def of_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of different words.
+
+        Marks right after an ASCII letter or digit are tokens of their own, so that ``boat,`` needs only ``boat``.
         """
-        if len(self) >= LEARNED_WORDS:
-            self.clear()
-        new = {word for words in texts for word in words if word not in self}
-        marked = [(word, base, word[len(base):]) for word in new if (base := word.rstrip(MARKS)) != word and base[-1:].isalnum()]
-        new.difference_update(word for word, _, _ in marked)
-        new.update(part for _, *parts in marked for part in parts)
-        plain, other = {}, {}
-        for word in filterfalse(self.__contains__, new):
-            written = word.decode("utf-8", "replace")
-            letters = written.isalpha() and written.islower() and is_normalized("NFC", written)
-            (plain if letters else other)[word] = written
-        self.update(zip(plain, self.between_marks(plain)))
-        self.update(zip(other, self.by_offsets(other)))
-        self.update((word, self[base] + self[marks]) for word, base, marks in marked)
-
-    def between_marks(self, words: dict[bytes, str]) -> Iterator[bytes]:
-        """Ids of words of letters, encoded as one text with a mark after each."""
-        text = "".join(f"{word} {MARK} " for word in words.values())
-        ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
-        ends = np.flatnonzero(ids == self.mark)
-        return map(lambda start, end: ids[start:end].tobytes(), [0, *(ends + 1).tolist()], ends.tolist())
-
-    def by_offsets(self, words: dict[bytes, str]) -> Iterator[bytes]:
+        bases = [base if (base := word.rstrip(MARKS))[-1:].isalnum() else word for word in words]
+        marks = [word[len(base):] for word, base in zip(words, bases)]
+        found = self.of_parts({*bases, *marks})
+        return [found[base] + found[mark] for base, mark in zip(bases, marks)]
+
+    def of_parts(self, parts: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words and marks. Those met lately are remembered: the older half is given up when the newer one is full."""
+        found = {part: ids for part in parts if (ids := self.newer.get(part) or self.older.get(part))}
+        found |= self.encoded(list(parts - found.keys()))
+        if len(self.newer) >= KNOWN_WORDS:
+            self.older, self.newer = self.newer, {}
+        self.newer |= found
+        return found
+
+    def encoded(self, parts: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of different words and marks. Most are plain letters, which need none of the tokenizer's clean-up."""
+        found: dict[bytes, bytes] = {}
+        for start in range(0, len(parts), ENCODED_WORDS):
+            plain, other = {}, {}
+            for part in parts[start:start + ENCODED_WORDS]:
+                written = part.decode("utf-8", "replace")
+                letters = written.isalpha() and written.islower() and is_normalized("NFC", written)
+                (plain if letters else other)[part] = written
+            ids = np.array(self.letters.encode_batch_fast([" ".join(plain.values())], add_special_tokens=False)[0].ids, ID)
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(plain):
+                found.update(zip(plain, between(ids, [0, *ends.tolist()])))
+            else:
+                other |= plain
+            found.update(zip(other, self.by_offsets(list(other.values()))))
+        return found
+
+    def by_offsets(self, words: list[str]) -> Iterator[bytes]:
         """Ids of any words, encoded as one text and told apart by where they start."""
-        found = self.tokenizer.encode(" ".join(words.values()), add_special_tokens=False)
-        ids, places = np.array(found.ids, ID), np.array([start for start, _ in found.offsets], np.int64)
-        edges = np.searchsorted(places, np.cumsum([0] + [len(word) + 1 for word in words.values()])).tolist()
-        return map(lambda start, end: ids[start:end].tobytes(), edges, edges[1:])
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        places = np.array([start for start, _ in encoded.offsets], np.int64)
+        return between(np.array(encoded.ids, ID), np.searchsorted(places, np.cumsum([0] + [len(word) + 1 for word in words])).tolist())
+
+
+def between(ids: np.ndarray, edges: list[int]) -> Iterator[bytes]:
+    """What lies between each edge and the next."""
+    held = ids.tobytes()
+    return (held[4 * start:4 * end] for start, end in zip(edges, edges[1:]))
+
+
+def listed(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
 
-    def of(self, words: list[bytes]) -> bytes:
-        return b"".join(map(self.__getitem__, words))
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``TEXT_BYTES`` of text, or one longer text."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1).tolist(), len(batch)]
+    return (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
 
 
 def capacities(tokens: int, length: int) -> np.ndarray:
@@ -129,16 +167,14 @@ def pack(sizes: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int, i
 
 def pack_batches(shared: Broadcast[WordIds], length: int, pool_tokens: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, first = shared.value, TaskContext.get().partitionId() << 40
+        words, first = shared.value, TaskContext.get().partitionId() << 40
         doc_ids: list[int | None] = []
         ids: list[bytes] = []
         waiting = 0
-        for batch in (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, len(batch), BATCH_ROWS)):
-            split = [text.lower().split() for text in texts_of(batch.column("text"))]
-            known.learn(split)
-            for doc_id, words in zip(batch.column("doc_id").to_pylist(), split):
+        for part in chain.from_iterable(map(slices, batches)):
+            for doc_id, found in zip(part.column("doc_id").to_pylist(), words.of_texts(part.column("text"))):
                 doc_ids.append(doc_id)
-                ids.append(known.of(words) + END_ID.to_bytes(4, "little"))
+                ids.append(found + END_ID.to_bytes(4, "little"))
                 waiting += len(ids[-1]) // 4
                 if waiting >= pool_tokens:
                     packed = pool(doc_ids, ids, first)

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -139,6 +140,20 @@ def test_packing_holds_every_id_once(spark, texts):
     assert all(n <= 2048 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_packing_remembers_only_recent_words(texts, monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
+    monkeypatch.setattr(packing, "ENCODED_WORDS", 7)
+    plain = Tokenizer.from_str(packing.tokenizer_file("word_bpe_49k.json"))
+    words = packing.WordIds(Tokenizer.from_str(packing.tokenizer_file("word_bpe_49k.json")))
+    # Made up: words of letters, digits and marks that hardly repeat.
+    rare = [f"Word{i}, letters{chr(97 + i % 26) * (i % 9)}. été{i % 7}; x\u0301! {i}" for i in range(400)]
+    for start in range(0, 400, 10):
+        some = [*texts[:20], *rare[start:start + 10], None]
+        expected = [np.array(plain.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in some]
+        assert words.of_texts(pa.array(some)) == expected
+        assert max(len(words.newer), len(words.older)) < 150
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 16, 17, 1000])
 def test_shuffle_is_a_permutation(total):
     assert sorted(sharding.shuffled(np.arange(total), total, 7)) == list(range(total))
