@@ -185,6 +185,7 @@ def pack_batches(shared: Broadcast[WordIds], length: int, pool_tokens: int):
             yield pool(doc_ids, ids, first)
 
     def pool(doc_ids: list[int | None], ids: list[bytes], first: int) -> pa.RecordBatch:
+        pa.default_memory_pool().release_unused()  # else a worker keeps what the texts took, even when idle
         sizes = np.array([len(one) // 4 for one in ids], np.int64)
         document, start, size, sequence, offset = (np.array(column) for column in zip(*pack(sizes, length)))
         cut = [ids[d][4 * a:4 * (a + n)] for d, a, n in zip(document.tolist(), start.tolist(), size.tolist())]
